@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgrid.operators import ranking
+from hopgrid.operators import audit, entities, geocode, ranking
+from hopgrid.operators import frontier as frontier_jobs
+from hopgrid.plans import catalog
+from hopgrid.sources import captures as capture_source
 from hopgrid.sources.tables import read_table
 
 
@@ -90,3 +93,157 @@ def ranking_metrics_per_member(spark: SparkSession, folder: str) -> DataFrame:
 
 def ndcg_by_list_length(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.ndcg_by_list_length(_rankings(spark, folder))
+
+
+# ------------------------------------------------------------------ pages
+
+def _captures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "captures")
+
+
+def page_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return capture_source.page_scan(read_table(spark, folder, "frontier"), _captures(spark, folder))
+
+
+def url_availability(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.url_availability(_captures(spark, folder))
+
+
+def style_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.style_taxonomy(_captures(spark, folder))
+
+
+def style_declared_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.style_declared_counts(_captures(spark, folder))
+
+
+def declared_beer_total(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.declared_beer_total(entities.style_declared_counts(_captures(spark, folder)))
+
+
+def listing_page_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.listing_page_frontier(entities.style_declared_counts(_captures(spark, folder)))
+
+
+def beer_links(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.beer_links(_captures(spark, folder))
+
+
+def beer_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.beer_catalog(_captures(spark, folder))
+
+
+def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    cap = _captures(spark, folder)
+    return audit.catalog_reconciliation(entities.style_declared_counts(cap), catalog.beer_catalog(cap))
+
+
+def review_last_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.review_last_offsets(_captures(spark, folder))
+
+
+def review_page_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.review_page_frontier(entities.review_last_offsets(_captures(spark, folder)))
+
+
+def beer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.beer_profiles(_captures(spark, folder))
+
+
+def beer_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.beer_rating_counts(_captures(spark, folder))
+
+
+def rating_count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.rating_count_anomalies(entities.beer_rating_counts(_captures(spark, folder)))
+
+
+def review_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.review_order_keys(_captures(spark, folder))
+
+
+def review_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.review_rows(_captures(spark, folder))
+
+
+def user_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.user_keys(entities.review_rows(_captures(spark, folder)))
+
+
+def review_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.review_timestamps(entities.review_rows(_captures(spark, folder)))
+
+
+def reviews_by_beer(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.reviews_by_beer(_captures(spark, folder))
+
+
+def beer_review_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    cap = _captures(spark, folder)
+    return audit.beer_review_reconciliation(entities.beer_rating_counts(cap), catalog.reviews_by_beer(cap))
+
+
+def member_review_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.member_review_activity(catalog.reviews_by_beer(_captures(spark, folder)))
+
+
+def style_score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    cap = _captures(spark, folder)
+    return audit.style_score_summary(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.approx_score_quantiles(catalog.reviews_by_beer(_captures(spark, folder)))
+
+
+def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    cap = _captures(spark, folder)
+    return audit.approx_distinct_reviewers(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
+
+
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.user_profiles(_captures(spark, folder))
+
+
+def user_attribute_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.user_attribute_pivot(_captures(spark, folder))
+
+
+def brewery_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.brewery_profiles(_captures(spark, folder))
+
+
+def crawl_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.crawl_plan(_captures(spark, folder))
+
+
+# ------------------------------------------------------------------ frontier
+
+def brewery_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier_jobs.brewery_frontier(read_table(spark, folder, "frontier"))
+
+
+def brewery_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier_jobs.brewery_keys(read_table(spark, folder, "frontier"))
+
+
+# ------------------------------------------------------------------ geocoding
+
+def geocode_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.geocode_requests(read_table(spark, folder, "addresses"))
+
+
+def geocode_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.geocode_coordinates(read_table(spark, folder, "geocoder_responses"))
+
+
+def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.geocode_addresses(
+        read_table(spark, folder, "addresses"), read_table(spark, folder, "geocoder_responses")
+    )
+
+
+def brewery_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.brewery_coordinates(
+        entities.brewery_profiles(_captures(spark, folder)), read_table(spark, folder, "geocoder_responses")
+    )
