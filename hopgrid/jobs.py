@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopgrid.operators import audit, entities, geocode, ranking
 from hopgrid.operators import frontier as frontier_jobs
-from hopgrid.plans import catalog
+from hopgrid.plans import catalog, export
 from hopgrid.sources import captures as capture_source
+from hopgrid.sources import csvfiles
 from hopgrid.sources.tables import read_table
 
 
@@ -247,3 +248,67 @@ def brewery_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return geocode.brewery_coordinates(
         entities.brewery_profiles(_captures(spark, folder)), read_table(spark, folder, "geocoder_responses")
     )
+
+
+# ------------------------------------------------------------------ exports
+#
+# Each export run writes below a fresh folder of the shared checkpoint folder
+# (``spark.checkpoint.dir``); the returned DataFrame reads the written files.
+
+def _frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "frontier")
+
+
+def export_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    return csvfiles.export_text(entities.review_rows(_captures(spark, folder)))
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows written as gzip CSV and read back as text."""
+    rows = entities.review_rows(_captures(spark, folder))
+    out = export.fresh_run_dir(spark, "csv-export")
+    csvfiles.write_csv(rows, out)
+    return csvfiles.read_csv_text(spark, out, rows.columns)
+
+
+def export_beers(spark: SparkSession, folder: str) -> DataFrame:
+    return export.export_beers(_frontier(spark, folder), _captures(spark, folder),
+                               export.fresh_run_dir(spark, "export-beers"))
+
+
+def export_breweries(spark: SparkSession, folder: str) -> DataFrame:
+    return export.export_breweries(_frontier(spark, folder), _captures(spark, folder),
+                                   export.fresh_run_dir(spark, "export-breweries"))
+
+
+def export_users(spark: SparkSession, folder: str) -> DataFrame:
+    return export.export_users(_frontier(spark, folder), _captures(spark, folder),
+                               export.fresh_run_dir(spark, "export-users"))
+
+
+def export_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return export.export_reviews(_frontier(spark, folder), _captures(spark, folder),
+                                 export.fresh_run_dir(spark, "export-reviews"))
+
+
+# A budget of one MiB of uncompressed CSV, the reference unit of the export's size limit.
+SIZE_BUDGET_BYTES = 1 << 20
+
+
+def export_size_budget(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = export.review_export_tables(_frontier(spark, folder), _captures(spark, folder))
+    return export.export_size_budget(rows, SIZE_BUDGET_BYTES)
+
+
+def reject_table(spark: SparkSession, folder: str) -> DataFrame:
+    return export.reject_table(_frontier(spark, folder), _captures(spark, folder),
+                               export.fresh_run_dir(spark, "rejects"))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    frontier, cap = _frontier(spark, folder), _captures(spark, folder)
+    return export.run_summary(frontier, export.all_rejects(frontier, cap))
+
+
+def crawl_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    return export.crawl_run_report(_frontier(spark, folder), _captures(spark, folder))
