@@ -9,10 +9,11 @@ operators they compose live in ``operators``, ``plans`` and ``streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopgrid.operators import audit, entities, geocode, ranking
 from hopgrid.operators import frontier as frontier_jobs
-from hopgrid.plans import catalog, export
+from hopgrid.plans import catalog, export, restartable, upsert
 from hopgrid.sources import captures as capture_source
 from hopgrid.sources import csvfiles
 from hopgrid.sources.tables import read_table
@@ -312,3 +313,19 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_run_report(spark: SparkSession, folder: str) -> DataFrame:
     return export.crawl_run_report(_frontier(spark, folder), _captures(spark, folder))
+
+
+def export_reviews_restartable(spark: SparkSession, folder: str) -> DataFrame:
+    return restartable.export_reviews_restartable(
+        _frontier(spark, folder), _captures(spark, folder),
+        export.fresh_run_dir(spark, "export-reviews-restartable"),
+    )
+
+
+# ------------------------------------------------------------------ incremental tables
+
+def beer_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Beer captures merged week by week (by ``fetched_at``) into a fresh beers table."""
+    table = export.fresh_run_dir(spark, "beers-table")
+    week = F.date_trunc("week", F.col("fetched_at"))
+    return upsert.merge_in_batches(_captures(spark, folder), table, week)
