@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgrid.operators import audit, entities, geocode, ranking
+from hopgrid.operators import audit, entities, geocode, ranking, sampling
+from hopgrid.operators import pages as page_readers
+from hopgrid.operators.extract import extract_records as apply_reader
 from hopgrid.operators import frontier as frontier_jobs
 from hopgrid.plans import catalog, export, restartable, upsert
 from hopgrid.sources import captures as capture_source
 from hopgrid.sources import csvfiles
-from hopgrid.sources.tables import read_table
+from hopgrid.sources.tables import read_table, table_path
+from hopgrid.streaming import captures as capture_streams
 
 
 def _rankings(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,12 +100,22 @@ def ndcg_by_list_length(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.ndcg_by_list_length(_rankings(spark, folder))
 
 
+def approx_mean_ndcg(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.approx_mean_ndcg(_rankings(spark, folder))
+
+
 # ------------------------------------------------------------------ pages
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "captures")
 
 
+def extract_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link of every captured page (its best capture), via the generic page reader."""
+    pages = capture_source.best_pages(_captures(spark, folder))
+    return apply_reader(pages, page_readers.read_links, "href string, text string", keep=("url", "kind"))
+
+
 def page_scan(spark: SparkSession, folder: str) -> DataFrame:
     return capture_source.page_scan(read_table(spark, folder, "frontier"), _captures(spark, folder))
 
@@ -329,3 +342,33 @@ def beer_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = export.fresh_run_dir(spark, "beers-table")
     week = F.date_trunc("week", F.col("fetched_at"))
     return upsert.merge_in_batches(_captures(spark, folder), table, week)
+
+
+# ------------------------------------------------------------------ streams
+#
+# Each job streams the capture log from its file(s) until everything present
+# is processed (``availableNow``), then returns the maintained table.  The
+# sink and the stream checkpoint live below the shared checkpoint folder.
+
+def _stream_run(spark: SparkSession, folder: str, name: str):
+    run = export.fresh_run_dir(spark, name)
+    stream = capture_streams.capture_stream(spark, table_path(folder, "captures"))
+    return run, stream
+
+
+def streaming_url_availability(spark: SparkSession, folder: str) -> DataFrame:
+    run, stream = _stream_run(spark, folder, "stream-availability")
+    capture_streams.start_url_availability(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return capture_streams.current_url_availability(spark, f"{run}/table")
+
+
+def streaming_crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
+    run, stream = _stream_run(spark, folder, "stream-progress")
+    capture_streams.start_crawl_progress(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return capture_streams.current_crawl_progress(spark, f"{run}/table")
+
+
+def streaming_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    run, stream = _stream_run(spark, folder, "stream-reviews")
+    capture_streams.start_reviews(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return capture_streams.current_reviews(spark, f"{run}/table")

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move folder ``src`` to ``dst`` (which must not exist); True on success."""
     fs, s = _fs_and_path(spark, src)

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("captures", "frontier", "rankings", "addresses", "geocoder_responses")
 
 
+def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan table ``name`` of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
