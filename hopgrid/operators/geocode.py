@@ -153,11 +153,11 @@ def brewery_coordinates(breweries: DataFrame, responses: DataFrame) -> DataFrame
 
 GEOCODE_REQUESTS_SQL = r"""
 WITH a AS (
-  SELECT *, list_filter(regexp_split_to_array(coalesce(address, ''), '\s+'), w -> w <> '') AS words
+  SELECT *, list_filter(regexp_split_to_array(coalesce(address, ''), '\s+'), lambda w: w <> '') AS words
   FROM addresses),
 b AS (
   SELECT *,
-         CASE WHEN len(words) > 0 THEN array_to_string(list_transform(words, w -> url_encode(w)), '+') END AS q,
+         CASE WHEN len(words) > 0 THEN array_to_string(list_transform(words, lambda w: url_encode(w)), '+') END AS q,
          CASE WHEN way <> 'mapbox' THEN NULL
               WHEN coalesce(length(map_id), 0) > 0 THEN 'map_id'
               WHEN has_api_key THEN 'api_key' END AS mt

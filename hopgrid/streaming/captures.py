@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopgrid.functions.urls import collapse_slashes
+from hopgrid.operators import audit
 from hopgrid.operators import entities as E
 from hopgrid.sources import files
 
@@ -187,3 +188,18 @@ def current_reviews(spark: SparkSession, sink: str) -> DataFrame | None:
 
 def current_review_rejects(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/rejects").select("url", "stage", "reason").distinct()
+
+
+# Reference SQL (DuckDB, over a view ``captures``) for the results the two
+# streaming aggregates must end with.
+URL_AVAILABILITY_SQL = audit.URL_AVAILABILITY_SQL
+
+CRAWL_PROGRESS_SQL = """
+SELECT kind, CAST(fetched_at AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS fetches,
+       CAST(count(DISTINCT url) AS BIGINT) AS urls,
+       CAST(count(*) FILTER (WHERE status = 200) AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE status <> 200) AS BIGINT) AS failed
+FROM (SELECT DISTINCT url, fetched_at, kind, status FROM captures) AS fetches
+GROUP BY kind, CAST(fetched_at AS DATE)
+"""
