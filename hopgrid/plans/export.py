@@ -39,16 +39,18 @@ from hopgrid.sources import files
 from hopgrid.sources.captures import best_pages, listed_urls
 from hopgrid.sources.csvfiles import (
     csv_line_bytes,
-    export_text,
     read_csv_typed,
+    text_columns,
     write_csv,
 )
 
 REJECT_COLUMNS = ["list_name", "url", "stage", "reason"]
 REVIEW_EXPORT_COLUMNS = ["beer_url", "user_url", "score", "rdev", "date", "review", "scrap_time",
                          "review_order", "date_raw"]
-# Frontier positions per block of the budget's running total.
+# Block sizes of the budget's running total: frontier positions per block of
+# beers, and start offsets per block of one beer's pages (4096 pages of 25).
 SEQ_BLOCK = 10000
+START_BLOCK = 25 * 4096
 
 LIST_KINDS = {"beers": "beer", "breweries": "brewery", "members": "user"}
 
@@ -184,18 +186,31 @@ def page_sizes(rows: DataFrame) -> DataFrame:
     """``page_url, seq, start, rows, bytes, bytes_before`` for the pages of review rows.
 
     A page's size is the sum of its rows' CSV line bytes; ``bytes_before`` is
-    the total of all pages before it in (beer ``seq``, ``start``) order.
+    the total of all pages before it in (beer ``seq``, ``start``) order.  The
+    running total has two levels so that no task holds a long stretch of
+    pages: beer totals are summed in blocks of ``SEQ_BLOCK`` frontier
+    positions, and a beer's pages in blocks of ``START_BLOCK`` start offsets,
+    which spreads a beer with very many review pages over many tasks.
     """
-    line = csv_line_bytes(REVIEW_EXPORT_COLUMNS)
-    per_row = export_text(rows.select(*REVIEW_EXPORT_COLUMNS, "page_url", "seq")).select(
-        "page_url", F.col("seq").cast("long").alias("seq"), line.alias("b")
+    text = rows.select("page_url", F.col("seq").cast("long").alias("seq"),
+                       *text_columns(rows, REVIEW_EXPORT_COLUMNS))
+    pages = (
+        text.groupBy("page_url", "seq")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(csv_line_bytes(REVIEW_EXPORT_COLUMNS)).cast("long").alias("bytes"))
+        .withColumn("start", E._start_of(F.col("page_url")))
     )
-    pages = per_row.groupBy("page_url", "seq").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("b").cast("long").alias("bytes")
-    ).withColumn("start", E._start_of(F.col("page_url")))
-    return running_total(
-        pages, [], ["seq", "start", "page_url"], F.floor(F.col("seq") / SEQ_BLOCK),
-        value=F.col("bytes"), out="bytes_before", inclusive=False,
+    beers = pages.groupBy("seq").agg(F.sum("bytes").cast("long").alias("beer_bytes"))
+    beers_before = running_total(
+        beers, [], ["seq"], F.floor(F.col("seq") / SEQ_BLOCK),
+        value=F.col("beer_bytes"), out="beer_before", inclusive=False,
+    ).select("seq", "beer_before")
+    within = running_total(
+        pages, ["seq"], ["start", "page_url"], F.floor(F.col("start") / START_BLOCK),
+        value=F.col("bytes"), out="page_before", inclusive=False,
+    )
+    return within.join(beers_before, "seq", "inner").select(
+        "page_url", "seq", "start", "rows", "bytes",
+        (F.col("beer_before") + F.col("page_before")).cast("long").alias("bytes_before"),
     )
 
 

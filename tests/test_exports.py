@@ -83,8 +83,13 @@ def _budget_rows(spark):
     )
 
 
-def test_size_budget_keeps_page_that_crosses(spark):
+def test_size_budget_keeps_page_that_crosses(spark, monkeypatch):
     rows = _budget_rows(spark)
+    wide = sorted(tuple(r) for r in X.page_sizes(rows).collect())
+    # One page and one beer per block must give the same running totals.
+    monkeypatch.setattr(X, "START_BLOCK", 25)
+    monkeypatch.setattr(X, "SEQ_BLOCK", 1)
+    assert sorted(tuple(r) for r in X.page_sizes(rows).collect()) == wide
     sizes = {r["page_url"]: r for r in X.page_sizes(rows).collect()}
     order = sorted(sizes, key=lambda u: (sizes[u]["seq"], int(u.rsplit("=", 1)[1])))
     running = 0
