@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from hopgrid.operators.windows import running_total
 
 RANK_BLOCK = 4096
+# Top ranks kept apart in the member summary (AP cutoffs up to this share it).
+SUMMARY_TOP = 20
 DISCOUNT_CHUNK = 2048
 BANDS = ("1", "2-9", "10-99", "100-999", "1000+")
 
@@ -62,11 +64,37 @@ def distinct_rankings(rankings: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ member summary
+
+def member_summary(ranked: DataFrame, top_n: int = SUMMARY_TOP) -> DataFrame:
+    """Per (member, grade, rank if ``1 <= mra <= top_n`` else NULL): ``c`` rows,
+    ``sd`` summed discount, ``c1`` rows at rank 1 and ``h`` hits.
+
+    Every per-member metric (list sizes, the grade histogram, hits at the top
+    ranks) is a re-aggregation of this table, which has at most
+    ``grades * (top_n + 1)`` rows per member.  Jobs that need several of them
+    read one summary, so Spark scans and de-duplicates the rankings once and
+    reuses that exchange; partial aggregation shrinks a hot member to a few
+    rows per task before the shuffle.
+    """
+    top = F.when((F.col("mra") >= 1) & (F.col("mra") <= top_n), F.col("mra"))
+    return ranked.groupBy("memberid", "rel0", top.alias("top_mra")).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum("disc").alias("sd"),
+        F.sum((F.col("mra") == 1).cast("long")).alias("c1"),
+        F.sum("hit").cast("long").alias("h"),
+    )
+
+
+def _summary_for(rankings: DataFrame, n: int = 0) -> DataFrame:
+    return member_summary(distinct_rankings(rankings), max(n, SUMMARY_TOP))
+
+
 # ---------------------------------------------------------------- list sizes
 
-def member_sizes(ranked: DataFrame) -> DataFrame:
-    """``memberid, list_size`` from a table made by ``distinct_rankings``."""
-    return ranked.groupBy("memberid").agg(F.count(F.lit(1)).alias("list_size"))
+def member_sizes(summary: DataFrame) -> DataFrame:
+    """``memberid, list_size`` from a table made by ``member_summary``."""
+    return summary.groupBy("memberid").agg(F.sum("c").cast("long").alias("list_size"))
 
 
 def list_sizes(rankings: DataFrame) -> DataFrame:
@@ -76,14 +104,14 @@ def list_sizes(rankings: DataFrame) -> DataFrame:
     adaptive execution splits the hot member's join partition.
     """
     ranked = distinct_rankings(rankings)
-    return ranked.join(member_sizes(ranked), "memberid").select(
+    return ranked.join(member_sizes(member_summary(ranked)), "memberid").select(
         "memberid", "item_id", "mra", F.col("list_size").cast("long")
     )
 
 
 # ---------------------------------------------------------- average precision
 
-def _hits_by_rank(ranked: DataFrame, max_n: int) -> DataFrame:
+def _hits_by_rank(summary: DataFrame, max_n: int) -> DataFrame:
     """Per (member, rank <= max_n): hits at that rank and hits at earlier ranks.
 
     Rows of equal ``mra`` are ordered by ``item_id``; the j-th hit of a tie
@@ -91,9 +119,9 @@ def _hits_by_rank(ranked: DataFrame, max_n: int) -> DataFrame:
     ``(h * before + h (h + 1) / 2) / m`` to the precision sum.
     """
     per_rank = (
-        ranked.filter((F.col("mra") >= 1) & (F.col("mra") <= max_n))
-        .groupBy("memberid", "mra")
-        .agg(F.sum("hit").cast("long").alias("h"))
+        summary.filter(F.col("top_mra") <= max_n)
+        .groupBy("memberid", F.col("top_mra").alias("mra"))
+        .agg(F.sum("h").cast("long").alias("h"))
     )
     w = Window.partitionBy("memberid").orderBy("mra").rowsBetween(Window.unboundedPreceding, -1)
     return per_rank.withColumn("before", F.coalesce(F.sum("h").over(w), F.lit(0))).withColumn(
@@ -102,9 +130,9 @@ def _hits_by_rank(ranked: DataFrame, max_n: int) -> DataFrame:
     )
 
 
-def _ap_at(ranked: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
+def _ap_at(summary: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
     sums = (
-        _hits_by_rank(ranked, n)
+        _hits_by_rank(summary, n)
         .groupBy("memberid")
         .agg(F.sum("contrib").alias("num"))
     )
@@ -119,8 +147,8 @@ def average_precision(rankings: DataFrame, n: int = 10) -> DataFrame:
     """``memberid, list_size, ap``: AP at cutoff ``n``, divided by ``min(n, p)``."""
     if n < 1:
         raise ValueError("cutoff n must be at least 1")
-    ranked = distinct_rankings(rankings)
-    return _ap_at(ranked, member_sizes(ranked), n)
+    summary = _summary_for(rankings, n)
+    return _ap_at(summary, member_sizes(summary), n)
 
 
 def mean_average_precision(rankings: DataFrame, n: int = 10) -> DataFrame:
@@ -137,11 +165,11 @@ def map_at_cutoffs(rankings: DataFrame, cutoffs: Sequence[int] = (1, 3, 5, 10, 2
     cutoffs = sorted({int(c) for c in cutoffs})
     if not cutoffs or cutoffs[0] < 1:
         raise ValueError("cutoffs must be at least 1")
-    ranked = distinct_rankings(rankings)
-    sizes = member_sizes(ranked)
+    summary = _summary_for(rankings, cutoffs[-1])
+    sizes = member_sizes(summary)
     cut = F.explode(F.array(*[F.lit(c) for c in cutoffs])).alias("n")
     sums = (
-        _hits_by_rank(ranked, cutoffs[-1])
+        _hits_by_rank(summary, cutoffs[-1])
         .select("memberid", "mra", "contrib", cut)
         .filter(F.col("mra") <= F.col("n"))
         .groupBy("memberid", "n")
@@ -175,13 +203,13 @@ def running_hits(rankings: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- ideal order
 
-def grade_histogram(ranked: DataFrame) -> DataFrame:
+def grade_histogram(summary: DataFrame) -> DataFrame:
     """Per (member, grade): rows, summed discount at the supplied ranks, rows at rank 1,
     and ``higher`` = rows of the member with a larger grade (ideal positions before it)."""
-    hist = ranked.groupBy("memberid", "rel0").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.sum("disc").alias("sd"),
-        F.sum((F.col("mra") == 1).cast("long")).alias("c1"),
+    hist = summary.groupBy("memberid", "rel0").agg(
+        F.sum("c").cast("long").alias("c"),
+        F.sum("sd").alias("sd"),
+        F.sum("c1").cast("long").alias("c1"),
     )
     w = Window.partitionBy("memberid").orderBy(F.desc("rel0")).rowsBetween(Window.unboundedPreceding, -1)
     return hist.withColumn("higher", F.coalesce(F.sum("c").over(w), F.lit(0)))
@@ -220,7 +248,7 @@ def discount_sums(segments: DataFrame, keys: Sequence[str], lo: str = "lo", hi:
     return part.groupBy(*keys).agg(F.sum("_s").alias("dsum"))
 
 
-def member_metrics(ranked: DataFrame) -> DataFrame:
+def member_metrics(summary: DataFrame) -> DataFrame:
     """One row per member: ``list_size, dcg, idcg, random_dcg, dcg_linear, idcg_linear``.
 
     From the grade histogram: ``dcg = sum g * d(mra)``; the ideal order puts
@@ -229,7 +257,7 @@ def member_metrics(ranked: DataFrame) -> DataFrame:
     rank-1 rows' ``g`` for ``rel`` (``d(1) = 1``) and the top ideal grade's
     ``g`` for its value.
     """
-    hist = grade_histogram(ranked).withColumn("g", _gain(F.col("rel0")))
+    hist = grade_histogram(summary).withColumn("g", _gain(F.col("rel0")))
     seg = hist.select(
         "memberid", "rel0", (F.col("higher") + 1).alias("lo"), (F.col("higher") + F.col("c")).alias("hi")
     )
@@ -260,19 +288,19 @@ def dcg(rankings: DataFrame) -> DataFrame:
 
 def ideal_dcg(rankings: DataFrame) -> DataFrame:
     """``memberid, idcg``: DCG of the member's grades sorted descending."""
-    return member_metrics(distinct_rankings(rankings)).select("memberid", "idcg")
+    return member_metrics(_summary_for(rankings)).select("memberid", "idcg")
 
 
 def random_dcg(rankings: DataFrame) -> DataFrame:
     """``memberid, random_dcg``: exact expected DCG under a uniformly random order."""
-    return member_metrics(distinct_rankings(rankings)).select("memberid", "random_dcg")
+    return member_metrics(_summary_for(rankings)).select("memberid", "random_dcg")
 
 
 def ndcg(rankings: DataFrame, first_rank_gain: str = "exponential") -> DataFrame:
     """``memberid, dcg, idcg, ndcg``; NDCG is NULL when the ideal DCG is 0."""
     if first_rank_gain not in ("exponential", "linear"):
         raise ValueError("first_rank_gain must be 'exponential' or 'linear'")
-    m = member_metrics(distinct_rankings(rankings))
+    m = member_metrics(_summary_for(rankings))
     if first_rank_gain == "linear":
         m = m.select("memberid", F.col("dcg_linear").alias("dcg"), F.col("idcg_linear").alias("idcg"))
     return m.select("memberid", "dcg", "idcg", _ratio("dcg", "idcg").alias("ndcg"))
@@ -285,7 +313,7 @@ def ideal_ranks(rankings: DataFrame) -> DataFrame:
     grade, the latter a blocked running count over the supplied ranks.
     """
     ranked = distinct_rankings(rankings)
-    higher = grade_histogram(ranked).select("memberid", "rel0", "higher")
+    higher = grade_histogram(member_summary(ranked)).select("memberid", "rel0", "higher")
     within = running_total(
         ranked,
         ["memberid", "rel0"],
@@ -307,10 +335,10 @@ def ideal_ranks(rankings: DataFrame) -> DataFrame:
 
 def ranking_metrics_per_member(rankings: DataFrame, n: int = 10) -> DataFrame:
     """Every metric of a member in one row, for drill-down and comparison with chance."""
-    ranked = distinct_rankings(rankings)
-    sizes = member_sizes(ranked)
-    ap = _ap_at(ranked, sizes, n).select("memberid", F.col("ap").alias("ap_at_10"))
-    m = member_metrics(ranked)
+    summary = _summary_for(rankings, n)
+    sizes = member_sizes(summary)
+    ap = _ap_at(summary, sizes, n).select("memberid", F.col("ap").alias("ap_at_10"))
+    m = member_metrics(summary)
     out = m.join(ap, "memberid").select(
         "memberid",
         "list_size",
@@ -345,7 +373,7 @@ def evaluate_rankings(rankings: DataFrame, n: int = 10) -> DataFrame:
 
 def mean_ndcg(rankings: DataFrame) -> DataFrame:
     """One row ``members, scored, ndcg`` with the linear first-rank rule."""
-    m = member_metrics(distinct_rankings(rankings))
+    m = member_metrics(_summary_for(rankings))
     scored = F.col("idcg_linear") > 0
     return m.agg(
         F.count(F.lit(1)).alias("members"),
@@ -356,7 +384,7 @@ def mean_ndcg(rankings: DataFrame) -> DataFrame:
 
 def mean_random_ndcg(rankings: DataFrame) -> DataFrame:
     """One row ``scored, random_ndcg``: random-order DCG over the linear-rule ideal DCG."""
-    m = member_metrics(distinct_rankings(rankings))
+    m = member_metrics(_summary_for(rankings))
     scored = F.col("idcg_linear") > 0
     return m.agg(
         F.count(F.when(scored, 1)).alias("scored"),
