@@ -16,6 +16,7 @@ from hopgrid.operators import pages as page_readers
 from hopgrid.operators.extract import extract_records as apply_reader
 from hopgrid.operators import frontier as frontier_jobs
 from hopgrid.plans import catalog, export, restartable, upsert
+from hopgrid.session import materialize
 from hopgrid.sources import captures as capture_source
 from hopgrid.sources import csvfiles
 from hopgrid.sources.tables import read_table, table_path
@@ -150,7 +151,9 @@ def beer_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     cap = _captures(spark, folder)
-    return audit.catalog_reconciliation(entities.style_declared_counts(cap), catalog.beer_catalog(cap))
+    declared = materialize(entities.style_declared_counts(cap))
+    found = catalog.beer_catalog(cap, plan=catalog.planned_listings(cap, declared=declared))
+    return audit.catalog_reconciliation(declared, found)
 
 
 def review_last_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +198,9 @@ def reviews_by_beer(spark: SparkSession, folder: str) -> DataFrame:
 
 def beer_review_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     cap = _captures(spark, folder)
-    return audit.beer_review_reconciliation(entities.beer_rating_counts(cap), catalog.reviews_by_beer(cap))
+    parsed = materialize(entities.parsed_beer_pages(cap))
+    return audit.beer_review_reconciliation(entities.beer_rating_counts(cap, parsed),
+                                            catalog.reviews_by_beer(cap, parsed))
 
 
 def member_review_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +315,8 @@ SIZE_BUDGET_BYTES = 1 << 20
 
 
 def export_size_budget(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = export.review_export_tables(_frontier(spark, folder), _captures(spark, folder))
+    frontier, cap = _frontier(spark, folder), _captures(spark, folder)
+    rows, _ = export.review_export_tables(frontier, cap, parsed_beers=export.parsed_listed_beers(frontier, cap))
     return export.export_size_budget(rows, SIZE_BUDGET_BYTES)
 
 

@@ -244,9 +244,9 @@ def _rating_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def beer_rating_counts(captures: DataFrame) -> DataFrame:
+def beer_rating_counts(captures: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """``beer_url, nb_ratings, nb_reviews`` claimed by each beer page; an absent label is 0."""
-    c = _rating_counts(parsed_beer_pages(captures))
+    c = _rating_counts(parsed if parsed is not None else parsed_beer_pages(captures))
     return c.filter(F.col("nb_ratings").isNotNull() & F.col("nb_reviews").isNotNull()).select(
         "beer_url", "nb_ratings", "nb_reviews"
     )

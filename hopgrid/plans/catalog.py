@@ -16,21 +16,27 @@ from pyspark.sql import functions as F
 from hopgrid import BASE_URL
 from hopgrid.functions.urls import join_base
 from hopgrid.operators import entities as E
+from hopgrid.session import materialize
 from hopgrid.sources.captures import best_pages
 
 CATALOG_COLUMNS = ["beer_url", "style_url", "style", "global_style"]
 
 
-def planned_listings(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
+def planned_listings(captures: DataFrame, base: str = BASE_URL,
+                     declared: DataFrame | None = None) -> DataFrame:
     """Listing URLs of the styles in the taxonomy, from their declared counts."""
     taxonomy = E.style_taxonomy(captures, base)
-    plan = E.listing_page_frontier(E.style_declared_counts(captures))
+    declared = declared if declared is not None else E.style_declared_counts(captures)
+    plan = E.listing_page_frontier(declared)
     return plan.join(taxonomy, "style_url", "inner")
 
 
-def beer_catalog(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
-    """``beer_url, style_url, style, global_style`` for every beer link on planned listing pages."""
-    plan = planned_listings(captures, base).select(
+def beer_catalog(captures: DataFrame, base: str = BASE_URL, plan: DataFrame | None = None) -> DataFrame:
+    """``beer_url, style_url, style, global_style`` for every beer link on planned listing pages.
+
+    ``plan`` is the result of ``planned_listings`` when the caller has it.
+    """
+    plan = (plan if plan is not None else planned_listings(captures, base)).select(
         F.col("listing_url").alias("url"), "style_url", "style", "global_style"
     )
     pages = best_pages(captures, ["listing"]).join(plan, "url", "inner")
@@ -54,9 +60,13 @@ def beer_catalog_rejects(captures: DataFrame, base: str = BASE_URL) -> DataFrame
     )
 
 
-def reviews_by_beer(captures: DataFrame) -> DataFrame:
-    """All rating blocks on the planned review pages of every captured beer."""
-    offsets = E.review_last_offsets(captures)
+def reviews_by_beer(captures: DataFrame, parsed_beers: DataFrame | None = None) -> DataFrame:
+    """All rating blocks on the planned review pages of every captured beer.
+
+    ``parsed_beers`` is the output of ``parsed_beer_pages`` when the caller has it.
+    """
+    parsed = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures)
+    offsets = E.offsets_from(parsed).filter(F.col("last_offset").isNotNull())
     planned = E.review_page_frontier(offsets).select(F.col("page_url").alias("url"))
     pages = best_pages(captures, ["review"]).join(planned, "url", "left_semi")
     return E.review_fields(E.parsed_review_pages(pages)).select(*E.REVIEW_COLUMNS)
@@ -76,10 +86,13 @@ def crawl_plan(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
     index_url = base + "/beer/style/"
     spark = captures.sparkSession
     level1 = spark.createDataFrame([(index_url, "index", 1)], "url string, kind string, level int")
-    level2 = planned_listings(captures, base).select(
+    # The listing plan and the catalog each feed several levels: parse once.
+    plan = materialize(planned_listings(captures, base))
+    level2 = plan.select(
         F.col("listing_url").alias("url"), F.lit("listing").alias("kind"), F.lit(2).alias("level")
     )
-    catalog = beer_catalog(captures, base).select(F.col("beer_url").alias("url")).distinct()
+    catalog = materialize(
+        beer_catalog(captures, base, plan).select(F.col("beer_url").alias("url")).distinct())
     level3 = catalog.select("url", F.lit("beer").alias("kind"), F.lit(3).alias("level"))
     beer_pages = best_pages(captures, ["beer"]).join(catalog, "url", "left_semi")
     offsets = E.offsets_from(E.parsed_beer_pages(captures, beer_pages)).filter(

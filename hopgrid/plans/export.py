@@ -34,7 +34,7 @@ from hopgrid.functions.dates import resolve_review_date
 from hopgrid.functions.urls import collapse_slashes
 from hopgrid.operators import entities as E
 from hopgrid.operators.windows import running_total
-from hopgrid.session import scratch_path
+from hopgrid.session import materialize, scratch_path
 from hopgrid.sources import files
 from hopgrid.sources.captures import best_pages, listed_urls
 from hopgrid.sources.csvfiles import (
@@ -194,7 +194,8 @@ def page_sizes(rows: DataFrame) -> DataFrame:
     """
     text = rows.select("page_url", F.col("seq").cast("long").alias("seq"),
                        *text_columns(rows, REVIEW_EXPORT_COLUMNS))
-    pages = (
+    # One row per page; it feeds both levels, so it is computed once.
+    pages = materialize(
         text.groupBy("page_url", "seq")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(csv_line_bytes(REVIEW_EXPORT_COLUMNS)).cast("long").alias("bytes"))
         .withColumn("start", E._start_of(F.col("page_url")))
@@ -312,13 +313,20 @@ def export_reviews(frontier: DataFrame, captures: DataFrame, out_dir: str, budge
 
 # ------------------------------------------------------------------ run reports
 
+def parsed_listed_beers(frontier: DataFrame, captures: DataFrame) -> DataFrame:
+    """The parsed pages of the listed beers, computed once (they feed two exports)."""
+    _, pages = _listed_pages(frontier, captures, "beers")
+    return materialize(E.parsed_beer_pages(captures, pages))
+
+
 def all_rejects(frontier: DataFrame, captures: DataFrame) -> DataFrame:
-    """Rejects of the beer, brewery, member and review exports, lazily."""
-    out = None
-    for fn in (beer_export_tables, brewery_export_tables, user_export_tables, review_export_tables):
-        _, rej = fn(frontier, captures)
-        out = rej if out is None else out.unionByName(rej)
-    return out.select(*REJECT_COLUMNS)
+    """Rejects of the beer, brewery, member and review exports; beer pages are parsed once."""
+    pb = parsed_listed_beers(frontier, captures)
+    _, beers = beer_export_tables(frontier, captures, pb)
+    _, breweries = brewery_export_tables(frontier, captures)
+    _, members = user_export_tables(frontier, captures)
+    _, reviews = review_export_tables(frontier, captures, parsed_beers=pb)
+    return beers.unionByName(breweries).unionByName(members).unionByName(reviews).select(*REJECT_COLUMNS)
 
 
 def reject_table(frontier: DataFrame, captures: DataFrame, out_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED_FLAG = "hopgrid.shipped"
 
@@ -30,6 +30,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one parse of pages feeds several branches of a plan: without
+    it every branch would parse the pages again.  The checkpoint files live
+    below ``spark.checkpoint.dir``, so they survive the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/hopgrid/{name}-{uuid.uuid4().hex[:12]}"
