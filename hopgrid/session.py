@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -16,15 +17,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Intermediate tables that cut lineage, staged exports and streaming
     checkpoints all live below it, so that they survive the loss of an
-    executor.  A session without the setting is a configuration error.
+    executor.  On a cluster a session without the setting is a
+    configuration error.  In local mode, where driver and executors share
+    one machine, a fresh private folder is used when none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="hopgrid-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
