@@ -19,12 +19,16 @@ from hopgrid.functions.urls import collapse_slashes
 
 
 def best_pages(captures: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
-    """``url, kind, fetched_at, attempt, html``: one page per normalised URL."""
+    """``url, kind, fetched_at, attempt, html``: one page per normalised URL.
+
+    Without an ``html`` column (a log of fetch keys only) the result has none.
+    """
     c = captures.filter(F.col("status") == 200)
     if kinds:
         c = c.filter(F.col("kind").isin(list(kinds)))
+    body = ["html"] if "html" in captures.columns else []
     c = c.select(
-        collapse_slashes(F.col("url")).alias("url"), "kind", "fetched_at", "attempt", "html"
+        collapse_slashes(F.col("url")).alias("url"), "kind", "fetched_at", "attempt", *body
     )
     w = Window.partitionBy("url").orderBy("fetched_at", "attempt")
     return c.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

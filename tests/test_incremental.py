@@ -23,24 +23,35 @@ def test_restarted_export_equals_one_run(spark, scratch):
     want = _text_rows(X.export_reviews(frontier, captures, f"{scratch}/once"))
     want_rejects = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/once/rejects").collect())
 
+    # The log cut into four files, with a few rows copied into a second file.
+    log = f"{scratch}/log"
+    (captures.repartition(4, "url").unionByName(captures.limit(20))
+     .repartition(4).write.parquet(log))
+    split = spark.read.parquet(log)
+    assert len(split.inputFiles()) > 2
+
     out = f"{scratch}/restartable"
-    # A first run stopped after one unit of beers.
-    R.export_reviews_restartable(frontier, captures, out, beers_per_unit=3, max_units=1)
+    run = dict(beers_per_unit=3, files_per_group=1)
+    # A first run stopped after one group of pages: nothing is exported yet.
+    assert R.export_reviews_restartable(frontier, split, out, max_groups=1, **run).count() == 0
+    assert len(files.child_names(spark, f"{out}/_parsed/reviews")) == 1
+    # A second run stopped after one unit of beers.
+    R.export_reviews_restartable(frontier, split, out, max_units=1, **run)
     units = int(files.child_names(spark, f"{out}/_units")[0])
     assert units > 2
     assert len(files.child_names(spark, f"{out}/units")) == 1
     # Files a run left behind when it was stopped mid-write are not output.
     leftover = f"{out}/_staging/unit-1-stopped/data"
     spark.createDataFrame([("junk",)], "beer_url string").write.csv(leftover)
-    # Two restarts: one more unit, then the rest; the first unit is not redone.
-    R.export_reviews_restartable(frontier, captures, out, beers_per_unit=3, max_units=1)
-    got = R.export_reviews_restartable(frontier, captures, out, beers_per_unit=3)
+    # Two restarts: one more unit, then the rest; committed work is not redone.
+    R.export_reviews_restartable(frontier, split, out, max_units=1, **run)
+    got = R.export_reviews_restartable(frontier, split, out, **run)
     assert len(files.child_names(spark, f"{out}/units")) == units
     assert _text_rows(got) == want
     rejects = sorted(tuple(r) for r in R.committed_rejects(spark, out).collect())
     assert rejects == want_rejects
     # A finished export started again changes nothing.
-    again = R.export_reviews_restartable(frontier, captures, out, beers_per_unit=3)
+    again = R.export_reviews_restartable(frontier, split, out, **run)
     assert _text_rows(again) == want
 
 
