@@ -191,3 +191,30 @@ def test_fetch_failures_and_geocoder_shapes(spark):
         assert (out[key]["lat"], out[key]["lon"], out[key]["error"]) == (44.5, -72.7, None)
     for key in ("r4", "r5", "r6"):
         assert out[key]["lat"] is None and out[key]["error"]
+
+
+def test_catalog_and_crawl_plan(captures):
+    from hopgrid.plans import catalog
+
+    style9 = BASE_URL + "/beer/style/9/"
+    beer = BASE_URL + "/beer/profile/3/7/"
+    assert [tuple(r) for r in catalog.beer_catalog(captures).collect()] == [(beer, style9, "Stout", "Dark")]
+    (rec,) = audit.catalog_reconciliation(E.style_declared_counts(captures), catalog.beer_catalog(captures)).collect()
+    assert tuple(rec) == (style9, 101, 1, False, 1)
+
+    plan = {r["url"]: (r["kind"], r["level"], r["has_page"]) for r in catalog.crawl_plan(captures).collect()}
+    reviews = beer + "?hideRatings=N&start="
+    assert plan == {
+        BASE_URL + "/beer/style/": ("index", 1, True),
+        style9 + "?start=0": ("listing", 2, True),
+        style9 + "?start=50": ("listing", 2, False),
+        style9 + "?start=100": ("listing", 2, False),
+        beer: ("beer", 3, True),
+        reviews + "0": ("review", 4, False),
+        reviews + "25": ("review", 4, True),
+        reviews + "50": ("review", 4, False),
+        # The brewery page was captured without its closing slash, so it does not match.
+        BASE_URL + "/beer/profile/3/": ("brewery", 4, False),
+        BASE_URL + "/community/members/taster.42/": ("user", 5, True),
+        BASE_URL + "/community/members/a.b.43/": ("user", 5, False),
+    }
