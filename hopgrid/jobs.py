@@ -221,6 +221,15 @@ def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     return audit.approx_distinct_reviewers(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
 
 
+def beer_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.beer_score_trend(catalog.reviews_by_beer(_captures(spark, folder)))
+
+
+def member_style_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    cap = _captures(spark, folder)
+    return audit.member_style_preferences(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
+
+
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return entities.user_profiles(_captures(spark, folder))
 
