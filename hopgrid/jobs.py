@@ -221,6 +221,18 @@ def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     return audit.approx_distinct_reviewers(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
 
 
+def review_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.review_page_coverage(_captures(spark, folder))
+
+
+def brewery_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    cap = _captures(spark, folder)
+    breweries = materialize(entities.brewery_profiles(cap))
+    coordinates = geocode.brewery_coordinates(breweries, read_table(spark, folder, "geocoder_responses"))
+    return audit.brewery_catalog_summary(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap),
+                                         breweries, coordinates)
+
+
 def beer_score_trend(spark: SparkSession, folder: str) -> DataFrame:
     return audit.beer_score_trend(catalog.reviews_by_beer(_captures(spark, folder)))
 

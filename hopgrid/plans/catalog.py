@@ -114,3 +114,27 @@ def crawl_plan(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
     return lowest.join(pages.select("url", F.lit(True).alias("has_page")), "url", "left").select(
         "url", "kind", F.col("level").cast("int"), F.coalesce("has_page", F.lit(False)).alias("has_page")
     )
+
+
+def review_page_coverage(captures: DataFrame, parsed_beers: DataFrame | None = None) -> DataFrame:
+    """Per beer with a readable pager: review pages planned, captured and parsed, and rows found.
+
+    ``complete`` is true when every planned page was captured and parsed.
+    Pages are counted per beer with partial aggregation, so a beer with very
+    many review pages is reduced before the shuffle.
+    """
+    parsed = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures)
+    offsets = E.offsets_from(parsed).filter(F.col("last_offset").isNotNull())
+    planned = E.review_page_frontier(offsets).select("beer_url", F.col("page_url").alias("url"))
+    pages = best_pages(captures, ["review"]).join(planned.select("url"), "url", "left_semi")
+    per_page = E.parsed_review_pages(pages).groupBy("url").agg(
+        F.max(F.col("error").isNull() & F.col("start").isNotNull()).alias("ok"),
+        F.count("pos").alias("rows"),
+    )
+    flags = planned.join(per_page, "url", "left")
+    return flags.groupBy("beer_url").agg(
+        F.count(F.lit(1)).alias("planned_pages"),
+        F.count("ok").alias("captured_pages"),
+        F.count(F.when(F.col("ok"), 1)).alias("parsed_pages"),
+        F.coalesce(F.sum(F.when(F.col("ok"), F.col("rows"))), F.lit(0)).cast("long").alias("rows"),
+    ).withColumn("complete", F.col("parsed_pages") == F.col("planned_pages"))

@@ -218,3 +218,11 @@ def test_catalog_and_crawl_plan(captures):
         BASE_URL + "/community/members/taster.42/": ("user", 5, True),
         BASE_URL + "/community/members/a.b.43/": ("user", 5, False),
     }
+
+
+def test_review_page_coverage(captures):
+    from hopgrid.plans import catalog
+
+    (row,) = catalog.review_page_coverage(captures).collect()
+    # Pager offsets 0, 25 and 50 are planned; only start=25 was captured.
+    assert tuple(row) == (BASE_URL + "/beer/profile/3/7/", 3, 1, 1, 2, False)
