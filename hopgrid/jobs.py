@@ -331,7 +331,7 @@ def export_reviews(spark: SparkSession, folder: str) -> DataFrame:
                                  export.fresh_run_dir(spark, "export-reviews"))
 
 
-# A budget of one MiB of uncompressed CSV, the reference unit of the export's size limit.
+# A budget of one MiB of uncompressed CSV for the registered job.
 SIZE_BUDGET_BYTES = 1 << 20
 
 
