@@ -97,3 +97,44 @@ def extract_records(
     schema = _out_schema(pages, keep, fields)
     run = _runner(reader, keep, html_col, [f.name for f in fields.fields])
     return pages.select(*keep, html_col).mapInPandas(run, schema)
+
+
+def register_page_reader(spark, name: str, reader: Callable[[str], dict | list | None],
+                         fields: T.StructType | str):
+    """Register ``reader`` as a SQL table function ``name(html)``.
+
+    From SQL, ``SELECT c.url, r.* FROM captures c, LATERAL name(c.html) r``
+    gives ``pos, error`` and the reader's fields with the same one / many /
+    none / error rules as ``extract_records``.  It runs as an Arrow-optimised
+    Python UDTF; jobs written with the DataFrame API use ``extract_records``.
+    """
+    from pyspark.sql.functions import udtf
+
+    from hopgrid.session import ship_package
+
+    ship_package(spark)
+    if isinstance(fields, str):
+        fields = record_fields(fields)
+    names = [f.name for f in fields.fields]
+    out = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("error", T.StringType()),
+                        *fields.fields])
+
+    class PageReader:
+        def eval(self, html):
+            if html is None:
+                yield (None, "no page body", *([None] * len(names)))
+                return
+            try:
+                result = reader(html)
+            except Exception as exc:  # a bad page must not stop the query
+                yield (None, f"{type(exc).__name__}: {exc}"[:500], *([None] * len(names)))
+                return
+            records = [result] if isinstance(result, dict) else list(result or [])
+            if not records:
+                yield (None, None, *([None] * len(names)))
+            for pos, rec in enumerate(records):
+                yield (pos, None, *[rec.get(n) for n in names])
+
+    fn = udtf(PageReader, returnType=out, useArrow=True)
+    spark.udtf.register(name, fn)
+    return fn

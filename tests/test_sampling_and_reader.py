@@ -78,3 +78,22 @@ def test_extract_records_one_many_none_and_errors(spark):
         for pos, rec in enumerate([res] if isinstance(res, dict) else res):
             brute.append((url, pos, False, rec["value"]))
     assert [g for g in got if g[1] is not None] == sorted(brute)
+
+
+def test_page_reader_from_sql(spark):
+    from hopgrid.operators.extract import register_page_reader
+
+    def split_reader(html):
+        # Made-up page protocol: comma-separated values, "boom" raises.
+        if html == "boom":
+            raise ValueError("unreadable page")
+        return [{"value": v} for v in html.split(",") if v]
+
+    register_page_reader(spark, "split_reader", split_reader, "value string")
+    spark.createDataFrame([("u1", "a,b"), ("u2", ""), ("u3", "boom")], "url string, html string") \
+        .createOrReplaceTempView("made_up_pages")
+    rows = spark.sql(
+        "SELECT p.url, r.pos, r.error IS NOT NULL AS failed, r.value "
+        "FROM made_up_pages p, LATERAL split_reader(p.html) r").collect()
+    assert sorted((r["url"], r["pos"] if r["pos"] is not None else -1, r["failed"], r["value"]) for r in rows) == [
+        ("u1", 0, False, "a"), ("u1", 1, False, "b"), ("u2", -1, False, None), ("u3", -1, True, None)]
