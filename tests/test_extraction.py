@@ -161,8 +161,7 @@ DATES = [
 
 
 def test_review_dates(spark):
-    df = spark.createDataFrame([(d,) for d, _ in DATES], "date_raw string").withColumn(
-        "anchor", F.lit(ANCHOR).cast("timestamp_ntz"))
+    df = spark.createDataFrame([(d, ANCHOR) for d, _ in DATES], "date_raw string, anchor timestamp_ntz")
     got = dict((r[0], r[1]) for r in df.select("date_raw", resolve_review_date(F.col("date_raw"), F.col("anchor"))).collect())
     assert got == dict(DATES)
 
@@ -226,3 +225,27 @@ def test_review_page_coverage(captures):
     (row,) = catalog.review_page_coverage(captures).collect()
     # Pager offsets 0, 25 and 50 are planned; only start=25 was captured.
     assert tuple(row) == (BASE_URL + "/beer/profile/3/7/", 3, 1, 1, 2, False)
+
+
+def test_pagination_edges(spark):
+    declared = spark.createDataFrame([("s0", 0), ("s50", 50), ("s100", 100), ("s101", 101)],
+                                     "style_url string, declared bigint")
+    starts = {}
+    for r in E.listing_page_frontier(declared).collect():
+        starts.setdefault(r["style_url"], []).append(r["start"])
+    assert {k: sorted(v) for k, v in starts.items()} == {"s50": [0], "s100": [0, 50], "s101": [0, 50, 100]}
+    offsets = spark.createDataFrame([("b0", 0), ("b24", 24), ("b50", 50)], "beer_url string, last_offset bigint")
+    pages = {}
+    for r in E.review_page_frontier(offsets).collect():
+        pages.setdefault(r["beer_url"], []).append(r["start"])
+    assert {k: sorted(v) for k, v in pages.items()} == {"b0": [0], "b24": [0], "b50": [0, 25, 50]}
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_review_dates_do_not_depend_on_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        test_review_dates(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
