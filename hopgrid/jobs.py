@@ -233,6 +233,16 @@ def brewery_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
                                          breweries, coordinates)
 
 
+def beer_rating_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.beer_rating_spread(catalog.reviews_by_beer(_captures(spark, folder)))
+
+
+def brewery_geocode_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    breweries = materialize(entities.brewery_profiles(_captures(spark, folder)))
+    coordinates = geocode.brewery_coordinates(breweries, read_table(spark, folder, "geocoder_responses"))
+    return audit.brewery_geocode_coverage(coordinates, breweries)
+
+
 def beer_score_trend(spark: SparkSession, folder: str) -> DataFrame:
     return audit.beer_score_trend(catalog.reviews_by_beer(_captures(spark, folder)))
 
