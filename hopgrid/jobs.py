@@ -377,7 +377,8 @@ def export_reviews_restartable(spark: SparkSession, folder: str) -> DataFrame:
 def beer_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Beer captures merged week by week (by ``fetched_at``) into a fresh beers table."""
     table = export.fresh_run_dir(spark, "beers-table")
-    week = F.date_trunc("week", F.col("fetched_at"))
+    day = F.to_date("fetched_at")
+    week = F.date_sub(day, F.weekday(day))
     return upsert.merge_in_batches(_captures(spark, folder), table, week)
 
 

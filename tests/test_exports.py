@@ -143,3 +143,18 @@ def test_review_export_matches_its_rows(spark, scratch):
     assert got_text == want
     keys = got.select("beer_url", "review_order")
     assert keys.count() == keys.distinct().count()
+
+
+def test_timestamps_round_trip_in_any_session_zone(spark, scratch):
+    # 00:30 on 2014-09-07 does not exist in Santiago (clocks jumped to 01:00);
+    # zone-less values must come back unchanged anyway.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        value = dt.datetime(2014, 9, 7, 0, 30, 0)
+        df = spark.createDataFrame([(1, value)], "k bigint, t timestamp_ntz")
+        csvfiles.write_csv(df, f"{scratch}/zone", None)
+        (row,) = csvfiles.read_csv_typed(spark, f"{scratch}/zone", df.schema).collect()
+        assert row["t"] == value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
