@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -9,7 +10,8 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SHIPPED_FLAG = "hopgrid.shipped"
+# Applications whose executors already received the package.
+_SHIPPED: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,26 +55,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``hopgrid`` importable in Python workers.
 
-    Page parsers run inside ``mapInPandas`` and pandas UDFs, whose functions
-    are pickled by reference, so executors must be able to import the
-    package even when the driver started in another directory.  The package
-    is zipped once per session and distributed with ``addPyFile``.
+    Page parsers run inside ``mapInPandas`` and Python table functions, whose
+    functions are pickled by reference, so executors must be able to import
+    the package even when the driver started in another directory.  Once per
+    application the package is zipped in memory, written below the shared
+    checkpoint folder and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_FLAG) == "1" or getattr(sc, "_hopgrid_shipped", False):
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    zip_dir = os.path.join(sc._temp_dir if hasattr(sc, "_temp_dir") else parent, "hopgrid-py")
-    os.makedirs(zip_dir, exist_ok=True)
-    zip_path = os.path.join(zip_dir, f"hopgrid-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(pkg_dir):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, names in os.walk(pkg_dir):
             if "__pycache__" in folder:
                 continue
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(zip_path)
-    sc._hopgrid_shipped = True
+    target = f"{scratch_path(spark, 'code')}/hopgrid.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
