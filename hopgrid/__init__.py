@@ -9,12 +9,16 @@ NDCG of a random order) for any number of members.
 Every public job is a plain ``DataFrame -> DataFrame`` function; the modules
 are grouped as:
 
-* ``sources``   -- reading tables and resolving URLs to captured pages
+* ``sources``   -- reading tables, resolving URLs to captured pages, CSV
+  text and files, and folder commits on the cluster's file system
 * ``functions`` -- column expressions (URLs, dates, text) and the per-page
   HTML helper that runs inside executors
-* ``operators`` -- extraction, ranking, geocoding and audit jobs
-* ``plans``     -- multi-step jobs: catalog, crawl plan and exports
+* ``operators`` -- extraction, ranking, sampling, geocoding and audit jobs
+* ``plans``     -- multi-step jobs: catalog, crawl plan, exports, the
+  restartable review export and the beer-profile upsert
 * ``streaming`` -- incremental versions of the review and fetch-log jobs
+* ``jobs``      -- one function per job over a folder of tables; also run
+  from the command line with ``python -m hopgrid JOB INPUT OUTPUT``
 """
 
 BASE_URL = "https://www.brewtally.example"
