@@ -30,78 +30,97 @@ def _rankings(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ rankings
 
 def evaluate_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Member count, MAP@10, mean NDCG and the mean NDCG of a random order, in one row."""
     return ranking.evaluate_rankings(_rankings(spark, folder))
 
 
 def average_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Average precision at 10 for every member's list, divided by min(10, list length)."""
     return ranking.average_precision(_rankings(spark, folder), 10)
 
 
 def mean_average_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean average precision at 10 over all members."""
     return ranking.mean_average_precision(_rankings(spark, folder), 10)
 
 
 def map_at_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean average precision at cutoffs 1, 3, 5, 10 and 20 from one pass."""
     return ranking.map_at_cutoffs(_rankings(spark, folder))
 
 
 def dcg(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounted cumulative gain of each member's list in predicted order."""
     return ranking.dcg(_rankings(spark, folder))
 
 
 def ideal_dcg(spark: SparkSession, folder: str) -> DataFrame:
+    """DCG each member's grades would reach in descending order."""
     return ranking.ideal_dcg(_rankings(spark, folder))
 
 
 def random_dcg(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact expected DCG of each member's list under a uniformly random order."""
     return ranking.random_dcg(_rankings(spark, folder))
 
 
 def ndcg(spark: SparkSession, folder: str) -> DataFrame:
+    """DCG, ideal DCG and their ratio per member (exponential gain)."""
     return ranking.ndcg(_rankings(spark, folder))
 
 
 def mean_ndcg(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean NDCG over members where the top-ranked item earns its grade."""
     return ranking.mean_ndcg(_rankings(spark, folder))
 
 
 def mean_random_ndcg(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean random-order DCG over the ideal DCG with grade gain at rank 1."""
     return ranking.mean_random_ndcg(_rankings(spark, folder))
 
 
 def running_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative hits per member in predicted rank order, on every row."""
     return ranking.running_hits(_rankings(spark, folder))
 
 
 def list_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's list length on every row of the rankings."""
     return ranking.list_sizes(_rankings(spark, folder))
 
 
 def top_n_per_member(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 10 items of each member's list by supplied rank."""
     return ranking.top_n_per_member(_rankings(spark, folder), 10)
 
 
 def ranks_from_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 10 items of each member by predicted score, ranked."""
     return ranking.ranks_from_scores(_rankings(spark, folder), 10)
 
 
 def ideal_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's position when a member's grades are sorted descending."""
     return ranking.ideal_ranks(_rankings(spark, folder))
 
 
 def validate_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member: repeated rows, bad grades, duplicate items, rank gaps; valid or not."""
     return ranking.validate_rankings(_rankings(spark, folder))
 
 
 def ranking_metrics_per_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ranking metric of a member in one row, with the random-order baseline."""
     return ranking.ranking_metrics_per_member(_rankings(spark, folder))
 
 
 def ndcg_by_list_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean NDCG against random-order NDCG by band of list length."""
     return ranking.ndcg_by_list_length(_rankings(spark, folder))
 
 
 def approx_mean_ndcg(spark: SparkSession, folder: str) -> DataFrame:
+    """MAP@10 and mean NDCG from a hash sample of members, within 0.01 with probability 0.99."""
     return sampling.approx_mean_ndcg(_rankings(spark, folder))
 
 
@@ -118,38 +137,47 @@ def extract_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed URL with its page body, or NULLs when it has no usable capture."""
     return capture_source.page_scan(read_table(spark, folder, "frontier"), _captures(spark, folder))
 
 
 def url_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each captured URL is reachable: a 200 at its first or second attempt."""
     return audit.url_availability(_captures(spark, folder))
 
 
 def style_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per style of the style index page, with its parent group."""
     return entities.style_taxonomy(_captures(spark, folder))
 
 
 def style_declared_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of beers each style's first listing page claims."""
     return entities.style_declared_counts(_captures(spark, folder))
 
 
 def declared_beer_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The total number of beers all styles claim."""
     return audit.declared_beer_total(entities.style_declared_counts(_captures(spark, folder)))
 
 
 def listing_page_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing page URL a style needs, from its declared count."""
     return entities.listing_page_frontier(entities.style_declared_counts(_captures(spark, folder)))
 
 
 def beer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beer link on every captured listing page, repeats kept."""
     return entities.beer_links(_captures(spark, folder))
 
 
 def beer_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beer link on the planned listing pages, with its style and group."""
     return catalog.beer_catalog(_captures(spark, folder))
 
 
 def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per style, beer links found against the count it declares."""
     cap = _captures(spark, folder)
     declared = materialize(entities.style_declared_counts(cap))
     found = catalog.beer_catalog(cap, plan=catalog.planned_listings(cap, declared=declared))
@@ -157,46 +185,57 @@ def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_last_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Start offset of each beer's last review page (0 without a pager)."""
     return entities.review_last_offsets(_captures(spark, folder))
 
 
 def review_page_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review page URL of each beer, from its last offset."""
     return entities.review_page_frontier(entities.review_last_offsets(_captures(spark, folder)))
 
 
 def beer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed profile row per captured beer page."""
     return entities.beer_profiles(_captures(spark, folder))
 
 
 def beer_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of ratings and written reviews each beer page claims."""
     return entities.beer_rating_counts(_captures(spark, folder))
 
 
 def rating_count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Beers whose page claims fewer ratings than written reviews."""
     return entities.rating_count_anomalies(entities.beer_rating_counts(_captures(spark, folder)))
 
 
 def review_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each captured review page keyed by beer URL and start offset."""
     return entities.review_order_keys(_captures(spark, folder))
 
 
 def review_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per rating block on every captured review page."""
     return entities.review_rows(_captures(spark, folder))
 
 
 def user_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric member id of every extracted review row."""
     return entities.user_keys(entities.review_rows(_captures(spark, folder)))
 
 
 def review_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Review date strings resolved against each page's capture time."""
     return entities.review_timestamps(entities.review_rows(_captures(spark, folder)))
 
 
 def reviews_by_beer(spark: SparkSession, folder: str) -> DataFrame:
+    """All rating blocks on the planned review pages of every captured beer."""
     return catalog.reviews_by_beer(_captures(spark, folder))
 
 
 def beer_review_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each beer's extracted ratings and reviews against the counts its page claims."""
     cap = _captures(spark, folder)
     parsed = materialize(entities.parsed_beer_pages(cap))
     return audit.beer_review_reconciliation(entities.beer_rating_counts(cap, parsed),
@@ -204,28 +243,34 @@ def beer_review_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_review_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member: reviews, beers, reviews with text, mean score, first and last date."""
     return audit.member_review_activity(catalog.reviews_by_beer(_captures(spark, folder)))
 
 
 def style_score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per style: beers catalogued, beers rated, ratings and mean score."""
     cap = _captures(spark, folder)
     return audit.style_score_summary(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile score per beer."""
     return audit.approx_score_quantiles(catalog.reviews_by_beer(_captures(spark, folder)))
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct reviewers per style."""
     cap = _captures(spark, folder)
     return audit.approx_distinct_reviewers(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
 
 
 def review_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per beer: review pages planned, captured and parsed, and rows found."""
     return catalog.review_page_coverage(_captures(spark, folder))
 
 
 def brewery_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brewery: profile, coordinates, beers catalogued and rated, ratings, mean score."""
     cap = _captures(spark, folder)
     breweries = materialize(entities.brewery_profiles(cap))
     coordinates = geocode.brewery_coordinates(breweries, read_table(spark, folder, "geocoder_responses"))
@@ -234,67 +279,81 @@ def brewery_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def beer_rating_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per beer: spread of scores and mean absolute rating deviation."""
     return audit.beer_rating_spread(catalog.reviews_by_beer(_captures(spark, folder)))
 
 
 def brewery_geocode_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brewery country: breweries with a request, a stored response and coordinates."""
     breweries = materialize(entities.brewery_profiles(_captures(spark, folder)))
     coordinates = geocode.brewery_coordinates(breweries, read_table(spark, folder, "geocoder_responses"))
     return audit.brewery_geocode_coverage(coordinates, breweries)
 
 
 def beer_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per beer and week of the review date: ratings, written reviews and mean score."""
     return audit.beer_score_trend(catalog.reviews_by_beer(_captures(spark, folder)))
 
 
 def member_style_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member and style: ratings and mean score against the style's mean."""
     cap = _captures(spark, folder)
     return audit.member_style_preferences(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
 
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed profile row per captured member page."""
     return entities.user_profiles(_captures(spark, folder))
 
 
 def user_attribute_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Member profile labels as one wide row per member; unknown labels in a map."""
     return entities.user_attribute_pivot(_captures(spark, folder))
 
 
 def brewery_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per captured brewery page."""
     return entities.brewery_profiles(_captures(spark, folder))
 
 
 def crawl_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every URL a full crawl needs, level by level, and whether it was captured."""
     return catalog.crawl_plan(_captures(spark, folder))
 
 
 # ------------------------------------------------------------------ frontier
 
 def brewery_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """The brewery page URL of each listed beer."""
     return frontier_jobs.brewery_frontier(read_table(spark, folder, "frontier"))
 
 
 def brewery_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric id of each listed brewery URL."""
     return frontier_jobs.brewery_keys(read_table(spark, folder, "frontier"))
 
 
 # ------------------------------------------------------------------ geocoding
 
 def geocode_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The geocoder request URL of every address (Google, Mapbox map id or API key)."""
     return geocode.geocode_requests(read_table(spark, folder, "addresses"))
 
 
 def geocode_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Latitude and longitude of the first candidate of each stored response."""
     return geocode.geocode_coordinates(read_table(spark, folder, "geocoder_responses"))
 
 
 def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Request URL and coordinates of every address from the stored responses."""
     return geocode.geocode_addresses(
         read_table(spark, folder, "addresses"), read_table(spark, folder, "geocoder_responses")
     )
 
 
 def brewery_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every captured brewery from the stored Google responses."""
     return geocode.brewery_coordinates(
         entities.brewery_profiles(_captures(spark, folder)), read_table(spark, folder, "geocoder_responses")
     )
@@ -310,6 +369,7 @@ def _frontier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows as export text: outer white space stripped, NULL as ''."""
     return csvfiles.export_text(entities.review_rows(_captures(spark, folder)))
 
 
@@ -322,21 +382,25 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_beers(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed beers exported as gzip CSV, with a rejects table; returns the rows read back."""
     return export.export_beers(_frontier(spark, folder), _captures(spark, folder),
                                export.fresh_run_dir(spark, "export-beers"))
 
 
 def export_breweries(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed breweries exported as gzip CSV, with a rejects table; returns the rows read back."""
     return export.export_breweries(_frontier(spark, folder), _captures(spark, folder),
                                    export.fresh_run_dir(spark, "export-breweries"))
 
 
 def export_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed members exported as gzip CSV, with a rejects table; returns the rows read back."""
     return export.export_users(_frontier(spark, folder), _captures(spark, folder),
                                export.fresh_run_dir(spark, "export-users"))
 
 
 def export_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """All review rows of the listed beers exported as gzip CSV, with rejects."""
     return export.export_reviews(_frontier(spark, folder), _captures(spark, folder),
                                  export.fresh_run_dir(spark, "export-reviews"))
 
@@ -346,26 +410,31 @@ SIZE_BUDGET_BYTES = 1 << 20
 
 
 def export_size_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading review pages of the export within a 1 MiB budget, with their sizes."""
     frontier, cap = _frontier(spark, folder), _captures(spark, folder)
     rows, _ = export.review_export_tables(frontier, cap, parsed_beers=export.parsed_listed_beers(frontier, cap))
     return export.export_size_budget(rows, SIZE_BUDGET_BYTES)
 
 
 def reject_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every URL the exports could not load or parse, written as one table."""
     return export.reject_table(_frontier(spark, folder), _captures(spark, folder),
                                export.fresh_run_dir(spark, "rejects"))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs requested, processed and failed by an export run, in one row."""
     frontier, cap = _frontier(spark, folder), _captures(spark, folder)
     return export.run_summary(frontier, export.all_rejects(frontier, cap))
 
 
 def crawl_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per frontier list: URLs requested, with a page, parsed, rejected, share parsed."""
     return export.crawl_run_report(_frontier(spark, folder), _captures(spark, folder))
 
 
 def export_reviews_restartable(spark: SparkSession, folder: str) -> DataFrame:
+    """The review export run in committed steps, so a stopped run can resume."""
     return restartable.export_reviews_restartable(
         _frontier(spark, folder), _captures(spark, folder),
         export.fresh_run_dir(spark, "export-reviews-restartable"),
@@ -395,18 +464,21 @@ def _stream_run(spark: SparkSession, folder: str, name: str):
 
 
 def streaming_url_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """URL reachability maintained from the capture log read as a stream."""
     run, stream = _stream_run(spark, folder, "stream-availability")
     capture_streams.start_url_availability(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return capture_streams.current_url_availability(spark, f"{run}/table")
 
 
 def streaming_crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily fetches, URLs, successes and failures per page kind, from a stream."""
     run, stream = _stream_run(spark, folder, "stream-progress")
     capture_streams.start_crawl_progress(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return capture_streams.current_crawl_progress(spark, f"{run}/table")
 
 
 def streaming_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The review table kept current from review page captures read as a stream."""
     run, stream = _stream_run(spark, folder, "stream-reviews")
     capture_streams.start_reviews(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return capture_streams.current_reviews(spark, f"{run}/table")
