@@ -39,7 +39,7 @@ def beer_catalog(captures: DataFrame, base: str = BASE_URL, plan: DataFrame | No
     plan = (plan if plan is not None else planned_listings(captures, base)).select(
         F.col("listing_url").alias("url"), "style_url", "style", "global_style"
     )
-    pages = best_pages(captures, ["listing"]).join(plan, "url", "inner")
+    pages = best_pages(captures, ["listing"], urls=plan).join(plan, "url", "inner")
     rows = E.extract_records(
         pages,
         lambda html: [{"href": h} for h in E.readers.read_listing(html)["hrefs"]],
@@ -68,7 +68,7 @@ def reviews_by_beer(captures: DataFrame, parsed_beers: DataFrame | None = None)
     parsed = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures)
     offsets = E.offsets_from(parsed).filter(F.col("last_offset").isNotNull())
     planned = E.review_page_frontier(offsets).select(F.col("page_url").alias("url"))
-    pages = best_pages(captures, ["review"]).join(planned, "url", "left_semi")
+    pages = best_pages(captures, ["review"], urls=planned)
     return E.review_fields(E.parsed_review_pages(pages)).select(*E.REVIEW_COLUMNS)
 
 
@@ -94,7 +94,7 @@ def crawl_plan(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
     catalog = materialize(
         beer_catalog(captures, base, plan).select(F.col("beer_url").alias("url")).distinct())
     level3 = catalog.select("url", F.lit("beer").alias("kind"), F.lit(3).alias("level"))
-    beer_pages = best_pages(captures, ["beer"]).join(catalog, "url", "left_semi")
+    beer_pages = best_pages(captures, ["beer"], urls=catalog)
     offsets = E.offsets_from(E.parsed_beer_pages(captures, beer_pages)).filter(
         F.col("last_offset").isNotNull()
     )
@@ -104,7 +104,7 @@ def crawl_plan(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
         .filter(F.col("url").isNotNull())
         .select("url", F.lit("brewery").alias("kind"), F.lit(4).alias("level"))
     )
-    review_pages = best_pages(captures, ["review"]).join(review_plan, "url", "left_semi")
+    review_pages = best_pages(captures, ["review"], urls=review_plan)
     reviews = E.review_fields(E.parsed_review_pages(review_pages))
     level5 = reviews.filter(F.col("user_url").isNotNull()).select(
         join_base(base, F.col("user_url")).alias("url"), F.lit("user").alias("kind"), F.lit(5).alias("level")
@@ -126,7 +126,7 @@ def review_page_coverage(captures: DataFrame, parsed_beers: DataFrame | None = N
     parsed = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures)
     offsets = E.offsets_from(parsed).filter(F.col("last_offset").isNotNull())
     planned = E.review_page_frontier(offsets).select("beer_url", F.col("page_url").alias("url"))
-    pages = best_pages(captures, ["review"]).join(planned.select("url"), "url", "left_semi")
+    pages = best_pages(captures, ["review"], urls=planned)
     per_page = E.parsed_review_pages(pages).groupBy("url").agg(
         F.max(F.col("error").isNull() & F.col("start").isNotNull()).alias("ok"),
         F.count("pos").alias("rows"),

@@ -68,7 +68,7 @@ def _no_page(listed: DataFrame, pages: DataFrame, list_name: str) -> DataFrame:
 def _listed_pages(frontier: DataFrame, captures: DataFrame, list_name: str) -> tuple[DataFrame, DataFrame]:
     """(listed URLs with ``seq``, their pages with ``seq``)."""
     listed = listed_urls(frontier, list_name).select("url", "seq")
-    pages = best_pages(captures, [LIST_KINDS[list_name]]).join(listed, "url", "inner")
+    pages = best_pages(captures, [LIST_KINDS[list_name]], urls=listed).join(listed, "url", "inner")
     return listed, pages
 
 
@@ -156,7 +156,7 @@ def review_export_tables(frontier: DataFrame, captures: DataFrame,
         .select(F.col("page_url").alias("url"), "seq")
     )
     if parsed_reviews is None:
-        review_pages = best_pages(captures, ["review"]).join(plan.select("url"), "url", "left_semi")
+        review_pages = best_pages(captures, ["review"], urls=plan)
         parsed_reviews = E.parsed_review_pages(review_pages)
     rows = (
         E.review_fields(parsed_reviews)
@@ -293,7 +293,7 @@ def staged_review_parses(frontier: DataFrame, captures: DataFrame) -> tuple[Data
     offsets = pb.filter(pager_ok).select(F.col("url").alias("beer_url"), E._offset_of(pb).alias("last_offset"))
     plan = E.review_page_frontier(offsets.filter(F.col("last_offset").isNotNull())).join(
         listed, "beer_url", "left_semi").select(F.col("page_url").alias("url"))
-    review_pages = best_pages(captures, ["review"]).join(plan, "url", "left_semi")
+    review_pages = best_pages(captures, ["review"], urls=plan)
     pr, p2 = _staged_parse(E.parsed_review_pages(review_pages), "review-pages")
     return pb, pr, [p1, p2]
 

@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from hopgrid.functions.urls import collapse_slashes
 
 
-def best_pages(captures: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+def best_pages(captures: DataFrame, kinds: Sequence[str] | None = None,
+               urls: DataFrame | None = None) -> DataFrame:
     """``url, kind, fetched_at, attempt, html``: one page per normalised URL.
 
-    Without an ``html`` column (a log of fetch keys only) the result has none.
+    With ``urls`` (a DataFrame with a ``url`` column, such as a crawl plan)
+    only those URLs are resolved: the semi-join runs before the per-URL
+    choice, on the same key, so captures of other URLs never cross the
+    shuffle.  Without an ``html`` column (a log of fetch keys only) the
+    result has none.
     """
     c = captures.filter(F.col("status") == 200)
     if kinds:
@@ -30,6 +35,8 @@ def best_pages(captures: DataFrame, kinds: Sequence[str] | None = None) -> DataF
     c = c.select(
         collapse_slashes(F.col("url")).alias("url"), "kind", "fetched_at", "attempt", *body
     )
+    if urls is not None:
+        c = c.join(urls.select("url"), "url", "left_semi")
     w = Window.partitionBy("url").orderBy("fetched_at", "attempt")
     return c.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
@@ -44,7 +51,8 @@ def listed_urls(frontier: DataFrame, list_name: str | None = None) -> DataFrame:
 
 def page_scan(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     """Every distinct listed URL with its page, or NULLs when it has no status-200 capture."""
-    pages = best_pages(captures).select("url", "fetched_at", "attempt", "html")
-    return listed_urls(frontier).join(pages, "url", "left").select(
+    listed = listed_urls(frontier)
+    pages = best_pages(captures, urls=listed).select("url", "fetched_at", "attempt", "html")
+    return listed.join(pages, "url", "left").select(
         "list_name", "url", "fetched_at", "attempt", "html"
     )
