@@ -249,3 +249,48 @@ def test_review_dates_do_not_depend_on_session_zone(spark, zone):
         test_review_dates(spark)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_frontier_reports_and_rejects(spark, captures):
+    from hopgrid.plans import export as X
+
+    beer = BASE_URL + "/beer/profile/3/"
+    member = BASE_URL + "/community/members/"
+    # Made-up work lists: a repeat with a double slash, a maintenance page and missing pages.
+    frontier = spark.createDataFrame([
+        (1, "beers", beer + "7/"), (2, "beers", BASE_URL + "//beer/profile/3/7/"), (3, "beers", beer + "8/"),
+        (4, "beers", beer + "9/"), (5, "breweries", BASE_URL + "/beer/profile/3"),
+        (6, "breweries", BASE_URL + "/beer/profile/4/"), (7, "members", member + "taster.42/"),
+        (8, "members", member + "a.b.43/"),
+    ], "seq bigint, list_name string, url string")
+
+    from hopgrid.sources.captures import page_scan
+    scan = {(r["list_name"], r["url"]): r["html"] is not None for r in page_scan(frontier, captures).collect()}
+    assert scan == {("beers", beer + "7/"): True, ("beers", beer + "8/"): True, ("beers", beer + "9/"): False,
+                    ("breweries", BASE_URL + "/beer/profile/3"): True,
+                    ("breweries", BASE_URL + "/beer/profile/4/"): False,
+                    ("members", member + "taster.42/"): True, ("members", member + "a.b.43/"): False}
+
+    report = {r["list_name"]: tuple(r)[1:] for r in X.crawl_run_report(frontier, captures).collect()}
+    assert report == {"beers": (3, 2, 1, 2, 1 / 3), "breweries": (2, 1, 1, 1, 0.5), "members": (2, 1, 1, 1, 0.5)}
+
+    rejects = {(r["list_name"], r["url"]): r["stage"] for r in X.all_rejects(frontier, captures).collect()}
+    pages = beer + "7/?hideRatings=N&start="
+    assert rejects == {
+        ("beers", beer + "8/"): "parse", ("beers", beer + "9/"): "fetch",
+        ("breweries", BASE_URL + "/beer/profile/4/"): "fetch", ("members", member + "a.b.43/"): "fetch",
+        ("reviews", beer + "8/"): "parse", ("reviews", beer + "9/"): "fetch",
+        ("reviews", pages + "0"): "fetch", ("reviews", pages + "50"): "fetch",
+    }
+    summary = X.run_summary(frontier, X.all_rejects(frontier, captures)).first()
+    assert (summary["requested"], summary["processed"], summary["failed"]) == (7, 3, 4)
+
+
+def test_brewery_coordinates_without_response(spark, captures):
+    responses = spark.createDataFrame([], "request_url string, way string, mapbox_type string, "
+                                          "response string, fetched_at timestamp_ntz")
+    (row,) = geocode.brewery_coordinates(E.brewery_profiles(captures), responses).collect()
+    assert row["address_text"] == "1 Main St Stowe Vermont 05672 United States"
+    assert row["request_url"] == ("https://maps.googleapis.com/maps/api/geocode/json?address="
+                                  "1+Main+St+Stowe+Vermont+05672+United+States")
+    assert (row["lat"], row["lon"], row["error"]) == (None, None, "no response")
