@@ -105,8 +105,13 @@ def ideal_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per member: repeated rows, bad grades, duplicate items, rank gaps; valid or not."""
-    return ranking.validate_rankings(_rankings(spark, folder))
+    """Per member: repeated rows, bad grades, duplicate items, rank gaps; valid or not.
+
+    The rows of invalid members are written to a quarantine table below the
+    checkpoint folder.
+    """
+    return ranking.validate_and_quarantine(_rankings(spark, folder),
+                                           export.fresh_run_dir(spark, "quarantine"))
 
 
 def ranking_metrics_per_member(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,8 +177,12 @@ def beer_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def beer_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Every beer link on the planned listing pages, with its style and group."""
-    return catalog.beer_catalog(_captures(spark, folder))
+    """Every beer link on the planned listing pages, with its style and group.
+
+    Planned listing URLs without a page are written to a rejects table below
+    the checkpoint folder.
+    """
+    return catalog.build_beer_catalog(_captures(spark, folder), export.fresh_run_dir(spark, "catalog-rejects"))
 
 
 def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopgrid.operators.windows import running_total
+from hopgrid.session import materialize
 
 RANK_BLOCK = 4096
 # Top ranks kept apart in the member summary (AP cutoffs up to this share it).
@@ -504,6 +505,14 @@ def validate_rankings(rankings: DataFrame) -> DataFrame:
     )
 
 
+def validate_and_quarantine(rankings: DataFrame, quarantine_path: str) -> DataFrame:
+    """``validate_rankings`` report; every input row of an invalid member is written to
+    ``quarantine_path`` (Parquet).  The report is computed once for both."""
+    report = materialize(validate_rankings(rankings))
+    quarantined_rankings(rankings, report).write.mode("errorifexists").parquet(quarantine_path)
+    return report
+
+
 def quarantined_rankings(rankings: DataFrame, report: DataFrame | None = None) -> DataFrame:
     """All input rows of the members that ``validate_rankings`` marks invalid."""
     report = report if report is not None else validate_rankings(rankings)

@@ -138,3 +138,18 @@ def review_page_coverage(captures: DataFrame, parsed_beers: DataFrame | None = N
         F.count(F.when(F.col("ok"), 1)).alias("parsed_pages"),
         F.coalesce(F.sum(F.when(F.col("ok"), F.col("rows"))), F.lit(0)).cast("long").alias("rows"),
     ).withColumn("complete", F.col("parsed_pages") == F.col("planned_pages"))
+
+
+def build_beer_catalog(captures: DataFrame, rejects_path: str, base: str = BASE_URL) -> DataFrame:
+    """The beer catalog, with planned listing URLs that have no page written to ``rejects_path``.
+
+    The listing plan (index and first listing pages parsed) is computed once
+    and feeds both the rejects and the catalog.
+    """
+    plan = materialize(planned_listings(captures, base))
+    pages = best_pages(captures, ["listing"], urls=plan.select(F.col("listing_url").alias("url")))
+    (plan.select(F.col("listing_url").alias("url"))
+     .join(pages.select("url"), "url", "left_anti")
+     .select("url", F.lit("fetch").alias("stage"), F.lit("no page").alias("reason"))
+     .write.mode("errorifexists").parquet(rejects_path))
+    return beer_catalog(captures, base, plan)

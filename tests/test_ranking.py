@@ -119,3 +119,16 @@ def test_ranks_from_scores_and_top_n(spark):
     got = [(r.item_id, r.rank, r.rel) for r in ranking.ranks_from_scores(df, 3).orderBy("rank").collect()]
     assert got == [(1, 1, 3), (2, 2, 0), (3, 3, 0)]
     assert ranking.top_n_per_member(df, 2).count() == 2
+
+
+def test_invalid_members_are_quarantined(spark, scratch):
+    # Member 1 is well formed; member 2 repeats an item at two ranks; member 3 skips rank 2.
+    rows = [(1, 10, 0.9, 1, 1, 2, 1), (1, 11, 0.5, 2, 2, 0, 0),
+            (2, 20, 0.9, 1, 1, 1, 0), (2, 20, 0.8, 2, 2, 1, 0),
+            (3, 30, 0.9, 1, 1, 3, 1), (3, 31, 0.1, 3, 2, 0, 0)]
+    df = spark.createDataFrame(rows, "memberid bigint, item_id bigint, score double, mra int, ora int, "
+                                     "rel int, has_bought int")
+    report = {r.memberid: r.valid for r in ranking.validate_and_quarantine(df, f"{scratch}/q").collect()}
+    assert report == {1: True, 2: False, 3: False}
+    quarantined = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert quarantined == sorted(r for r in rows if r[0] in (2, 3))
