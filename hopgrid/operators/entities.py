@@ -35,7 +35,7 @@ def _reject(df: DataFrame, stage: str, reason: Column) -> DataFrame:
     return df.select("url", F.lit(stage).alias("stage"), reason.alias("reason"))
 
 
-def _start_of(url: Column) -> Column:
+def start_offset(url: Column) -> Column:
     """The ``start`` query parameter as a whole number; 0 when absent, NULL when malformed."""
     raw = query_param(url, "start")
     return F.when(raw.isNull(), F.lit(0).cast("bigint")).otherwise(whole_number(raw))
@@ -79,7 +79,7 @@ def _style_of_listing(url: Column) -> Column:
 
 def _declared_rows(captures: DataFrame) -> DataFrame:
     pages = _listing_pages(captures).select(
-        "url", "html", _style_of_listing(F.col("url")).alias("style_url"), _start_of(F.col("url")).alias("start")
+        "url", "html", _style_of_listing(F.col("url")).alias("style_url"), start_offset(F.col("url")).alias("start")
     ).filter(F.col("start").isNotNull())
     first = pages.groupBy("style_url").agg(F.min("start").alias("start"))
     chosen = pages.join(first, ["style_url", "start"], "left_semi")
@@ -148,7 +148,7 @@ def parsed_beer_pages(captures: DataFrame, pages: DataFrame | None = None) -> Da
     return extract_records(pages, readers.read_beer, BEER_FIELDS, keep=("url", "fetched_at", "attempt"))
 
 
-def _beer_problem(p: DataFrame) -> Column:
+def profile_problem(p: DataFrame) -> Column:
     return (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("name").isNull(), F.lit("missing .titleBar h1"))
@@ -162,7 +162,7 @@ BEER_COLUMNS = ["beer_url", "name", "image_url", "added_by", "added_on", "brewer
 
 def beer_fields(parsed: DataFrame) -> DataFrame:
     """Typed beer profile columns from ``parsed_beer_pages`` rows that parsed."""
-    good = parsed.filter(_beer_problem(parsed).isNull())
+    good = parsed.filter(profile_problem(parsed).isNull())
     return good.select(
         F.col("url").alias("beer_url"),
         clean(F.col("name")).alias("name"),
@@ -187,10 +187,10 @@ def beer_profiles(captures: DataFrame) -> DataFrame:
 
 def beer_profiles_rejects(captures: DataFrame) -> DataFrame:
     p = parsed_beer_pages(captures)
-    return _reject(p.filter(_beer_problem(p).isNotNull()), "parse", _beer_problem(p))
+    return _reject(p.filter(profile_problem(p).isNotNull()), "parse", profile_problem(p))
 
 
-def _offset_of(p: DataFrame) -> Column:
+def pager_offset(p: DataFrame) -> Column:
     start = whole_number(F.nullif(F.regexp_extract(F.col("pager_last_href"), r"start=(\d+)", 1), F.lit("")))
     return (
         F.when(~F.col("has_content") | ~F.col("has_pager_div"), F.lit(None).cast("bigint"))
@@ -202,7 +202,7 @@ def _offset_of(p: DataFrame) -> Column:
 def offsets_from(parsed: DataFrame) -> DataFrame:
     """``beer_url, last_offset`` (NULL when the pager cannot be read) for pages with content."""
     return parsed.filter(F.col("error").isNull() & F.col("has_content")).select(
-        F.col("url").alias("beer_url"), _offset_of(parsed).alias("last_offset")
+        F.col("url").alias("beer_url"), pager_offset(parsed).alias("last_offset")
     )
 
 
@@ -213,7 +213,7 @@ def review_last_offsets(captures: DataFrame) -> DataFrame:
 
 def review_last_offsets_rejects(captures: DataFrame) -> DataFrame:
     p = parsed_beer_pages(captures)
-    bad = p.filter(F.col("error").isNotNull() | ~F.col("has_content") | _offset_of(p).isNull())
+    bad = p.filter(F.col("error").isNotNull() | ~F.col("has_content") | pager_offset(p).isNull())
     reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(~F.col("has_content"), F.lit("missing #baContent"))
@@ -273,7 +273,7 @@ def review_order_keys(captures: DataFrame) -> DataFrame:
         collapse_slashes(F.col("url")).alias("page_url")
     ).distinct()
     return urls.select(
-        "page_url", strip_query(F.col("page_url")).alias("beer_url"), _start_of(F.col("page_url")).alias("start")
+        "page_url", strip_query(F.col("page_url")).alias("beer_url"), start_offset(F.col("page_url")).alias("start")
     ).filter(F.col("start").isNotNull())
 
 
@@ -281,7 +281,7 @@ def parsed_review_pages(pages: DataFrame) -> DataFrame:
     """Reader output for review pages, with ``beer_url`` and ``start``."""
     keyed = pages.select(
         "url", "fetched_at", "attempt", "html",
-        strip_query(F.col("url")).alias("beer_url"), _start_of(F.col("url")).alias("start"),
+        strip_query(F.col("url")).alias("beer_url"), start_offset(F.col("url")).alias("start"),
     )
     return extract_records(
         keyed, readers.read_reviews, REVIEW_FIELDS, keep=("url", "fetched_at", "attempt", "beer_url", "start")
@@ -430,7 +430,7 @@ def parsed_brewery_pages(captures: DataFrame, pages: DataFrame | None = None) ->
 
 
 def brewery_fields(parsed: DataFrame) -> DataFrame:
-    good = parsed.filter(_beer_problem(parsed).isNull())
+    good = parsed.filter(profile_problem(parsed).isNull())
     return good.select(
         "url",
         brewery_id(F.col("url")).alias("brewery_id"),
@@ -445,4 +445,4 @@ def brewery_profiles(captures: DataFrame) -> DataFrame:
 
 
 def brewery_problems(parsed: DataFrame) -> DataFrame:
-    return _reject(parsed.filter(_beer_problem(parsed).isNotNull()), "parse", _beer_problem(parsed))
+    return _reject(parsed.filter(profile_problem(parsed).isNotNull()), "parse", profile_problem(parsed))

@@ -65,7 +65,7 @@ def _no_page(listed: DataFrame, pages: DataFrame, list_name: str) -> DataFrame:
     return _rejects(missing, list_name, "fetch", F.lit("no page"))
 
 
-def _listed_pages(frontier: DataFrame, captures: DataFrame, list_name: str) -> tuple[DataFrame, DataFrame]:
+def listed_pages(frontier: DataFrame, captures: DataFrame, list_name: str) -> tuple[DataFrame, DataFrame]:
     """(listed URLs with ``seq``, their pages with ``seq``)."""
     listed = listed_urls(frontier, list_name).select("url", "seq")
     pages = best_pages(captures, [LIST_KINDS[list_name]], urls=listed).join(listed, "url", "inner")
@@ -90,10 +90,10 @@ def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
 def beer_export_tables(frontier: DataFrame, captures: DataFrame,
                        parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(beer profile rows, rejects) for the ``beers`` list."""
-    listed, pages = _listed_pages(frontier, captures, "beers")
+    listed, pages = listed_pages(frontier, captures, "beers")
     p = parsed if parsed is not None else E.parsed_beer_pages(captures, pages)
     rows = E.beer_fields(p).select(*E.BEER_COLUMNS)
-    problem = E._beer_problem(p)
+    problem = E.profile_problem(p)
     bad = _rejects(p.filter(problem.isNotNull()), "beers", "parse", problem)
     return rows, _no_page(listed, pages, "beers").unionByName(bad)
 
@@ -103,10 +103,10 @@ def beer_export_tables(frontier: DataFrame, captures: DataFrame,
 def brewery_export_tables(frontier: DataFrame, captures: DataFrame,
                           parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(brewery rows, rejects) for the ``breweries`` list; the closing slash is kept as given."""
-    listed, pages = _listed_pages(frontier, captures, "breweries")
+    listed, pages = listed_pages(frontier, captures, "breweries")
     p = parsed if parsed is not None else E.parsed_brewery_pages(captures, pages)
     rows = E.brewery_fields(p).select(*E.BREWERY_COLUMNS)
-    problem = E._beer_problem(p)
+    problem = E.profile_problem(p)
     bad = _rejects(p.filter(problem.isNotNull()), "breweries", "parse", problem)
     return rows, _no_page(listed, pages, "breweries").unionByName(bad)
 
@@ -116,7 +116,7 @@ def brewery_export_tables(frontier: DataFrame, captures: DataFrame,
 def user_export_tables(frontier: DataFrame, captures: DataFrame,
                        parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(member profile rows, rejects) for the ``members`` list."""
-    listed, pages = _listed_pages(frontier, captures, "members")
+    listed, pages = listed_pages(frontier, captures, "members")
     p = parsed if parsed is not None else E.parsed_member_pages(captures, pages)
     rows = E.member_fields(p).select(*E.USER_COLUMNS)
     failed = p.filter(F.col("error").isNotNull()).groupBy("url").agg(F.min("error").alias("error"))
@@ -145,11 +145,11 @@ def review_export_tables(frontier: DataFrame, captures: DataFrame,
     use the list name ``reviews``: beers without a page or whose pager cannot
     be read, and planned review pages without a page or failing to parse.
     """
-    listed, beer_pages = _listed_pages(frontier, captures, "beers")
+    listed, beer_pages = listed_pages(frontier, captures, "beers")
     pb = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures, beer_pages)
     pager_ok = F.col("error").isNull() & F.col("has_content")
-    offsets = pb.filter(pager_ok).select(F.col("url").alias("beer_url"), E._offset_of(pb).alias("last_offset"))
-    pager_bad = pb.filter(~pager_ok | E._offset_of(pb).isNull())
+    offsets = pb.filter(pager_ok).select(F.col("url").alias("beer_url"), E.pager_offset(pb).alias("last_offset"))
+    pager_bad = pb.filter(~pager_ok | E.pager_offset(pb).isNull())
     plan = (
         E.review_page_frontier(offsets.filter(F.col("last_offset").isNotNull()))
         .join(listed.select(F.col("url").alias("beer_url"), "seq"), "beer_url", "inner")
@@ -198,7 +198,7 @@ def page_sizes(rows: DataFrame) -> DataFrame:
     pages = materialize(
         text.groupBy("page_url", "seq")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(csv_line_bytes(REVIEW_EXPORT_COLUMNS)).cast("long").alias("bytes"))
-        .withColumn("start", E._start_of(F.col("page_url")))
+        .withColumn("start", E.start_offset(F.col("page_url")))
     )
     beers = pages.groupBy("seq").agg(F.sum("bytes").cast("long").alias("beer_bytes"))
     beers_before = running_total(
@@ -252,7 +252,7 @@ def export_beers(frontier: DataFrame, captures: DataFrame, out_dir: str,
                  compression: str | None = "gzip") -> DataFrame:
     """Write the beer export and its rejects below ``out_dir``; return the rows read back."""
     spark = captures.sparkSession
-    _, pages = _listed_pages(frontier, captures, "beers")
+    _, pages = listed_pages(frontier, captures, "beers")
     parsed, tmp = _staged_parse(E.parsed_beer_pages(captures, pages), "beer-pages")
     rows, rejects = beer_export_tables(frontier, captures, parsed)
     _write_export(rows, rejects, out_dir, compression)
@@ -264,7 +264,7 @@ def export_breweries(frontier: DataFrame, captures: DataFrame, out_dir: str,
                      compression: str | None = "gzip") -> DataFrame:
     """Write the brewery export and its rejects below ``out_dir``; return the rows read back."""
     spark = captures.sparkSession
-    _, pages = _listed_pages(frontier, captures, "breweries")
+    _, pages = listed_pages(frontier, captures, "breweries")
     parsed, tmp = _staged_parse(E.parsed_brewery_pages(captures, pages), "brewery-pages")
     rows, rejects = brewery_export_tables(frontier, captures, parsed)
     _write_export(rows, rejects, out_dir, compression)
@@ -276,7 +276,7 @@ def export_users(frontier: DataFrame, captures: DataFrame, out_dir: str,
                  compression: str | None = "gzip") -> DataFrame:
     """Write the member export (``extra`` as JSON text) and its rejects; return the rows read back."""
     spark = captures.sparkSession
-    _, pages = _listed_pages(frontier, captures, "members")
+    _, pages = listed_pages(frontier, captures, "members")
     parsed, tmp = _staged_parse(E.parsed_member_pages(captures, pages), "member-pages")
     rows, rejects = user_export_tables(frontier, captures, parsed)
     _write_export(rows, rejects, out_dir, compression)
@@ -286,11 +286,11 @@ def export_users(frontier: DataFrame, captures: DataFrame, out_dir: str,
 
 def staged_review_parses(frontier: DataFrame, captures: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Parse the listed beer pages and their planned review pages once each, staged."""
-    _, beer_pages = _listed_pages(frontier, captures, "beers")
+    _, beer_pages = listed_pages(frontier, captures, "beers")
     pb, p1 = _staged_parse(E.parsed_beer_pages(captures, beer_pages), "beer-pages")
     listed = listed_urls(frontier, "beers").select(F.col("url").alias("beer_url"), "seq")
     pager_ok = F.col("error").isNull() & F.col("has_content")
-    offsets = pb.filter(pager_ok).select(F.col("url").alias("beer_url"), E._offset_of(pb).alias("last_offset"))
+    offsets = pb.filter(pager_ok).select(F.col("url").alias("beer_url"), E.pager_offset(pb).alias("last_offset"))
     plan = E.review_page_frontier(offsets.filter(F.col("last_offset").isNotNull())).join(
         listed, "beer_url", "left_semi").select(F.col("page_url").alias("url"))
     review_pages = best_pages(captures, ["review"], urls=plan)
@@ -315,7 +315,7 @@ def export_reviews(frontier: DataFrame, captures: DataFrame, out_dir: str, budge
 
 def parsed_listed_beers(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     """The parsed pages of the listed beers, computed once (they feed two exports)."""
-    _, pages = _listed_pages(frontier, captures, "beers")
+    _, pages = listed_pages(frontier, captures, "beers")
     return materialize(E.parsed_beer_pages(captures, pages))
 
 
