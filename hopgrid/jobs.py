@@ -466,9 +466,15 @@ def beer_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # is processed (``availableNow``), then returns the maintained table.  The
 # sink and the stream checkpoint live below the shared checkpoint folder.
 
+# Files of the capture log per micro-batch: a large backlog is worked off in
+# bounded batches; results do not depend on where batches are cut.
+STREAM_FILES_PER_TRIGGER = 1000
+
+
 def _stream_run(spark: SparkSession, folder: str, name: str):
     run = export.fresh_run_dir(spark, name)
-    stream = capture_streams.capture_stream(spark, table_path(folder, "captures"))
+    stream = capture_streams.capture_stream(spark, table_path(folder, "captures"),
+                                            max_files_per_trigger=STREAM_FILES_PER_TRIGGER)
     return run, stream
 
 
