@@ -5,6 +5,8 @@ import decimal
 import glob
 import gzip
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -158,3 +160,20 @@ def test_timestamps_round_trip_in_any_session_zone(spark, scratch):
         assert row["t"] == value
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t#\\\'é😀\u0096\u0001')), max_size=12)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=6))
+def test_line_bytes_match_the_writer(spark, rows):
+    import tempfile
+
+    df = spark.createDataFrame(rows, "a string, b string")
+    expected = csvfiles.export_text(df).select(csvfiles.csv_line_bytes(["a", "b"]).alias("n")).agg(F.sum("n")).first()[0]
+    out = tempfile.mkdtemp(prefix="csv-bytes-", dir="/tmp") + "/csv"
+    csvfiles.write_csv(df, out, None)
+    assert _written_bytes(out, False) == expected
+    back = csvfiles.read_csv_text(spark, out, ["a", "b"]).fillna("")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in csvfiles.export_text(df).collect())
