@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,13 +22,15 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import map_batches, staged
+from hopgrid.llm.common import map_batches, rows, staged
 
-#: Terms in a lexicon, the documents and the odds that a term needs to enter it.
-LEXICON, LEAST_DOCS, LEAST_ODDS = 20_000, 3, 8.0
+#: Terms in a lexicon, and the odds that a term needs to enter it.
+LEXICON, LEAST_ODDS = 20_000, 8.0
 #: Letters of word beginnings, and words between a lexicon word and a second person.
-BEGINNINGS, NEAR = (4, 5, 6), 5
+BEGINNINGS, NEAR = range(3, 9), 5
 THRESHOLD = 0.7
+#: Tokens that a task remembers; beyond it, it starts afresh.
+REMEMBERED = 1 << 19
 
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine ihr euch sie tu te toi ton ta tes vous votre vos tú ti usted ustedes vosotros".split()
@@ -37,7 +40,7 @@ _EDGES = re.compile(r"^\W+|\W+$")
 _MIXED = re.compile(r"[^\W\d_][^\w\s'’-]+[^\W\d_]|[^\W\d_]\d+[^\W\d_]")
 _MARKS = re.compile(r"[^\w\s]")
 FEATURES = (
-    "words", "lexicon_words", "lexicon_words_share", "lexicon_beginnings", "lexicon_beginnings_share", "strongest",
+    "words", "lexicon_words", "lexicon_words_share", "lexicon_beginnings", "lexicon_beginnings_share", "strongest", "evidence",
     "near_second_person", "capitals", "capital_words", "punctuation", "exclamations", "disguised", "marked_words",
 )
 
@@ -55,49 +58,77 @@ def terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)] if word else []
 
 
-def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
-    """One number for each of ``FEATURES``; all 0 for an empty text."""
-    tokens = (text or "").split()
-    if not tokens:
-        return [0.0] * len(FEATURES)
-    n, counts = len(tokens), Counter(tokens)
-    whole = begun = disguised = capital = marked = 0
-    strongest, hits = 0.0, set()
-    for token, times in counts.items():
+class Reader:
+    """Turns texts into features, remembering what it found out about a token."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
+        self.seen: dict[str, tuple] = {}
+
+    def token(self, token: str) -> tuple[bool, bool, float, bool, bool, bool, bool]:
+        """Lexicon word, lexicon beginning, strength, second person, capitals, disguised, marked."""
         word = plain(token)
-        found = [lexicon.get(term, 0.0) for term in terms(word)]
-        if found and found[0]:
-            whole += times
-        if any(found[1:]):
-            begun += times
-        if any(found):
-            hits.add(token)
-            strongest = max(strongest, *found)
-        if not token.isalpha():
-            disguised += times * bool(_MIXED.search(token))
-            marked += times * (sum(not c.isalnum() for c in token) > 1)
-        capital += times * (len(token) > 1 and token.isupper())
-    near = 0
-    if hits:
-        persons = [i for i, token in enumerate(tokens) if plain(token) in SECOND_PERSON]
-        at = 0
-        for i, token in enumerate(tokens):
-            if token in hits:
-                while at < len(persons) and persons[at] < i - NEAR:
-                    at += 1
-                near += at < len(persons) and persons[at] <= i + NEAR
-    upper, lower = sum(map(str.isupper, text)), sum(map(str.islower, text))
-    marks = len(_MARKS.findall(text))
-    return [
-        math.log1p(n), float(whole), whole / n, float(begun), begun / n, strongest, float(near),
-        upper / max(upper + lower, 1), capital / n, marks / len(text), text.count("!") / n, disguised / n, marked / n,
-    ]
+        found = [self.lexicon.get(term, 0.0) for term in terms(word)] or [0.0]
+        odd = not token.isalpha()
+        return (
+            found[0] > 0, any(found[1:]), max(found), word in SECOND_PERSON, len(token) > 1 and token.isupper(),
+            odd and bool(_MIXED.search(token)), odd and sum(not c.isalnum() for c in token) > 1,
+        )
+
+    def features(self, text: str | None) -> list[float]:
+        """One number for each of ``FEATURES``; all 0 for an empty text."""
+        tokens = (text or "").split()
+        if not tokens:
+            return [0.0] * len(FEATURES)
+        n, seen = len(tokens), self.seen
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        whole = begun = capital = disguised = marked = near = 0
+        strongest = evidence = 0.0
+        hits, persons = set(), set()
+        for token, times in Counter(tokens).items():
+            known = seen.get(token)
+            if known is None:
+                known = seen[token] = self.token(token)
+            if known is _ORDINARY or known == _ORDINARY:
+                seen[token] = _ORDINARY
+                continue
+            whole += times * known[0]
+            begun += times * known[1]
+            if known[2]:
+                hits.add(token)
+                strongest = max(strongest, known[2])
+                evidence += known[2]
+            if known[3]:
+                persons.add(token)
+            capital += times * known[4]
+            disguised += times * known[5]
+            marked += times * known[6]
+        if hits and persons:
+            places, at = [i for i, token in enumerate(tokens) if token in persons], 0
+            for i, token in enumerate(tokens):
+                if token in hits:
+                    while at < len(places) and places[at] < i - NEAR:
+                        at += 1
+                    near += at < len(places) and places[at] <= i + NEAR
+        chars = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
+        upper, lower = chars[65:91].sum(), chars[97:123].sum()
+        marks = chars[33:48].sum() + chars[58:65].sum() + chars[91:97].sum() + chars[123:127].sum()
+        return [
+            math.log1p(n), float(whole), whole / n, float(begun), begun / n, strongest, evidence, float(near),
+            upper / max(upper + lower, 1), capital / n, marks / len(text), chars[33] / n, disguised / n, marked / n,
+        ]
+
+
+_ORDINARY = (False, False, 0.0, False, False, False, False)
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Terms of ``text, toxic`` with the logarithm of their odds, the ``LEXICON`` strongest.
 
-    Counts cover every row given; a term counts once in a document.
+    Counts cover every row given; a term counts once in a document.  Odds are
+    those left when both counts err by 1.5 standard deviations, so that a term
+    from a few documents by chance is weak.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +141,10 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
             seen[1].clear()
             return pa.RecordBatch.from_arrays(columns, ["term", "others", "toxic"])
 
-        for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen[toxic].update({""}.union(*(terms(plain(token)) for token in set((text or "").split()))))
-                if len(seen[0]) + len(seen[1]) > 1_000_000:
-                    yield counted()
+        for text, toxic in rows(batches):
+            seen[toxic].update({""}.union(*(terms(plain(token)) for token in set((text or "").split()))))
+            if len(seen[0]) + len(seen[1]) > 1_000_000:
+                yield counted()
         yield counted()
 
     counts = staged(
@@ -125,9 +155,10 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     total = counts.where("term = ''").first()
     if not total or not total["toxic"] or not total["others"]:
         return {}
-    odds = ((F.col("toxic") / total["toxic"]) / ((F.col("others") + 0.5) / total["others"])).alias("odds")
+    toxic, others = F.col("toxic"), F.col("others")
+    odds = (toxic - 1.5 * F.sqrt(toxic)) / total["toxic"] * total["others"] / (others + 1.5 * F.sqrt(others) + 1)
     best = (
-        counts.where((F.col("toxic") >= LEAST_DOCS) & (F.col("term") != "")).select("term", "toxic", odds)
+        counts.where("term <> ''").select("term", "toxic", odds.alias("odds"))
         .where(F.col("odds") >= LEAST_ODDS).orderBy(F.desc(F.log("odds") * F.col("toxic")), "term").limit(LEXICON)
     )
     return {row["term"]: math.log(row["odds"]) for row in best.collect()}
@@ -155,13 +186,14 @@ class ToxicityModel:
 
 
 def with_features(docs: DataFrame, lexicon: dict[str, float], into: str) -> DataFrame:
-    """``docs`` and the array of ``features`` of each text."""
+    """``docs`` and the array of ``FEATURES`` of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # LEXICON terms at most
     schema = docs.select("*", F.array(F.lit(0.0)).alias(into)).schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(shared.value)
         for batch in batches:
-            found = [features(text, shared.value) for text in batch.column("text").to_pylist()]
+            found = [reader.features(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))], [*batch.schema.names, into])
 
     return map_batches(docs, write, schema)
@@ -195,6 +227,6 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     base = toxic / max(sum(counts.values()), 1)
     if any((part, label) not in counts for part in (False, True) for label in (0.0, 1.0)):
         return ToxicityModel(lexicon, None, None, base)
-    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(known.where("not calibrates"))
+    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(known.where("not calibrates"))
     seen = trees.transform(known.where("calibrates")).select(vector_to_array("probability")[1].alias("features"), "label")
     return ToxicityModel(lexicon, trees, IsotonicRegression().fit(seen), base)
