@@ -3,8 +3,9 @@
 Strings of ``length`` bytes that are equal share the smallest hash of the
 shorter strings in them.  The corpus is cut into the fragments over which that
 hash stays the same; only fragments whose hash occurs again can hold repeats.
-All fragments of a hash meet in one task, where a suffix array puts equal
-strings next to each other and so shows where each occurs first.
+Where a hash has different fragments, they meet in one task, where a suffix
+array puts equal strings next to each other and so shows where each occurs
+first.  A fragment that is the only one of its hash needs no order.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import map_batches, rows, staged, whole_groups
+from hopgrid.llm.common import document_keys, map_batches, rows, staged, whole_groups
 
 #: Bytes of the short strings that are hashed, and of text that is put in order at a time.
-GRAM, SORTED_BYTES = 32, 1 << 16
+GRAM, SORTED_BYTES = 32, 1 << 12
+#: Bits of the tables that tell hashes which occur again from others: 4 MB each, whatever the corpus.
+FILTER_BITS = 25
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -166,84 +168,81 @@ def repeated_spans(pieces: list[tuple[int, bytes]], length: int) -> list[list[tu
     return spans
 
 
-def in_corpus_order(docs: DataFrame) -> DataFrame:
-    """``base, doc_id, text``: whole texts as bytes with the number of bytes of all documents before them.
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+_PLACE = pa.struct([("key_id", pa.int64()), ("key_text", pa.int64()), ("start", pa.int32())])
 
-    Order is that of ``doc_id``, missing ones first and ties by text.
+
+def _recurring(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of ``FILTER_BITS`` bits: fragment hashes that may hold repeats, and those whose fragments differ.
+
+    Other hashes can share a bit; their fragments are looked at in vain.
     """
-    spark = docs.sparkSession
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            sizes = np.array([len(t) for t in batch.column(1).to_pylist()], np.int64) + 1
-            starts = start + np.cumsum(sizes) - sizes
-            start += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(sizes), part, np.int32)), pa.array(starts), pa.array(sizes), *batch.columns],
-                ["part", "start", "size", "doc_id", "text"],
-            )
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    ordered = ordered.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered = staged(map_batches(ordered, number, "part int, start bigint, size bigint, doc_id bigint, text binary"), "corpus")
-    # One total per partition of the table just written.
-    before, offsets = 0, []
-    for row in sorted(ordered.groupBy("part").agg(F.sum("size").alias("size")).collect()):
-        offsets.append((row["part"], before))
-        before += row["size"]
-    offsets = spark.createDataFrame(offsets, "part int, before bigint")
-    return ordered.join(offsets, "part").select((F.col("start") + F.col("before")).alias("base"), "doc_id", "text")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (text,) in rows(batches):
+            found = [(key, xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63), again) for key, a, b, again in fragments(text, length)]
+            if found:
+                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.bool_()), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "again"])
+
+    keys = map_batches(texts, read, "key bigint, digest bigint, again boolean").groupBy("key").agg(
+        F.count("*").alias("n"), F.max("again").alias("again"), (F.min("digest") != F.max("digest")).alias("differ")
+    )
+    keys = keys.where("n > 1 or again")
+    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int"))
+    words = keys.groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(
+        F.bit_or(bit).alias("listed"), F.bit_or(F.when(F.col("differ") | F.col("again"), bit).otherwise(0)).alias("sorted")
+    ).toArrow()
+    tables = np.zeros((2, 1 << FILTER_BITS - 5), np.uint32)
+    for table, name in zip(tables, ("listed", "sorted"), strict=True):
+        table[words["word"].to_numpy()] = words[name].to_numpy()
+    return tables[0], tables[1]
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id, text, removed``: what is left of each text as bytes, and the spans that went.
 
     Every byte goes that lies under a string of ``length`` bytes which also
-    starts earlier: in a document with a smaller ``doc_id``, or further up in
-    the same one.  Strings never cross documents and are judged on the input.
-    Missing texts are empty; rows that repeat a ``doc_id`` come in the order
-    of their texts, so of equal rows one stays.
+    starts earlier: in a document with a smaller ``doc_id`` (missing ones come
+    first), or further up in the same one.  Strings never cross documents and
+    are judged on the input.  Missing texts are empty.  Rows that agree in
+    ``doc_id`` and text are one document, which loses the same in each row.
+    ``docs`` is read three times.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for base, text in rows(batches):
-            found = [
-                (key, xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63), base, a, b - a, again)
-                for key, a, b, again in fragments(text, length)
-            ]
+        listed, differing = tables.value
+        low = (1 << FILTER_BITS) - 1
+        for key_id, key_text, text in rows(batches):
+            found = []
+            for key, a, b, _ in fragments(text, length):
+                word, bit = (key & low) >> 5, key & 31
+                if listed[word] >> bit & 1:
+                    piece = text[a:b]
+                    found.append((
+                        key, xxhash.xxh3_64_intdigest(piece) - (1 << 63), {"key_id": key_id, "key_text": key_text, "start": a},
+                        b - a, piece if differing[word] >> bit & 1 else None,
+                    ))
             if found:
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
-                columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "digest", "base", "start", "size", "again"])
-
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for base, text, wanted in rows(batches):
-            keys, digests, starts, texts = zip(*(
-                (w["key"], w["digest"], base + w["start"], text[w["start"]:w["start"] + w["size"]]) for w in wanted
-            ), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(digests, pa.int64()), pa.array(starts, pa.int64()), pa.array(texts, pa.binary())],
-                ["key", "digest", "at", "text"],
-            )
+                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), _PLACE, pa.int32(), pa.binary()), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "place", "size", "text"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            keys, digests, places, texts = (table.column(c).to_pylist() for c in ("key", "digest", "at", "text"))
+            keys, texts = table.column("key").to_pylist(), table.column("text").to_pylist()
+            places = [(p["key_id"], p["key_text"], p["start"]) for p in table.column("place").to_pylist()]
+            number = {doc: n << 32 for n, doc in enumerate(sorted({place[:2] for place in places}))}
             start = size = 0
             for end in range(1, len(keys) + 1):
                 size += len(texts[end - 1])
                 if end == len(keys) or size >= SORTED_BYTES and keys[end] != keys[end - 1]:
-                    spans = repeated_spans(list(zip(places[start:end], texts[start:end], strict=True)), length)
-                    found = [[{"start": a, "stop": b} for a, b in s] for s in spans]
+                    pieces = [(number[place[:2]] + place[2], text) for place, text in zip(places[start:end], texts[start:end], strict=True)]
+                    found = [[{"start": a, "stop": b} for a, b in s] for s in repeated_spans(pieces, length)]
+                    part = table.slice(start, end - start).combine_chunks().to_batches()[0]
                     yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(keys[start:end], pa.int64()), pa.array(digests[start:end], pa.int64()),
-                            pa.array(places[start:end], pa.int64()),
-                            pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-                        ],
-                        ["key", "digest", "at", "spans"],
+                        [part.column("key"), part.column("digest"), part.column("place"), pa.array(found, _SPANS)],
+                        ["key", "digest", "first", "spans"],
                     )
                     start, size = end, 0
 
@@ -260,43 +259,37 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 edges = [0, *(e for span in joined for e in span), len(text)]
                 left.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append([{"start": a, "stop": b} for a, b in joined])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(left, pa.binary()), pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))],
-                ["doc_id", "text", "removed"],
-            )
-
-    corpus = staged(in_corpus_order(docs), "corpus-order")
-    places = staged(
-        map_batches(corpus.select("base", "text"), cut, "key bigint, digest bigint, base bigint, start int, size int, again boolean"), "fragments"
-    )
-    repeated = staged(
-        places.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("key"),
-        "repeated-keys",
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, pa.binary()), pa.array(removed, _SPANS)], ["doc_id", "text", "removed"])
+
+    texts = docs.select(
+        F.col("doc_id").cast("long"), *document_keys(docs), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )
-    places = staged(places.drop("again").join(repeated, "key"), "repeated-fragments")
-    # Equal fragments are put in order once, at their first place; a base and a start give it as one number.
-    first = places.groupBy("key", "digest").agg(
-        F.min(F.col("base") + F.col("start")).alias("at"), F.min("base").alias("base"), F.max("size").alias("size")
+    tables = docs.sparkSession.sparkContext.broadcast(_recurring(texts.select("text"), length))
+    place = "struct<key_id:bigint,key_text:bigint,start:int>"
+    pieces = staged(
+        map_batches(texts.select("key_id", "key_text", "text"), cut, f"key bigint, digest bigint, place {place}, size int, text binary"),
+        "fragments",
     )
-    wanted = first.groupBy("base").agg(
-        F.collect_list(F.struct("key", "digest", (F.col("at") - F.col("base")).cast("int").alias("start"), "size")).alias("wanted")
+    # Equal fragments are one from here on, at their first place.
+    alone = pieces.where("text is null").groupBy("key", "digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    differing = pieces.where("text is not null").groupBy("key", "digest").agg(F.min(F.struct("place", "text")).alias("first"))
+    spans = "array<struct<start:int,stop:int>>"
+    judged = map_batches(
+        differing.select("key", "digest", "first.*").repartition("key").sortWithinPartitions("key"), judge,
+        f"key bigint, digest bigint, first {place}, spans {spans}",
     )
-    texts = map_batches(corpus.join(wanted, "base").select("base", "text", "wanted"), slices, "key bigint, digest bigint, at bigint, text binary")
     judged = staged(
-        map_batches(
-            texts.repartition("key").sortWithinPartitions("key"), judge,
-            "key bigint, digest bigint, at bigint, spans array<struct<start:int,stop:int>>",
-        ),
-        "judged-fragments",
+        judged.union(alone.where("n > 1").select("key", "digest", "first", F.array().cast(spans))), "judged-fragments"
     )
-    # At its first place a fragment loses what its strings' order showed; all of a later copy is a repeat.
-    here = F.col("base") + F.col("start") == F.col("at")
+    # There a fragment loses what the order of its strings showed; all of a later copy is a repeat.
     copy = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("stop")))
-    spans = places.join(judged, ["key", "digest"]).select("base", "start", F.when(here, F.col("spans")).otherwise(copy).alias("spans"))
-    spans = spans.where(F.size("spans") > 0).groupBy("base").agg(
+    lost = pieces.drop("text").join(judged, ["key", "digest"]).select(
+        "place.*", F.when(F.col("place") == F.col("first"), F.col("spans")).otherwise(copy).alias("spans")
+    )
+    lost = lost.where(F.size("spans") > 0).groupBy("key_id", "key_text").agg(
         F.flatten(F.collect_list(F.transform("spans", lambda s: F.struct(
             (s["start"] + F.col("start")).alias("start"), (s["stop"] + F.col("start")).alias("stop")
         )))).alias("spans")
     )
-    found = corpus.join(spans, "base", "left").select("doc_id", "text", "spans")
-    return map_batches(found, remove, "doc_id bigint, text binary, removed array<struct<start:int,stop:int>>")
+    found = texts.join(lost, ["key_id", "key_text"], "left").select("doc_id", "text", "spans")
+    return map_batches(found, remove, f"doc_id bigint, text binary, removed {spans}")

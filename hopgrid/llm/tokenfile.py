@@ -9,8 +9,11 @@ readers start inside a block, and a CRC-32 shows damage.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ from hopgrid.session import checkpoint_root
 LANES, BLOCK_IDS, CHECKPOINT_STEPS = 256, 1 << 17, 256
 #: Frequencies add up to two to this power, at least, and more for large vocabularies.
 MIN_BITS = 16
+#: Words whose ids a worker remembers; beyond it, it starts afresh.
+REMEMBERED = 1 << 20
+_SPACE = re.compile(r" (?=\S)")
 _LOW = np.uint64(1 << 31)
 _32 = np.uint64(32)
 
@@ -88,27 +94,57 @@ class FrequencyTable:
         return found.ravel()[:n_ids - mark["step"] * LANES]
 
 
+class Encoder:
+    """Token ids of texts, remembering those of words.
+
+    Byte-level BPE never joins a space that stands before a character other
+    than white space to what precedes it, so a text cut there has the ids of
+    its parts.
+    """
+
+    def __init__(self, model: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(model)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; none for a missing one."""
+        split = [_SPACE.split(text) if text else [] for text in texts]
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set(chain.from_iterable(parts[1:] for parts in split)) - known.keys())
+        known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
+        heads = self._ids([parts[0] if parts else "" for parts in split])
+        return [head + b"".join([known[word] for word in parts[1:]]) for head, parts in zip(heads, split, strict=True)]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def encoder(model: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(model)
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
     """``doc_id, ids``: the ids of each whole text and ``end_id``, as little-endian 32-bit integers.
 
-    ``tokenizer_path`` names a file of the ``tokenizers`` library that every
-    executor has.  A missing text is empty.
+    ``tokenizer_path`` names a byte-level BPE file of the ``tokenizers``
+    library, which the driver reads.  A missing text is empty.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = file.read()
     model = docs.sparkSession.sparkContext.broadcast(model)  # a tokenizer's file, a few MB
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model.value)
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [
-                    np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
-                    for text in part.column(1).to_pylist()
-                ]
+                ids = [found + end for found in encoder(model.value).encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), write, "doc_id bigint, ids binary")

@@ -9,6 +9,7 @@ library's ``Unigram`` model behind a ``Metaspace`` pre-tokenizer.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -90,6 +91,12 @@ class PieceCounter:
         return pieces[-1]
 
 
+@lru_cache(maxsize=1)
+def counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:
+    """One counter for all tasks of a Python worker."""
+    return PieceCounter(vocabulary)
+
+
 def sentencepiece_vocabulary(path: str) -> list[tuple[str, float]]:
     """Pieces and scores of a SentencePiece model file."""
     from sentencepiece import SentencePieceProcessor
@@ -103,15 +110,15 @@ def with_token_counts(docs: DataFrame, vocabulary: Sequence[tuple[str, float]],
 
     The vocabulary is a model's, not the corpus's, and travels with the tasks.
     """
-    vocabulary = list(vocabulary)
+    vocabulary = tuple(vocabulary)
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, into)]
     source = docs.select(*kept, F.col(text).alias(into))
     schema = docs.select(*kept, F.lit(0).cast("long").alias(into)).schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(vocabulary)
+        count = counter(vocabulary).count
         for batch in batches:
-            counts = pa.array([counter.count(t) for t in batch.column(batch.num_columns - 1).to_pylist()], pa.int64())
+            counts = pa.array([count(t) for t in batch.column(batch.num_columns - 1).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], counts], batch.schema.names)
 
     return map_batches(source, write, schema)
