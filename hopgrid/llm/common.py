@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from hopgrid.session import scratch_path, ship_package
 NO_ID = -(2**63)
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
     Cuts lineage, so that a lost executor costs a re-read instead of a
@@ -22,7 +23,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     skewed partitions Spark can split.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -66,3 +67,29 @@ def document_keys(docs: DataFrame) -> list[Column]:
         F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("key_id"),
         F.xxhash64(docs["text"]).alias("key_text"),
     ]
+
+
+def bit_tables(keys: DataFrame, bits: int, *conditions: Column) -> list[np.ndarray]:
+    """For each condition, a table of ``2 ** bits`` bits that tells which of the hashes ``key`` meet it.
+
+    Its size does not grow with the data, so it may be broadcast.  Hashes that
+    share a bit are taken for each other: use it to skip most others early,
+    never to decide.
+    """
+    slot = F.col("key").bitwiseAND((1 << bits) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int"))
+    names = [f"table{n}" for n in range(len(conditions))]
+    words = keys.groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(
+        *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in zip(names, conditions, strict=True))
+    ).toArrow()
+    tables = []
+    for name in names:
+        tables.append(np.zeros(1 << bits - 5, np.uint32))
+        tables[-1][words["word"].to_numpy()] = words[name].to_numpy()
+    return tables
+
+
+def has_bit(table: np.ndarray, key: int) -> bool:
+    """Whether the table has the bit of a hash, given as a signed or unsigned number."""
+    slot = key & (len(table) * 32 - 1)
+    return bool(table[slot >> 5] >> (slot & 31) & 1)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import document_keys, map_batches, rows, staged
+from hopgrid.llm.common import bit_tables, document_keys, map_batches, rows, staged
 
 #: Words of the shortest tile and share of a test's words under tiles.
 TILE, COVERAGE = 5, 0.8
@@ -148,14 +148,7 @@ def _contaminated(docs: DataFrame, tests: DataFrame, coverage: float) -> DataFra
     test_seeds = staged(map_batches(items.select("item_id", "test"), read_seeds, "item_id bigint, place int, seed bigint"), "test-seeds")
 
     # A bitmap of fixed size tells most documents' words from those of tests.
-    bit = F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1)
-    filled = test_seeds.groupBy(F.floor(bit / 32).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")
-    )
-    table = np.zeros(1 << FILTER_BITS - 5, np.uint32)
-    for row in filled.toLocalIterator():
-        table[row["word"]] = row["bits"]
-    table = spark.sparkContext.broadcast(table)
+    table = spark.sparkContext.broadcast(bit_tables(test_seeds.select(F.col("seed").alias("key")), FILTER_BITS, F.lit(True))[0])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = table.value

@@ -17,13 +17,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import document_keys, map_batches, rows, staged
+from hopgrid.llm.common import bit_tables, document_keys, has_bit, map_batches, rows, staged
 
 #: Lines under the rolling hash; of how many places one is no cut.
 WINDOW, UNCUT = 2, 4
 #: What a removed passage has at least.
 LINES, WORDS = 2, 20
 
+#: Bits of the table that tells chunk hashes which occur again: 4 MB, whatever the corpus.
+FILTER_BITS = 25
+
 # A line ends at a line feed and, as prose may come without any, after a sentence.
 _LINE_END = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
 _MASK, _FACTOR = (1 << 64) - 1, 0x9E3779B97F4A7C15
@@ -52,6 +55,10 @@ def chunks(text: str) -> list[tuple[int, int, list[str]]]:
     return found
 
 
+def chunk_hash(chunk: str) -> int:
+    return xxhash.xxh64_intdigest(chunk) - (1 << 63)
+
+
 def without_chunks(text: str, repeats: set[int]) -> tuple[str, int]:
     """The text without its passages of repeated chunks, and how many lines went."""
     kept, held, gone = [], [], 0
@@ -85,13 +92,19 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     replaced.
     """
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [chunk_hash("\n".join(lines)) for text in batch.column(0).to_pylist() for _, _, lines in chunks(text)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64())], ["key"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 found = [
-                    (key_id, key_text, number, xxhash.xxh64_intdigest(chunk) - (1 << 63), chunk)
+                    (key_id, key_text, number, key, chunk)
                     for key_id, key_text, text in rows([batch.slice(at, 512)])
-                    for number, (_, _, lines) in enumerate(chunks(text)) if (chunk := "\n".join(lines))
+                    for number, (_, _, lines) in enumerate(chunks(text))
+                    if (chunk := "\n".join(lines)) and has_bit(recurring.value, key := chunk_hash(chunk))
                 ]
                 if found:
                     columns = zip(*found, strict=True)
@@ -113,23 +126,17 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     columns = [c for c in docs.columns if c != "removed_lines"]
     docs = docs.select(*(F.col(f"`{c}`") for c in columns))
+    texts = docs.select(*document_keys(docs), "text").where("text is not null")
+    seen = map_batches(texts.select("text"), read, "key bigint").groupBy("key").count().where("count > 1")
+    recurring = docs.sparkSession.sparkContext.broadcast(bit_tables(seen, FILTER_BITS, F.lit(True))[0])
     pieces = staged(
-        map_batches(
-            docs.select(*document_keys(docs), "text").where("text is not null").distinct(), cut,
-            "key_id bigint, key_text bigint, number int, hash bigint, chunk string",
-        ),
-        "line-chunks",
+        map_batches(texts, cut, "key_id bigint, key_text bigint, number int, hash bigint, chunk string"), "recurring-chunks"
     )
-    repeated = staged(pieces.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
     place = F.struct("key_id", "key_text", "number")
-    first = staged(
-        pieces.join(repeated, "hash").groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n"),
-        "first-chunks",
-    )
+    first = staged(pieces.groupBy("hash", "chunk").agg(F.min(place).alias("first")), "first-chunks")
     repeats = staged(
         pieces.join(first, ["hash", "chunk"]).where(place > F.col("first"))
-        .groupBy("key_id", "key_text").agg(F.collect_list("number").alias("removed_lines")),
+        .groupBy("key_id", "key_text").agg(F.collect_set("number").alias("removed_lines")),
         "repeats",
     )
     key_id, key_text = document_keys(docs)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import document_keys, map_batches, rows, staged, whole_groups
+from hopgrid.llm.common import bit_tables, document_keys, has_bit, map_batches, rows, staged, whole_groups
 
 #: Bytes of the short strings that are hashed, and of text that is put in order at a time.
 GRAM, SORTED_BYTES = 32, 1 << 12
@@ -172,7 +172,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _PLACE = pa.struct([("key_id", pa.int64()), ("key_text", pa.int64()), ("start", pa.int32())])
 
 
-def _recurring(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _recurring(texts: DataFrame, length: int) -> list[np.ndarray]:
     """Two tables of ``FILTER_BITS`` bits: fragment hashes that may hold repeats, and those whose fragments differ.
 
     Other hashes can share a bit; their fragments are looked at in vain.
@@ -189,15 +189,7 @@ def _recurring(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
         F.count("*").alias("n"), F.max("again").alias("again"), (F.min("digest") != F.max("digest")).alias("differ")
     )
     keys = keys.where("n > 1 or again")
-    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int"))
-    words = keys.groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(
-        F.bit_or(bit).alias("listed"), F.bit_or(F.when(F.col("differ") | F.col("again"), bit).otherwise(0)).alias("sorted")
-    ).toArrow()
-    tables = np.zeros((2, 1 << FILTER_BITS - 5), np.uint32)
-    for table, name in zip(tables, ("listed", "sorted"), strict=True):
-        table[words["word"].to_numpy()] = words[name].to_numpy()
-    return tables[0], tables[1]
+    return bit_tables(keys, FILTER_BITS, F.lit(True), F.col("differ") | F.col("again"))
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -213,16 +205,14 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, differing = tables.value
-        low = (1 << FILTER_BITS) - 1
         for key_id, key_text, text in rows(batches):
             found = []
             for key, a, b, _ in fragments(text, length):
-                word, bit = (key & low) >> 5, key & 31
-                if listed[word] >> bit & 1:
+                if has_bit(listed, key):
                     piece = text[a:b]
                     found.append((
                         key, xxhash.xxh3_64_intdigest(piece) - (1 << 63), {"key_id": key_id, "key_text": key_text, "start": a},
-                        b - a, piece if differing[word] >> bit & 1 else None,
+                        b - a, piece if has_bit(differing, key) else None,
                     ))
             if found:
                 columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), _PLACE, pa.int32(), pa.binary()), strict=True)

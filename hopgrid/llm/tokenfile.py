@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgrid.llm.common import map_batches, rows, staged
-from hopgrid.session import checkpoint_root
 
 #: States coded side by side; ids of a block from which on it is closed; steps between checkpoints.
 LANES, BLOCK_IDS, CHECKPOINT_STEPS = 256, 1 << 17, 256
 #: Frequencies add up to two to this power, at least, and more for large vocabularies.
 MIN_BITS = 16
+#: How byte-level BPE writes a space.
+SPACE = "Ġ"
 #: Words whose ids a worker remembers; beyond it, it starts afresh.
 REMEMBERED = 1 << 20
 _SPACE = re.compile(r" (?=\S)")
@@ -107,6 +109,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for a missing one."""
@@ -114,13 +119,19 @@ class Encoder:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        new = list(set(chain.from_iterable(parts[1:] for parts in split)) - known.keys())
-        known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
+        new = [word for word in set(chain.from_iterable(parts[1:] for parts in split)) if word not in known]
+        spaced = [word for word in new if " " in word]
+        known.update(zip(spaced, self._ids([" " + word for word in spaced]), strict=True))
+        new = [word for word in new if " " not in word]
+        # One text of all new words; a word's first id is the only one that begins with a space.
+        ids = self._ids(["".join(" " + word for word in new)])[0]
+        starts = [*(4 * np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
+        known.update((word, ids[a:b]) for word, a, b in zip(new, starts[:-1], starts[1:], strict=True))
         heads = self._ids([parts[0] if parts else "" for parts in split])
         return [head + b"".join([known[word] for word in parts[1:]]) for head, parts in zip(heads, split, strict=True)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
@@ -130,24 +141,31 @@ def encoder(model: str) -> Encoder:
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
-    """``doc_id, ids``: the ids of each whole text and ``end_id``, as little-endian 32-bit integers.
+    """``part, start, doc_id, ids``: the ids of each whole text and ``end_id``, as little-endian 32-bit integers.
 
-    ``tokenizer_path`` names a byte-level BPE file of the ``tokenizers``
+    Documents lie in ascending order of ``doc_id`` over the parts, missing ones
+    first and ties by text; ``start`` counts the ids before a document in its
+    part.  ``tokenizer_path`` names a byte-level BPE file of the ``tokenizers``
     library, which the driver reads.  A missing text is empty.
     """
+    spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        model = file.read()
-    model = docs.sparkSession.sparkContext.broadcast(model)  # a tokenizer's file, a few MB
+        model = spark.sparkContext.broadcast(file.read())  # a tokenizer's file, a few MB
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        end, part, start = array("I", [end_id]).tobytes(), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [found + end for found in encoder(model.value).encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                docs = batch.slice(at, 256)
+                ids = [found + end for found in encoder(model.value).encode(docs.column(1).to_pylist())]
+                ends = start + np.cumsum([len(i) // 4 for i in ids])
+                starts, start = [start, *ends[:-1].tolist()], int(ends[-1])
+                columns = [pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), docs.column(0), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "start", "doc_id", "ids"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), write, "doc_id bigint, ids binary")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    return map_batches(ordered, write, "part int, start bigint, doc_id bigint, ids binary")
 
 
 def id_frequencies(tokens: DataFrame) -> FrequencyTable:
@@ -173,49 +191,47 @@ def id_frequencies(tokens: DataFrame) -> FrequencyTable:
 
 
 BLOCKS = (
-    "part int, block int, start bigint, n_ids int, doc_ids array<bigint>, lengths array<int>, crc32 bigint, data binary, "
+    "part int, start bigint, n_ids int, doc_ids array<bigint>, lengths array<int>, crc32 bigint, data binary, "
     "checkpoints array<struct<step:int,word:int,states:binary>>"
 )
 _BLOCKS = pa.schema([
-    ("part", pa.int32()), ("block", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int32()),
+    ("part", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int32()),
     ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("crc32", pa.int64()), ("data", pa.binary()),
     ("checkpoints", pa.list_(pa.struct([("step", pa.int32()), ("word", pa.int32()), ("states", pa.binary())]))),
 ])
 
 
-def write_token_files(tokens: DataFrame, path: str, parts: int | None = None) -> FrequencyTable:
-    """Write ``doc_id, ids`` as token files below ``path`` in ascending order of ``doc_id``; returns their table.
+def write_token_files(tokens: DataFrame, path: str) -> FrequencyTable:
+    """Write what ``tokenized`` gave (and was written once, as it is read twice) below ``path``; returns the shared table.
 
-    ``path`` gets ``blocks``, ordered by ``part`` and ``block``, and
-    ``frequencies``.  Rows without ``doc_id`` come first; rows that repeat one
-    come in the order of their ids.  A block ends with the document that fills it.
+    ``path`` gets ``blocks``, in the order of ``part`` and ``start``, and
+    ``frequencies``.  A block ends with the document that fills it.
     """
     spark = tokens.sparkSession
     table = id_frequencies(tokens)
     shared = spark.sparkContext.broadcast(table)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start, block, docs, size = TaskContext.get().partitionId(), 0, 0, [], 0
-        for doc_id, ids in rows(batches):
-            docs.append((doc_id, ids))
-            size += len(ids) // 4
-            if size >= BLOCK_IDS:
-                yield _block(shared.value, part, block, start, docs)
-                start, block, docs, size = start + size, block + 1, [], 0
-        if docs:
-            yield _block(shared.value, part, block, start, docs)
-
-    ordered = tokens.repartitionByRange(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    blocks = map_batches(ordered.sortWithinPartitions("doc_id", "ids"), write, BLOCKS)
-    blocks.write.parquet(f"{path}/blocks")
+        for part, found in groupby(rows(batches), key=lambda row: row[0]):
+            docs, size = [], 0
+            for _, start, doc_id, ids in found:
+                if docs and (size >= BLOCK_IDS or start != docs[0][0] + size):
+                    yield _block(shared.value, part, docs)
+                    docs, size = [], 0
+                docs.append((start, doc_id, ids))
+                size += len(ids) // 4
+            yield _block(shared.value, part, docs)
+
+    map_batches(tokens, write, BLOCKS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(table.frequency.astype(np.int64).tolist(),)], "frequency array<bigint>").write.parquet(f"{path}/frequencies")
     return table
 
 
-def _block(table: FrequencyTable, part: int, block: int, start: int, docs: list[tuple]) -> pa.RecordBatch:
-    raw = b"".join(ids for _, ids in docs)
+def _block(table: FrequencyTable, part: int, docs: list[tuple]) -> pa.RecordBatch:
+    raw = b"".join(ids for _, _, ids in docs)
     data, checkpoints = table.encode(np.frombuffer(raw, "<u4"))
-    row = (part, block, start, len(raw) // 4, [d for d, _ in docs], [len(ids) // 4 for _, ids in docs], zlib.crc32(raw), data, checkpoints)
+    lengths = [len(ids) // 4 for _, _, ids in docs]
+    row = (part, docs[0][0], len(raw) // 4, [doc_id for _, doc_id, _ in docs], lengths, zlib.crc32(raw), data, checkpoints)
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _BLOCKS, strict=True)], schema=_BLOCKS)
 
 
@@ -232,7 +248,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(table)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, start, n_ids, doc_ids, lengths, crc32, data, checkpoints in rows(batches):
+        for part, start, n_ids, doc_ids, lengths, crc32, data, checkpoints in rows(batches):
             raw = shared.value.decode(data, n_ids, checkpoints).astype("<u4").tobytes()
             if zlib.crc32(raw) != crc32:
                 raise ValueError(f"token block of part {part} at {start} is damaged")
@@ -246,7 +262,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ["part", "doc_id", "start", "ids"],
             )
 
-    # One total per written part, so the window below sees as many rows as there are files.
+    # One total for each part that was written.
     totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).collect()
     before, offsets = 0, []
     for row in sorted(totals):
@@ -264,8 +280,7 @@ def token_file_digests(docs: DataFrame, tokenizer_path: str, path: str) -> DataF
     id included; ``ids_crc32``: CRC-32 of them as little-endian 32-bit integers.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    write_token_files(staged(tokenized(docs, tokenizer_path), "token-ids"), path)
+    write_token_files(staged(tokenized(docs, tokenizer_path), "token-ids", compression="zstd"), path)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
