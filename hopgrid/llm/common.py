@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hopgrid.session import scratch_path, ship_package
 
@@ -27,10 +28,15 @@ def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable on every executor."""
+def map_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with this package importable on every executor, and for columns with dots in their names."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    if not any("." in name for name in df.columns):
+        return df.mapInArrow(function, schema)
+    plain = lambda names: [name.replace(".", "\N{ONE DOT LEADER}") for name in names]
+    names = schema.names
+    fields = [StructField(name, f.dataType, f.nullable) for name, f in zip(plain(names), schema.fields, strict=True)]
+    return df.toDF(*plain(df.columns)).mapInArrow(function, StructType(fields)).toDF(*names)
 
 
 def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from hopgrid.llm.common import bit_tables, document_keys, has_bit, map_batches, rows, staged
 
-#: Lines under the rolling hash; of how many places one is no cut.
-WINDOW, UNCUT = 2, 4
+#: Of how many places one is no cut.
+UNCUT = 4
 #: What a removed passage has at least.
 LINES, WORDS = 2, 20
 
@@ -28,28 +28,25 @@ LINES, WORDS = 2, 20
 FILTER_BITS = 25
 
 # A line ends at a line feed and, as prose may come without any, after a sentence.
-_LINE_END = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
+_LINE_END = re.compile(r"\n\s*|[.!?]\s+")
 _MASK, _FACTOR = (1 << 64) - 1, 0x9E3779B97F4A7C15
 
 
 def chunks(text: str) -> list[tuple[int, int, list[str]]]:
     """``(start, end, lines)`` of each chunk of a text; lines come without outer white space."""
-    found, lines, recent = [], [], []
-    start = at = 0
-    ends = [(m.start(), m.end()) for m in _LINE_END.finditer(text)]
-    for stop, end in [*ends, (len(text), len(text))]:
-        if end <= at:
+    found, lines = [], []
+    start = at = before = 0
+    for end in [*(m.end() for m in _LINE_END.finditer(text)), len(text)]:
+        if end == at:
             continue
-        line = text[at:stop].strip()
+        line = text[at:end].strip()
         at = end
         lines.append(line)
-        recent = [*recent, xxhash.xxh64_intdigest(line)][-WINDOW:]
-        rolled = 0
-        for value in recent:
-            rolled = (rolled * _FACTOR + value) & _MASK
-        if (rolled >> 32) % UNCUT:
+        value = xxhash.xxh64_intdigest(line)
+        if ((before * _FACTOR + value & _MASK) >> 32) % UNCUT:  # the hash rolls over two lines
             found.append((start, end, lines))
             start, lines = end, []
+        before = value
     if lines:
         found.append((start, at, lines))
     return found
@@ -101,7 +98,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 found = [
-                    (key_id, key_text, number, key, chunk)
+                    (key_id, key_text, number, key, len(lines), len(chunk.split()), chunk)
                     for key_id, key_text, text in rows([batch.slice(at, 512)])
                     for number, (_, _, lines) in enumerate(chunks(text))
                     if (chunk := "\n".join(lines)) and has_bit(recurring.value, key := chunk_hash(chunk))
@@ -109,8 +106,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 if found:
                     columns = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string()), strict=True)],
-                        ["key_id", "key_text", "number", "hash", "chunk"],
+                        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.string()), strict=True)],
+                        ["key_id", "key_text", "number", "hash", "lines", "words", "chunk"],
                     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,13 +127,16 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     seen = map_batches(texts.select("text"), read, "key bigint").groupBy("key").count().where("count > 1")
     recurring = docs.sparkSession.sparkContext.broadcast(bit_tables(seen, FILTER_BITS, F.lit(True))[0])
     pieces = staged(
-        map_batches(texts, cut, "key_id bigint, key_text bigint, number int, hash bigint, chunk string"), "recurring-chunks"
+        map_batches(texts, cut, "key_id bigint, key_text bigint, number int, hash bigint, lines int, words int, chunk string"), "recurring-chunks"
     )
     place = F.struct("key_id", "key_text", "number")
     first = staged(pieces.groupBy("hash", "chunk").agg(F.min(place).alias("first")), "first-chunks")
     repeats = staged(
         pieces.join(first, ["hash", "chunk"]).where(place > F.col("first"))
-        .groupBy("key_id", "key_text").agg(F.collect_set("number").alias("removed_lines")),
+        .groupBy("key_id", "key_text")
+        .agg(F.collect_set("number").alias("removed_lines"), F.sum("lines").alias("lines"), F.sum("words").alias("words"))
+        # Fewer repeats in the whole document can't make up a passage.
+        .where((F.col("lines") >= LINES) & (F.col("words") >= WORDS)).select("key_id", "key_text", "removed_lines"),
         "repeats",
     )
     key_id, key_text = document_keys(docs)

@@ -246,6 +246,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     table.frequency, table.start = frequency, np.cumsum(frequency) - frequency
     table.bits = int(frequency.sum()).bit_length() - 1
     shared = spark.sparkContext.broadcast(table)
+    total, before = 0, {}  # one number for each part that was written
+    for row in sorted(blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).collect()):
+        before[row["part"]] = total
+        total += row["n"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, start, n_ids, doc_ids, lengths, crc32, data, checkpoints in rows(batches):
@@ -256,21 +260,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             starts = ends - lengths
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([part] * len(lengths), pa.int32()), pa.array(doc_ids, pa.int64()), pa.array(start + starts, pa.int64()),
+                    pa.array(doc_ids, pa.int64()), pa.array(before[part] + start + starts),
                     pa.array([raw[4 * a:4 * b] for a, b in zip(starts, ends, strict=True)], pa.binary()),
                 ],
-                ["part", "doc_id", "start", "ids"],
+                ["doc_id", "start", "ids"],
             )
 
-    # One total for each part that was written.
-    totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).collect()
-    before, offsets = 0, []
-    for row in sorted(totals):
-        offsets.append((row["part"], before))
-        before += row["n"]
-    offsets = spark.createDataFrame(offsets, "part int, before bigint")
-    found = map_batches(blocks, read, "part int, doc_id bigint, start bigint, ids binary")
-    return found.join(offsets, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    return map_batches(blocks, read, "doc_id bigint, start bigint, ids binary")
 
 
 def token_file_digests(docs: DataFrame, tokenizer_path: str, path: str) -> DataFrame:
