@@ -21,11 +21,6 @@ def strip_query(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-def query_param(url: Column, name: str) -> Column:
-    """Value of query parameter ``name``; NULL when absent or the URL is malformed."""
-    return F.try_parse_url(url, F.lit("QUERY"), F.lit(name))
-
-
 def whole_number(value: Column) -> Column:
     """A string of ASCII digits as BIGINT, else NULL."""
     return F.when(value.rlike(r"^[0-9]+$"), value.try_cast("bigint"))

@@ -414,15 +414,11 @@ def export_reviews(spark: SparkSession, folder: str) -> DataFrame:
                                  export.fresh_run_dir(spark, "export-reviews"))
 
 
-# A budget of one MiB of uncompressed CSV for the registered job.
-SIZE_BUDGET_BYTES = 1 << 20
-
-
-def export_size_budget(spark: SparkSession, folder: str) -> DataFrame:
-    """The leading review pages of the export within a 1 MiB budget, with their sizes."""
+def export_size_budget(spark: SparkSession, folder: str, budget: int = 0) -> DataFrame:
+    """The leading review pages of the export within ``budget`` bytes of CSV (0: no limit), with their sizes."""
     frontier, cap = _frontier(spark, folder), _captures(spark, folder)
     rows, _ = export.review_export_tables(frontier, cap, parsed_beers=export.parsed_listed_beers(frontier, cap))
-    return export.export_size_budget(rows, SIZE_BUDGET_BYTES)
+    return export.export_size_budget(rows, budget)
 
 
 def reject_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,6 @@ from hopgrid.functions.urls import (
     brewery_id,
     join_base,
     member_id,
-    query_param,
     strip_query,
     whole_number,
 )
@@ -36,9 +35,12 @@ def _reject(df: DataFrame, stage: str, reason: Column) -> DataFrame:
 
 
 def start_offset(url: Column) -> Column:
-    """The ``start`` query parameter as a whole number; 0 when absent, NULL when malformed."""
-    raw = query_param(url, "start")
-    return F.when(raw.isNull(), F.lit(0).cast("bigint")).otherwise(whole_number(raw))
+    """The ``start`` query parameter as a whole number; 0 when absent, NULL when malformed.
+
+    Read from the text, as crawled URLs may hold characters that no valid URL has.
+    """
+    found = r"^[^?#]*\?(?:[^#]*&)?start=([^&#]*)"
+    return F.when(url.rlike(found), whole_number(F.regexp_extract(url, found, 1))).otherwise(F.lit(0).cast("bigint"))
 
 
 # ------------------------------------------------------------------ style index
@@ -167,8 +169,8 @@ def beer_fields(parsed: DataFrame) -> DataFrame:
         F.col("url").alias("beer_url"),
         clean(F.col("name")).alias("name"),
         clean(F.col("image_url")).alias("image_url"),
-        clean(F.nullif(F.regexp_extract(F.col("added_raw"), r": (.+)? on", 1), F.lit(""))).alias("added_by"),
-        F.nullif(F.regexp_extract(F.col("added_raw"), r"on (\d+-\d+-\d+)", 1), F.lit("")).alias("added_on"),
+        clean(F.nullif(F.regexp_extract(F.col("added_raw"), r"\(Added by: (.+) on \d", 1), F.lit(""))).alias("added_by"),
+        F.nullif(F.regexp_extract(F.col("added_raw"), r" on (\d{2}-\d{2}-\d{4})\)", 1), F.lit("")).alias("added_on"),
         clean(F.col("brewery")).alias("brewery"),
         clean(F.col("brewery_location")).alias("brewery_location"),
         clean(F.col("style")).alias("style"),
@@ -383,7 +385,7 @@ def member_fields(parsed: DataFrame) -> DataFrame:
         F.first("fetched_at").alias("fetched_at"),
     )
     wide = heads.join(_pivot(good), "url", "left")
-    birth = F.nullif(F.regexp_extract(F.col("birthday"), r", (\d+)? \(", 1), F.lit(""))
+    birth = F.nullif(F.regexp_extract(F.col("birthday"), r", (\d+) \(", 1), F.lit(""))
     return wide.select(
         F.col("url").alias("user_url"),
         member_id(F.col("url")).alias("user_id"),
@@ -405,7 +407,9 @@ def user_profiles(captures: DataFrame) -> DataFrame:
 
 def user_attribute_pivot(captures: DataFrame) -> DataFrame:
     """``user_url, gender, occupation, location, birth_year, extra``: last value of a label wins."""
-    return member_fields(parsed_member_pages(captures)).select(
+    fields = F.lit(None).cast("string")
+    pairs = extract_records(best_pages(captures, ["user"]), readers.read_member_pairs, "label string, value string", keep=("url", "fetched_at"))
+    return member_fields(pairs.withColumns({"user_name": fields, "join_date": fields})).select(
         "user_url", "gender", "occupation", "location", "birth_year", "extra"
     )
 

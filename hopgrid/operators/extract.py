@@ -61,7 +61,7 @@ def _runner(reader: Callable, keep: list[str], html_col: str, field_names: list[
                 try:
                     result = reader(html)
                 except Exception as exc:  # a bad page must not stop the job
-                    emit(keys, None, f"{type(exc).__name__}: {exc}"[:500], None)
+                    emit(keys, None, f"{type(exc).__name__}: {exc}", None)
                     continue
                 if isinstance(result, dict):
                     emit(keys, 0, None, result)
@@ -127,7 +127,7 @@ def register_page_reader(spark, name: str, reader: Callable[[str], dict | list |
             try:
                 result = reader(html)
             except Exception as exc:  # a bad page must not stop the query
-                yield (None, f"{type(exc).__name__}: {exc}"[:500], *([None] * len(names)))
+                yield (None, f"{type(exc).__name__}: {exc}", *([None] * len(names)))
                 return
             records = [result] if isinstance(result, dict) else list(result or [])
             if not records:

@@ -88,7 +88,9 @@ def read_coordinates(response: Column, way: Column, mapbox_type: Column) -> Colu
         .when(mapbox_type == "map_id", m_pt["lon"])
         .when(mapbox_type == "api_key", F.get(k_xy, 0))
     )
-    readable = F.get_json_object(response, "$").isNotNull()
+    # As the only item of a list, text after the value shows; JSON functions ignore it otherwise.
+    alone = F.json_array_length(F.concat(F.lit("["), response, F.lit("]"))) == 1
+    readable = F.get_json_object(response, "$").isNotNull() & F.coalesce(alone, F.lit(False))
     error = (
         F.when(~way.isin("google", "mapbox") | way.isNull(), F.lit("unsupported provider"))
         .when((way == "mapbox") & (~mapbox_type.isin("map_id", "api_key") | mapbox_type.isNull()),

@@ -58,7 +58,7 @@ def approx_mean_ndcg(rankings: DataFrame, eps: float = 0.01, delta: float = 0.01
     ).first()
     members, scored = int(counts["members"]), int(counts["scored"])
     rate = sampling_rate(members, scored, eps, delta)
-    sample = rankings if rate >= 1.0 else rankings.filter(_unit_hash(F.col("memberid"), seed) < rate)
+    sample = rankings.filter(_unit_hash(F.col("memberid"), seed) < rate)
     per = ranking_metrics_per_member(sample, n)
     is_scored = F.col("idcg") > 0
 

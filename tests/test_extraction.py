@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hopgrid import BASE_URL
 from hopgrid.functions.dates import resolve_review_date
-from hopgrid.operators import audit, entities as E, geocode
+from hopgrid.operators import audit, entities as E, geocode, pages
 
 ANCHOR = dt.datetime(2014, 9, 10, 15, 30, 45)
 
@@ -146,17 +146,14 @@ def test_member_and_brewery_pages(captures):
     assert (b["phone"], b["website"]) == ("555-0100", "http://hill.example.org")
 
 
-DATES = [
-    ("Today at 11:52 PM", dt.datetime(2014, 9, 10, 23, 52)),
-    ("Yesterday at 12:34 PM", dt.datetime(2014, 9, 9, 12, 34)),
-    ("51 minutes ago", dt.datetime(2014, 9, 10, 14, 39)),
-    ("1 minute ago", dt.datetime(2014, 9, 10, 15, 29)),
-    ("Mar 16, 1987", dt.datetime(1987, 3, 16)),
-    ("Saturday at 02:03 PM", dt.datetime(2014, 9, 6, 14, 3)),
-    ("Monday at 12:05 AM", dt.datetime(2014, 9, 8, 0, 5)),
-    ("Wednesday at 09:00 AM", dt.datetime(2014, 9, 10, 9, 0)),
-    ("Aug 31, 2014 at 02:03 PM", dt.datetime(2014, 9, 9, 14, 3)),
-    ("2 hours ago", None), ("54 min ago", None), ("Today", None), ("Mon", None), (None, None),
+DATES = [  # ANCHOR is a Wednesday
+    ("Today at 9:05 AM", dt.datetime(2014, 9, 10, 9, 5)), ("Today at 12:00 AM", dt.datetime(2014, 9, 10)),
+    ("Wednesday at 12:15 PM", dt.datetime(2014, 9, 10, 12, 15)), ("Thursday at 01:00 AM", dt.datetime(2014, 9, 4, 1, 0)),
+    ("Yesterday at 7:30 PM", dt.datetime(2014, 9, 9, 19, 30)), ("Aug 31, 2014 at 02:03 PM", dt.datetime(2014, 9, 9, 14, 3)),
+    ("30 minutes ago", dt.datetime(2014, 9, 10, 15, 0)), ("931 minutes ago", dt.datetime(2014, 9, 9, 23, 59)),
+    ("Feb 29, 2012", dt.datetime(2012, 2, 29)), ("Feb 30, 2012", None),
+    ("3 minutes and 20 seconds ago", None), ("-5 minutes ago", None), ("5 minutes", None), ("2 hours ago", None),
+    ("Today", None), ("Today at noon", None), ("Friday at 25:00 PM", None), ("", None), (None, None),
 ]
 
 
@@ -304,3 +301,33 @@ def test_catalog_writes_unfetched_listing_pages_to_rejects(spark, captures, scra
     rejects = sorted(r["url"] for r in spark.read.parquet(f"{scratch}/rejects").collect())
     style9 = BASE_URL + "/beer/style/9/?start="
     assert rejects == [style9 + "100", style9 + "50"]
+
+
+def test_beer_notes_without_an_added_line():
+    page = (
+        '<div class="titleBar"><h1>Made Up</h1></div><div id="baContent"><table><tr><td><img src="a.png"></td><td><table><tr><td></td></tr>'
+        "<tr><td><b>Availability:</b> All year<br><b>Notes:</b><br>Dry hopped.<br>Oak aged.%s</td></tr></table></td></tr></table></div>"
+    )
+    assert pages.read_beer(page % "")["notes"] == "Dry hopped. Oak aged."
+    with_line = pages.read_beer(page % "<br>(Added by: someone on 01-02-2013)")
+    assert with_line["notes"] == "Dry hopped. Oak aged." and "someone" in with_line["added_raw"]
+
+
+def test_member_attributes_need_no_heading(spark):
+    html = '<li id="info" class="profileContent"><dl><dt>Gender:</dt><dd>Female</dd></dl></li>'  # made up
+    log = spark.createDataFrame([("u/a.1/", "user", 1, 200, html)], "url string, kind string, attempt int, status int, html string")
+    log = log.withColumn("fetched_at", F.lit("2014-09-01 10:00:00").cast("timestamp_ntz"))
+    assert [r["gender"] for r in E.user_attribute_pivot(log).collect()] == ["Female"]
+
+
+def test_start_offset_of_odd_urls(spark):
+    urls = {"h/?hideRatings=N&start=25": 25, "h/?a=b c|d&start=50": 50, "h/": 0, "h/?restart=5": 0, "h/?start=x": None, "h/?start=75#start=1": 75}
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", E.start_offset(F.col("url"))).collect()
+    assert dict(map(tuple, found)) == urls
+
+
+def test_text_after_a_geocoder_response_is_unreadable(spark):
+    good = '{"results":[{"geometry":{"location":{"lat":1.5,"lng":2.5}}}]}'  # made up
+    rows = spark.createDataFrame([(good,), (good + " and more",), (good + "{}",)], "response string")
+    found = rows.select(geocode.read_coordinates(F.col("response"), F.lit("google"), F.lit(None).cast("string")).alias("c")).select("c.*").collect()
+    assert [(r["lat"], r["error"]) for r in found] == [(1.5, None)] + [(None, "unreadable response")] * 2
