@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import map_batches, rows, staged, whole_groups
+from hopgrid.llm.common import map_batches, staged, whole_groups
 from hopgrid.llm.components import connected_components
 
 #: Bits of a half that the code covers; the one left out can only bring values closer.

@@ -88,7 +88,7 @@ def test_repeated_strings_go_once_each(docs, none):
     for r in suffixes.without_repeats(docs).collect():
         found.setdefault(r["doc_id"], []).append((bytes(r["text"]).decode(), len(r["removed"])))
     assert found[1] == [(TEXTS[0][1], 0)] and found[5] == [("", 1)] and found[3] == found[4] == [("", 0)]
-    assert found[6] == [("x" * 100, 1)] or len(found[6][0][0]) < 100
+    assert found[6] == [("x", 1)]
     assert len(found[2]) == 2 and all(PASSAGE not in text and "Other words" in text for text, _ in found[2])
     assert suffixes.without_repeats(none).count() == 0
 
