@@ -9,11 +9,10 @@ operators they compose live in ``operators``, ``plans`` and ``streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopgrid.operators import audit, entities, geocode, ranking, sampling
 from hopgrid.operators import pages as page_readers
-from hopgrid.operators.extract import extract_records as apply_reader
+from hopgrid.operators.extract import extract_first_records as read_first
 from hopgrid.operators import frontier as frontier_jobs
 from hopgrid.plans import catalog, export, restartable, upsert
 from hopgrid.session import materialize
@@ -137,8 +136,9 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every link of every captured page (its best capture), via the generic page reader."""
-    pages = capture_source.best_pages(_captures(spark, folder))
-    return apply_reader(pages, page_readers.read_links, "href string, text string", keep=("url", "kind"))
+    pages = capture_source.fetched_pages(_captures(spark, folder))
+    return read_first(pages, page_readers.read_links, "href string, text string",
+                      keep=("url", "kind", "fetched_at", "attempt")).drop("fetched_at", "attempt")
 
 
 def page_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,7 +430,7 @@ def reject_table(spark: SparkSession, folder: str) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """URLs requested, processed and failed by an export run, in one row."""
     frontier, cap = _frontier(spark, folder), _captures(spark, folder)
-    return export.run_summary(frontier, export.all_rejects(frontier, cap))
+    return export.run_summary(frontier, export.list_rejects(frontier, cap))
 
 
 def crawl_run_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,10 +450,7 @@ def export_reviews_restartable(spark: SparkSession, folder: str) -> DataFrame:
 
 def beer_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Beer captures merged week by week (by ``fetched_at``) into a fresh beers table."""
-    table = export.fresh_run_dir(spark, "beers-table")
-    day = F.to_date("fetched_at")
-    week = F.date_sub(day, F.weekday(day))
-    return upsert.merge_in_batches(_captures(spark, folder), table, week)
+    return upsert.merge_by_week(_captures(spark, folder), export.fresh_run_dir(spark, "beers-table"))
 
 
 # ------------------------------------------------------------------ streams

@@ -1,8 +1,9 @@
 """Extraction jobs: captured pages -> typed style, beer, review, member and brewery tables.
 
-Each job selects the pages of one kind (``best_pages``), runs the page reader
-of ``pages`` on the executors through ``extract_records`` and finishes with
-native column expressions: casts, regexes, URL building and date resolution.
+Each job selects the captures of one kind (``fetched_pages``), runs the page
+reader of ``pages`` where the log is scanned, keeps each URL's first capture
+(``extract_first_records``) and finishes with native column expressions:
+casts, regexes, URL building and date resolution.
 Every job has a ``*_rejects`` companion with ``url, stage, reason`` rows for
 the pages that could not be read.
 """
@@ -17,14 +18,15 @@ from hopgrid.functions.dates import resolve_review_date
 from hopgrid.functions.text import clean
 from hopgrid.functions.urls import (
     brewery_id,
+    collapse_slashes,
     join_base,
     member_id,
     strip_query,
     whole_number,
 )
 from hopgrid.operators import pages as readers
-from hopgrid.operators.extract import extract_records
-from hopgrid.sources.captures import best_pages
+from hopgrid.operators.extract import extract_first_records, extract_records
+from hopgrid.sources.captures import fetched_pages
 
 BEER_LINK = r"beer/profile/(.+)/(.+)/$"
 DECIMAL = "decimal(7,2)"
@@ -46,8 +48,8 @@ def start_offset(url: Column) -> Column:
 # ------------------------------------------------------------------ style index
 
 def _index_rows(captures: DataFrame, base: str) -> DataFrame:
-    index = best_pages(captures, ["index"]).filter(F.col("url") == base + "/beer/style/")
-    return extract_records(
+    index = fetched_pages(captures, ["index"]).filter(F.col("url") == base + "/beer/style/")
+    return extract_first_records(
         index, readers.read_style_index, "href string, style string, global_style string"
     )
 
@@ -71,7 +73,7 @@ def style_taxonomy(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
 # ------------------------------------------------------------------ listings
 
 def _listing_pages(captures: DataFrame) -> DataFrame:
-    return best_pages(captures, ["listing"])
+    return fetched_pages(captures, ["listing"])
 
 
 def _style_of_listing(url: Column) -> Column:
@@ -81,15 +83,14 @@ def _style_of_listing(url: Column) -> Column:
 
 def _declared_rows(captures: DataFrame) -> DataFrame:
     pages = _listing_pages(captures).select(
-        "url", "html", _style_of_listing(F.col("url")).alias("style_url"), start_offset(F.col("url")).alias("start")
+        "url", "fetched_at", "attempt", "html", _style_of_listing(F.col("url")).alias("style_url"), start_offset(F.col("url")).alias("start")
     ).filter(F.col("start").isNotNull())
-    first = pages.groupBy("style_url").agg(F.min("start").alias("start"))
-    chosen = pages.join(first, ["style_url", "start"], "left_semi")
-    rows = extract_records(
-        chosen,
+    first = pages.groupBy("style_url").agg(F.min(F.struct("start", "url")).alias("first")).select("first.url")
+    rows = extract_first_records(
+        pages.join(first, "url", "left_semi"),
         lambda html: {"header": readers.read_listing(html)["header"]},
         "header string",
-        keep=("url", "style_url"),
+        keep=("url", "fetched_at", "attempt", "style_url"),
     )
     digits = F.regexp_replace(F.trim(F.regexp_extract(F.col("header"), r"out of([^)]*)", 1)), ",", "")
     return rows.withColumn(
@@ -118,17 +119,15 @@ def listing_page_frontier(declared: DataFrame, page_size: int = 50) -> DataFrame
     )
 
 
-def _link_rows(listing_pages: DataFrame) -> DataFrame:
-    return extract_records(
-        listing_pages,
-        lambda html: [{"href": h} for h in readers.read_listing(html)["hrefs"]],
-        "href string",
-    )
 
 
 def beer_links(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
     """``listing_url, beer_url`` for every beer link on every listing page, repeats kept."""
-    rows = _link_rows(_listing_pages(captures))
+    rows = extract_first_records(
+        _listing_pages(captures),
+        lambda html: [{"href": h} for h in readers.read_listing(html)["hrefs"]],
+        "href string",
+    )
     return rows.filter(F.col("href").rlike(BEER_LINK)).select(
         F.col("url").alias("listing_url"), join_base(base, F.col("href")).alias("beer_url")
     )
@@ -145,8 +144,13 @@ BEER_FIELDS = (
 
 
 def parsed_beer_pages(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Raw reader output for beer pages (``url, fetched_at, attempt`` kept)."""
-    pages = pages if pages is not None else best_pages(captures, ["beer"])
+    """Raw reader output for each beer's page (``url, fetched_at, attempt`` kept)."""
+    pages = pages if pages is not None else fetched_pages(captures, ["beer"])
+    return extract_first_records(pages, readers.read_beer, BEER_FIELDS)
+
+
+def parsed_beer_captures(pages: DataFrame) -> DataFrame:
+    """``parsed_beer_pages`` for every capture given, not only a beer's first."""
     return extract_records(pages, readers.read_beer, BEER_FIELDS, keep=("url", "fetched_at", "attempt"))
 
 
@@ -269,8 +273,6 @@ REVIEW_COLUMNS = ["beer_url", "user_url", "score", "rdev", "review", "review_ord
 
 def review_order_keys(captures: DataFrame) -> DataFrame:
     """``page_url, beer_url, start`` for every captured review URL with a whole-number start."""
-    from hopgrid.functions.urls import collapse_slashes
-
     urls = captures.filter(F.col("kind") == "review").select(
         collapse_slashes(F.col("url")).alias("page_url")
     ).distinct()
@@ -279,19 +281,23 @@ def review_order_keys(captures: DataFrame) -> DataFrame:
     ).filter(F.col("start").isNotNull())
 
 
+def _with_review_keys(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumns({"beer_url": strip_query(F.col("url")), "start": start_offset(F.col("url"))})
+
+
 def parsed_review_pages(pages: DataFrame) -> DataFrame:
-    """Reader output for review pages, with ``beer_url`` and ``start``."""
-    keyed = pages.select(
-        "url", "fetched_at", "attempt", "html",
-        strip_query(F.col("url")).alias("beer_url"), start_offset(F.col("url")).alias("start"),
-    )
-    return extract_records(
-        keyed, readers.read_reviews, REVIEW_FIELDS, keep=("url", "fetched_at", "attempt", "beer_url", "start")
-    )
+    """Reader output for each URL's review page, with ``beer_url`` and ``start``."""
+    return _with_review_keys(extract_first_records(pages, readers.read_reviews, REVIEW_FIELDS))
+
 
+def parsed_review_captures(pages: DataFrame) -> DataFrame:
+    """``parsed_review_pages`` for every capture given, not only a URL's first."""
+    return _with_review_keys(
+        extract_records(pages, readers.read_reviews, REVIEW_FIELDS, keep=("url", "fetched_at", "attempt")))
 
-def review_fields(parsed: DataFrame) -> DataFrame:
-    """Typed review rows (plus ``url`` of the page) from ``parsed_review_pages``."""
+
+def review_fields(parsed: DataFrame, *also: str) -> DataFrame:
+    """Typed review rows (plus ``url`` of the page and the columns ``also``) from ``parsed_review_pages``."""
     rows = parsed.filter(F.col("error").isNull() & F.col("pos").isNotNull() & F.col("start").isNotNull())
     return rows.select(
         "beer_url",
@@ -304,6 +310,7 @@ def review_fields(parsed: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("scrap_time"),
         "url",
         "attempt",
+        *also,
     )
 
 
@@ -316,7 +323,7 @@ def review_page_problems(parsed: DataFrame) -> DataFrame:
 
 def review_rows(captures: DataFrame) -> DataFrame:
     """One row per rating block on every captured review page."""
-    return review_fields(parsed_review_pages(best_pages(captures, ["review"]))).select(*REVIEW_COLUMNS)
+    return review_fields(parsed_review_pages(fetched_pages(captures, ["review"]))).select(*REVIEW_COLUMNS)
 
 
 def user_keys(reviews: DataFrame) -> DataFrame:
@@ -332,15 +339,63 @@ def review_timestamps(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_page_frontier(offsets: DataFrame, page_size: int = 25) -> DataFrame:
-    """``beer_url, start, page_url`` for starts 0, 25, ... up to and including the last offset."""
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("last_offset").cast("bigint"), F.lit(page_size).cast("bigint"))
-    return offsets.filter(F.col("last_offset") >= 0).select("beer_url", F.explode(starts).alias("start")).select(
+# Reviews on a page; the form of the URLs that a beer's review pages are planned
+# under; pages (or blocks of them) that one row of a plan expands into at a time.
+PAGE_SIZE = 25
+PLANNED_PAGE = r"^(.*)\?hideRatings=N&start=(0|[1-9][0-9]*)$"
+PLAN_BLOCK = 1 << 15
+
+
+def review_page_frontier(offsets: DataFrame) -> DataFrame:
+    """``beer_url, start, page_url`` for starts 0, 25, ... up to and including the last offset.
+
+    A beer's plan is cut into blocks that are dealt over the tasks before
+    they are expanded, so a beer with very many pages is not one task's work.
+    Jobs that only need the planned pages' rows use ``on_planned_pages``.
+    """
+    plan = offsets.filter(F.col("last_offset") >= 0).select(
+        "beer_url", F.expr(f"last_offset div {PAGE_SIZE}").alias("last"), F.lit(0).cast("bigint").alias("page"))
+    for block in (PLAN_BLOCK ** 3, PLAN_BLOCK ** 2, PLAN_BLOCK, 1):
+        if block == 1:
+            plan = plan.repartition("beer_url", "page")
+        end = F.least(F.col("last"), F.col("page") + (block * PLAN_BLOCK - 1))
+        plan = plan.select("beer_url", "last", F.explode(F.sequence("page", end, F.lit(block).cast("bigint"))).alias("page"))
+    return plan.select("beer_url", (F.col("page") * PAGE_SIZE).alias("start")).select(
         "beer_url", "start",
         F.concat("beer_url", F.lit("?hideRatings=N&start="), F.col("start").cast("string")).alias("page_url"),
     )
 
 
+def planned_beer(url: Column) -> Column:
+    """The beer whose plan a review page URL belongs to ('' for URLs of another form)."""
+    return F.regexp_extract(url, PLANNED_PAGE, 1)
+
+
+def planned_captures(captures: DataFrame, beers: DataFrame | None = None) -> DataFrame:
+    """Review captures whose URL has the form of a planned one, of all beers or those of ``beers`` (``beer_url``)."""
+    pages = fetched_pages(captures, ["review"]).filter(F.col("url").rlike(PLANNED_PAGE))
+    if beers is None:
+        return pages
+    return pages.join(beers.select("beer_url"), planned_beer(pages["url"]) == beers["beer_url"], "left_semi")
+
+
+def on_planned_pages(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``url`` is in ``review_page_frontier(offsets)``, with ``planned_beer``
+    and the other columns of ``offsets``.
+
+    Tells a planned page by its start offset, so no plan is expanded and a
+    pager with an absurd offset costs nothing.
+    """
+    start = F.regexp_extract("url", PLANNED_PAGE, 2).try_cast("bigint")
+    return (
+        rows.withColumns({"planned_beer": planned_beer(F.col("url")), "planned_start": start})
+        .filter(F.col("planned_start") % PAGE_SIZE == 0)
+        .join(offsets.withColumnRenamed("beer_url", "planned_beer"), "planned_beer")
+        .filter(F.col("planned_start") <= F.col("last_offset"))
+        .drop("planned_start")
+    )
+
+
 # ------------------------------------------------------------------ members
 
 MEMBER_FIELDS = "user_name string, join_date string, label string, value string"
@@ -359,32 +414,26 @@ def _member_records(html: str) -> list[dict]:
 
 
 def parsed_member_pages(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    pages = pages if pages is not None else best_pages(captures, ["user"])
-    return extract_records(pages, _member_records, MEMBER_FIELDS, keep=("url", "fetched_at", "attempt"))
+    pages = pages if pages is not None else fetched_pages(captures, ["user"])
+    return extract_first_records(pages, _member_records, MEMBER_FIELDS)
 
 
-def _pivot(rows: DataFrame) -> DataFrame:
-    last = (
-        rows.filter(F.col("label").isNotNull() & ~F.col("label").isin(*DROPPED_LABELS))
-        .groupBy("url", "label")
-        .agg(F.max_by(clean(F.col("value")), "pos").alias("value"))
-    )
-    known = list(KNOWN_LABELS)
-    extra = F.array_sort(F.collect_list(F.when(~F.col("label").isin(*known), F.struct("label", "value"))))
-    return last.groupBy("url").agg(
-        *[F.max(F.when(F.col("label") == k, F.col("value"))).alias(v) for k, v in KNOWN_LABELS.items()],
-        F.map_from_entries(extra).alias("extra"),
-    )
+def _last_of_each_label(entries: Column) -> Column:
+    """A map from sorted (label, pos, value) entries; a label's last value wins."""
+    last = F.filter(entries, lambda e, i: ~F.get(entries, i + 1)["label"].eqNullSafe(e["label"]))
+    return F.map_from_entries(F.transform(last, lambda e: F.struct(e["label"], e["value"])))
 
 
 def member_fields(parsed: DataFrame) -> DataFrame:
     """Typed member profiles from ``parsed_member_pages`` rows that parsed."""
-    good = parsed.filter(F.col("error").isNull())
-    heads = good.groupBy("url").agg(
+    label, value = F.col("label"), clean(F.col("value"))
+    other = label.isNotNull() & ~label.isin(*KNOWN_LABELS, *DROPPED_LABELS)
+    wide = parsed.filter(F.col("error").isNull()).groupBy("url").agg(
         F.first("user_name").alias("user_name"), F.first("join_date").alias("join_date"),
         F.first("fetched_at").alias("fetched_at"),
-    )
-    wide = heads.join(_pivot(good), "url", "left")
+        *[F.max_by(value, F.when(label == known, F.col("pos"))).alias(name) for known, name in KNOWN_LABELS.items()],
+        F.array_sort(F.collect_list(F.when(other, F.struct(label, F.col("pos"), value.alias("value"))))).alias("others"),
+    ).withColumn("extra", _last_of_each_label(F.col("others")))
     birth = F.nullif(F.regexp_extract(F.col("birthday"), r", (\d+) \(", 1), F.lit(""))
     return wide.select(
         F.col("url").alias("user_url"),
@@ -395,7 +444,7 @@ def member_fields(parsed: DataFrame) -> DataFrame:
         whole_number(birth).cast("int").alias("birth_year"),
         F.lit(None).cast("string").alias("content"),
         F.lit(None).cast("string").alias("home_page"),
-        F.coalesce(F.col("extra"), F.create_map().cast("map<string,string>")).alias("extra"),
+        "extra",
         "fetched_at",
     )
 
@@ -408,7 +457,7 @@ def user_profiles(captures: DataFrame) -> DataFrame:
 def user_attribute_pivot(captures: DataFrame) -> DataFrame:
     """``user_url, gender, occupation, location, birth_year, extra``: last value of a label wins."""
     fields = F.lit(None).cast("string")
-    pairs = extract_records(best_pages(captures, ["user"]), readers.read_member_pairs, "label string, value string", keep=("url", "fetched_at"))
+    pairs = extract_first_records(fetched_pages(captures, ["user"]), readers.read_member_pairs, "label string, value string")
     return member_fields(pairs.withColumns({"user_name": fields, "join_date": fields})).select(
         "user_url", "gender", "occupation", "location", "birth_year", "extra"
     )
@@ -429,8 +478,8 @@ BREWERY_COLUMNS = ["url", "brewery_id", "name", "image_url", "city", "address",
 
 
 def parsed_brewery_pages(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    pages = pages if pages is not None else best_pages(captures, ["brewery"])
-    return extract_records(pages, readers.read_brewery, BREWERY_FIELDS, keep=("url", "fetched_at", "attempt"))
+    pages = pages if pages is not None else fetched_pages(captures, ["brewery"])
+    return extract_first_records(pages, readers.read_brewery, BREWERY_FIELDS)
 
 
 def brewery_fields(parsed: DataFrame) -> DataFrame:

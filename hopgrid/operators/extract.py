@@ -1,26 +1,36 @@
 """Apply a page reader to every page of a table, on the executors.
 
-``extract_records`` is the one extension point for page parsing: a reader
-takes a page body and returns a dict (one record), a list of dicts (many
-records) or an empty list / None (no records).  An exception rejects only
-that page: it yields one row with ``error`` set.  A page with no records
-yields one row with ``pos`` NULL, so callers can tell "parsed, empty" from
-"missing".  Pages travel to Python in small Arrow batches.
+A reader takes a page body and returns a dict (one record), a list of dicts
+(many records) or an empty list / None (no records).  An exception rejects
+only that page.
+
+``extract_records`` gives one row per record: a rejected page yields one row
+with ``error`` set, and a page with no records one row with ``pos`` NULL, so
+callers can tell "parsed, empty" from "missing".  ``extract_first_records``
+does the same for a capture log, where a URL can have several bodies: it
+parses where the log is scanned and then keeps each URL's first capture, so
+that only parsed fields, never page bodies, cross the shuffle.
+
+Page bodies travel to Python in Arrow batches.  Bodies of many kilobytes are
+best sent in small ones: set ``spark.sql.execution.arrow.maxBytesPerBatch``
+or ``maxRecordsPerBatch`` on the session where worker memory is short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ARROW_BATCH_ROWS = "256"
-
+from hopgrid.session import ship_package
+from hopgrid.sources.captures import first_captures
 
 _TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "int": T.IntegerType(),
           "bigint": T.LongType()}
+_ARROW_TYPES = {"string": pa.string(), "boolean": pa.bool_(), "int": pa.int32(), "bigint": pa.int64()}
 
 
 def record_fields(spec: str) -> T.StructType:
@@ -32,47 +42,42 @@ def record_fields(spec: str) -> T.StructType:
     return T.StructType(out)
 
 
-def _out_schema(pages: DataFrame, keep: Sequence[str], fields: T.StructType) -> T.StructType:
-    kept = [pages.schema[c] for c in keep]
-    extra = [T.StructField("pos", T.IntegerType()), T.StructField("error", T.StringType())]
-    return T.StructType(kept + extra + list(fields.fields))
+def _read_page(reader: Callable, html: str | None) -> tuple[str | None, list[dict] | None]:
+    """(error, records) of one page."""
+    if html is None:
+        return "no page body", None
+    try:
+        result = reader(html)
+    except Exception as exc:  # a bad page must not stop the job
+        return f"{type(exc).__name__}: {exc}", None
+    return None, [result] if isinstance(result, dict) else list(result or [])
+
 
+def _parse_pages(pages: DataFrame, reader: Callable, fields: T.StructType,
+                 keep: Sequence[str], html_col: str) -> DataFrame:
+    """One row per page: the ``keep`` columns, ``error`` and its ``records``."""
+    ship_package(pages.sparkSession)
+    record = pa.struct([(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in fields.fields])
+    kept = list(keep)
 
-def _runner(reader: Callable, keep: list[str], html_col: str, field_names: list[str]):
     def run(batches):
-        cols = keep + ["pos", "error"] + field_names
-        for pdf in batches:
-            out = {c: [] for c in cols}
-
-            def emit(keys, pos, error, rec):
-                for k, v in zip(keep, keys):
-                    out[k].append(v)
-                out["pos"].append(pos)
-                out["error"].append(error)
-                for f in field_names:
-                    out[f].append(None if rec is None else rec.get(f))
-
-            key_series = [pdf[k].tolist() for k in keep]
-            for i, html in enumerate(pdf[html_col].tolist()):
-                keys = [s[i] for s in key_series]
-                if html is None:
-                    emit(keys, None, "no page body", None)
-                    continue
-                try:
-                    result = reader(html)
-                except Exception as exc:  # a bad page must not stop the job
-                    emit(keys, None, f"{type(exc).__name__}: {exc}", None)
-                    continue
-                if isinstance(result, dict):
-                    emit(keys, 0, None, result)
-                elif not result:
-                    emit(keys, None, None, None)
-                else:
-                    for pos, rec in enumerate(result):
-                        emit(keys, pos, None, rec)
-            yield pd.DataFrame(out, columns=cols)
-
-    return run
+        for batch in batches:
+            found = [_read_page(reader, body.as_py()) for body in batch.column(html_col)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept),
+                 pa.array([error for error, _ in found], pa.string()),
+                 pa.array([records for _, records in found], pa.list_(record))],
+                names=[*kept, "error", "records"],
+            )
+
+    schema = T.StructType([*(pages.schema[c] for c in kept), T.StructField("error", T.StringType()),
+                           T.StructField("records", T.ArrayType(fields))])
+    return pages.select(*kept, html_col).mapInArrow(run, schema)
+
+
+def _one_row_per_record(parsed: DataFrame, fields: T.StructType, keep: Sequence[str]) -> DataFrame:
+    return parsed.select(*keep, "error", F.posexplode_outer("records").alias("pos", "record")).select(
+        *keep, "pos", "error", *[F.col("record")[f.name].alias(f.name) for f in fields.fields])
 
 
 def extract_records(
@@ -83,20 +88,25 @@ def extract_records(
     html_col: str = "html",
 ) -> DataFrame:
     """``keep`` columns + ``pos`` + ``error`` + ``fields`` for every record of every page."""
-    from pyspark.sql import SparkSession
+    fields = record_fields(fields) if isinstance(fields, str) else fields
+    return _one_row_per_record(_parse_pages(pages, reader, fields, keep, html_col), fields, keep)
 
-    from hopgrid.session import ship_package
 
-    spark = SparkSession.getActiveSession() or pages.sparkSession
-    ship_package(spark)
-    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000") == "10000":
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_BATCH_ROWS)
-    if isinstance(fields, str):
-        fields = record_fields(fields)
-    keep = list(keep)
-    schema = _out_schema(pages, keep, fields)
-    run = _runner(reader, keep, html_col, [f.name for f in fields.fields])
-    return pages.select(*keep, html_col).mapInPandas(run, schema)
+def extract_first_records(
+    captures: DataFrame,
+    reader: Callable[[str], dict | list | None],
+    fields: T.StructType | str,
+    keep: Sequence[str] = ("url", "fetched_at", "attempt"),
+) -> DataFrame:
+    """``extract_records`` of each URL's first capture (see ``first_captures``).
+
+    ``keep`` must hold ``url, fetched_at, attempt``.  The few later captures
+    of a URL are parsed too and then dropped, which costs far less than
+    moving every body.
+    """
+    fields = record_fields(fields) if isinstance(fields, str) else fields
+    parsed = _parse_pages(captures, reader, fields, keep, "html")
+    return _one_row_per_record(first_captures(parsed), fields, keep)
 
 
 def register_page_reader(spark, name: str, reader: Callable[[str], dict | list | None],
@@ -110,8 +120,6 @@ def register_page_reader(spark, name: str, reader: Callable[[str], dict | list |
     """
     from pyspark.sql.functions import udtf
 
-    from hopgrid.session import ship_package
-
     ship_package(spark)
     if isinstance(fields, str):
         fields = record_fields(fields)
@@ -121,18 +129,10 @@ def register_page_reader(spark, name: str, reader: Callable[[str], dict | list |
 
     class PageReader:
         def eval(self, html):
-            if html is None:
-                yield (None, "no page body", *([None] * len(names)))
-                return
-            try:
-                result = reader(html)
-            except Exception as exc:  # a bad page must not stop the query
-                yield (None, f"{type(exc).__name__}: {exc}", *([None] * len(names)))
-                return
-            records = [result] if isinstance(result, dict) else list(result or [])
+            error, records = _read_page(reader, html)
             if not records:
-                yield (None, None, *([None] * len(names)))
-            for pos, rec in enumerate(records):
+                yield (None, error, *([None] * len(names)))
+            for pos, rec in enumerate(records or []):
                 yield (pos, None, *[rec.get(n) for n in names])
 
     fn = udtf(PageReader, returnType=out, useArrow=True)

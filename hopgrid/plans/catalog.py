@@ -2,10 +2,9 @@
 
 Each level only visits the pages planned from the level before: listing
 pages come from the declared counts, beer links from those listing pages,
-review pages from each beer page's pager.  Plans are joined to the page
-table (``left_semi`` before parsing, so only planned pages are parsed) and
-adaptive execution decides at run time whether a plan is small enough to
-broadcast.
+review pages from each beer page's pager.  Listing and review pages are
+parsed where the log is scanned and their rows joined to the plan, so page
+bodies are never shuffled; nearly all captured pages are planned ones.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from hopgrid import BASE_URL
 from hopgrid.functions.urls import join_base
 from hopgrid.operators import entities as E
 from hopgrid.session import materialize
-from hopgrid.sources.captures import best_pages
+from hopgrid.sources.captures import best_pages, fetched_pages
 
 CATALOG_COLUMNS = ["beer_url", "style_url", "style", "global_style"]
 
@@ -39,16 +38,8 @@ def beer_catalog(captures: DataFrame, base: str = BASE_URL, plan: DataFrame | No
     plan = (plan if plan is not None else planned_listings(captures, base)).select(
         F.col("listing_url").alias("url"), "style_url", "style", "global_style"
     )
-    pages = best_pages(captures, ["listing"], urls=plan).join(plan, "url", "inner")
-    rows = E.extract_records(
-        pages,
-        lambda html: [{"href": h} for h in E.readers.read_listing(html)["hrefs"]],
-        "href string",
-        keep=("url", "style_url", "style", "global_style"),
-    )
-    return rows.filter(F.col("href").rlike(E.BEER_LINK)).select(
-        join_base(base, F.col("href")).alias("beer_url"), "style_url", "style", "global_style"
-    )
+    links = E.beer_links(captures, base).withColumnRenamed("listing_url", "url")
+    return links.join(plan, "url").select(*CATALOG_COLUMNS)
 
 
 def beer_catalog_rejects(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
@@ -67,9 +58,8 @@ def reviews_by_beer(captures: DataFrame, parsed_beers: DataFrame | None = None)
     """
     parsed = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures)
     offsets = E.offsets_from(parsed).filter(F.col("last_offset").isNotNull())
-    planned = E.review_page_frontier(offsets).select(F.col("page_url").alias("url"))
-    pages = best_pages(captures, ["review"], urls=planned)
-    return E.review_fields(E.parsed_review_pages(pages)).select(*E.REVIEW_COLUMNS)
+    rows = E.parsed_review_pages(E.planned_captures(captures))
+    return E.review_fields(E.on_planned_pages(rows, offsets)).select(*E.REVIEW_COLUMNS)
 
 
 def crawl_plan(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
@@ -86,26 +76,25 @@ def crawl_plan(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
     index_url = base + "/beer/style/"
     spark = captures.sparkSession
     level1 = spark.createDataFrame([(index_url, "index", 1)], "url string, kind string, level int")
-    # The listing plan and the catalog each feed several levels: parse once.
-    plan = materialize(planned_listings(captures, base))
-    level2 = plan.select(
+    # Counts, catalog and pagers each feed several levels: parse once.
+    declared = materialize(E.style_declared_counts(captures))
+    level2 = E.listing_page_frontier(declared).select(
         F.col("listing_url").alias("url"), F.lit("listing").alias("kind"), F.lit(2).alias("level")
     )
     catalog = materialize(
-        beer_catalog(captures, base, plan).select(F.col("beer_url").alias("url")).distinct())
+        beer_catalog(captures, base, planned_listings(captures, base, declared)).select(F.col("beer_url").alias("url")).distinct())
     level3 = catalog.select("url", F.lit("beer").alias("kind"), F.lit(3).alias("level"))
-    beer_pages = best_pages(captures, ["beer"], urls=catalog)
-    offsets = E.offsets_from(E.parsed_beer_pages(captures, beer_pages)).filter(
+    beer_pages = fetched_pages(captures, ["beer"], urls=catalog)
+    offsets = materialize(E.offsets_from(E.parsed_beer_pages(captures, beer_pages)).filter(
         F.col("last_offset").isNotNull()
-    )
+    ))
     review_plan = E.review_page_frontier(offsets).select(F.col("page_url").alias("url"))
     level4 = review_plan.select("url", F.lit("review").alias("kind"), F.lit(4).alias("level")).unionByName(
         catalog.select(brewery_url_of_beer(F.col("url"), base).alias("url"))
         .filter(F.col("url").isNotNull())
         .select("url", F.lit("brewery").alias("kind"), F.lit(4).alias("level"))
     )
-    review_pages = best_pages(captures, ["review"], urls=review_plan)
-    reviews = E.review_fields(E.parsed_review_pages(review_pages))
+    reviews = E.review_fields(E.on_planned_pages(E.parsed_review_pages(E.planned_captures(captures)), offsets))
     level5 = reviews.filter(F.col("user_url").isNotNull()).select(
         join_base(base, F.col("user_url")).alias("url"), F.lit("user").alias("kind"), F.lit(5).alias("level")
     )
@@ -124,19 +113,16 @@ def review_page_coverage(captures: DataFrame, parsed_beers: DataFrame | None = N
     many review pages is reduced before the shuffle.
     """
     parsed = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures)
-    offsets = E.offsets_from(parsed).filter(F.col("last_offset").isNotNull())
-    planned = E.review_page_frontier(offsets).select("beer_url", F.col("page_url").alias("url"))
-    pages = best_pages(captures, ["review"], urls=planned)
-    per_page = E.parsed_review_pages(pages).groupBy("url").agg(
-        F.max(F.col("error").isNull() & F.col("start").isNotNull()).alias("ok"),
-        F.count("pos").alias("rows"),
-    )
-    flags = planned.join(per_page, "url", "left")
-    return flags.groupBy("beer_url").agg(
-        F.count(F.lit(1)).alias("planned_pages"),
-        F.count("ok").alias("captured_pages"),
-        F.count(F.when(F.col("ok"), 1)).alias("parsed_pages"),
-        F.coalesce(F.sum(F.when(F.col("ok"), F.col("rows"))), F.lit(0)).cast("long").alias("rows"),
+    offsets = materialize(E.offsets_from(parsed).filter(F.col("last_offset").isNotNull()))
+    # Every page has one row without a position or with position 0.
+    page, ok = F.coalesce("pos", F.lit(0)) == 0, F.col("error").isNull()
+    found = E.on_planned_pages(E.parsed_review_pages(E.planned_captures(captures)), offsets).groupBy(
+        F.col("planned_beer").alias("beer_url")).agg(
+        F.count_if(page).alias("captured_pages"), F.count_if(page & ok).alias("parsed_pages"), F.count("pos").alias("rows"))
+    return offsets.join(found, "beer_url", "left").select(
+        "beer_url",
+        F.expr(f"last_offset div {E.PAGE_SIZE} + 1").alias("planned_pages"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("captured_pages", "parsed_pages", "rows")],
     ).withColumn("complete", F.col("parsed_pages") == F.col("planned_pages"))
 
 

@@ -3,9 +3,9 @@
 An export takes the frontier (``seq, list_name, url``) and the capture log,
 and for one list:
 
-1. resolves every distinct listed URL (repeated slashes collapsed) to its
-   page: the status-200 capture with the earliest ``fetched_at``, then the
-   lowest attempt (``best_pages``);
+1. selects the captures of the distinct listed URLs (repeated slashes
+   collapsed); a URL's page is its status-200 capture with the earliest
+   ``fetched_at``, then the lowest attempt;
 2. parses the pages on the executors once, and stages the parse result as a
    Parquet table below ``spark.checkpoint.dir`` so that rows and rejects
    are split from one parse and a lost executor does not re-parse;
@@ -36,7 +36,7 @@ from hopgrid.operators import entities as E
 from hopgrid.operators.windows import running_total
 from hopgrid.session import materialize, scratch_path
 from hopgrid.sources import files
-from hopgrid.sources.captures import best_pages, listed_urls
+from hopgrid.sources.captures import best_pages, fetched_pages, listed_urls
 from hopgrid.sources.csvfiles import (
     csv_line_bytes,
     read_csv_typed,
@@ -66,10 +66,12 @@ def _no_page(listed: DataFrame, pages: DataFrame, list_name: str) -> DataFrame:
 
 
 def listed_pages(frontier: DataFrame, captures: DataFrame, list_name: str) -> tuple[DataFrame, DataFrame]:
-    """(listed URLs with ``seq``, their pages with ``seq``)."""
+    """(listed URLs with ``seq``, their fetched pages).
+
+    A short list is broadcast by Spark, so that only its pages are parsed.
+    """
     listed = listed_urls(frontier, list_name).select("url", "seq")
-    pages = best_pages(captures, [LIST_KINDS[list_name]], urls=listed).join(listed, "url", "inner")
-    return listed, pages
+    return listed, fetched_pages(captures, [LIST_KINDS[list_name]], urls=listed)
 
 
 def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -136,47 +138,45 @@ def _pager_reason() -> Column:
 
 
 def review_export_tables(frontier: DataFrame, captures: DataFrame,
-                         parsed_beers: DataFrame | None = None,
-                         parsed_reviews: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(review rows before any budget, rejects) for the beers of the ``beers`` list.
+                         parsed_beers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``review_tables`` of the ``beers`` list, with ``parsed_listed_beers`` when the caller has them."""
+    pb = parsed_beers if parsed_beers is not None else parsed_listed_beers(frontier, captures)
+    return review_tables(listed_urls(frontier, "beers").select("url", "seq"), pb, _parsed_reviews_of(pb, captures))
+
+
+def _parsed_reviews_of(parsed_beers: DataFrame, captures: DataFrame) -> DataFrame:
+    return E.parsed_review_pages(E.planned_captures(captures, E.offsets_from(parsed_beers)))
+
+
+def review_tables(listed: DataFrame, parsed_beers: DataFrame, parsed_reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(review rows before any budget, rejects) for the beers ``listed`` (``url, seq``).
 
-    The rows carry ``page_url``, ``seq`` (the beer's first frontier position)
-    and ``start`` besides the export columns, for the byte budget.  Rejects
+    The rows carry ``page_url`` and ``seq`` (the beer's first frontier position)
+    besides the export columns, for the byte budget.  Rejects
     use the list name ``reviews``: beers without a page or whose pager cannot
     be read, and planned review pages without a page or failing to parse.
     """
-    listed, beer_pages = listed_pages(frontier, captures, "beers")
-    pb = parsed_beers if parsed_beers is not None else E.parsed_beer_pages(captures, beer_pages)
     pager_ok = F.col("error").isNull() & F.col("has_content")
-    offsets = pb.filter(pager_ok).select(F.col("url").alias("beer_url"), E.pager_offset(pb).alias("last_offset"))
-    pager_bad = pb.filter(~pager_ok | E.pager_offset(pb).isNull())
-    plan = (
-        E.review_page_frontier(offsets.filter(F.col("last_offset").isNotNull()))
-        .join(listed.select(F.col("url").alias("beer_url"), "seq"), "beer_url", "inner")
-        .select(F.col("page_url").alias("url"), "seq")
+    pager_bad = parsed_beers.filter(~pager_ok | E.pager_offset(parsed_beers).isNull())
+    offsets = E.offsets_from(parsed_beers).filter(F.col("last_offset").isNotNull()).join(
+        listed.select(F.col("url").alias("beer_url"), "seq"), "beer_url")
+    planned = E.on_planned_pages(parsed_reviews, offsets)
+    rows = E.review_fields(planned, "seq").select(
+        "beer_url", "user_url", "score", "rdev",
+        resolve_review_date(F.col("date_raw"), F.col("scrap_time")).alias("date"),
+        "review", "scrap_time", "review_order", "date_raw",
+        F.col("url").alias("page_url"), "seq",
     )
-    if parsed_reviews is None:
-        review_pages = best_pages(captures, ["review"], urls=plan)
-        parsed_reviews = E.parsed_review_pages(review_pages)
-    rows = (
-        E.review_fields(parsed_reviews)
-        .join(plan, "url", "inner")
-        .select(
-            "beer_url", "user_url", "score", "rdev",
-            resolve_review_date(F.col("date_raw"), F.col("scrap_time")).alias("date"),
-            "review", "scrap_time", "review_order", "date_raw",
-            F.col("url").alias("page_url"), "seq",
-        )
-    )
-    page_bad = parsed_reviews.filter(F.col("error").isNotNull() | F.col("start").isNull())
+    page_bad = planned.filter(F.col("error").isNotNull() | F.col("start").isNull())
     page_bad = page_bad.groupBy("url").agg(
         F.coalesce(F.min("error"), F.lit("start parameter is not a whole number")).alias("reason")
     )
+    plan = E.review_page_frontier(offsets).select(F.col("page_url").alias("url"))
     no_review_page = plan.join(parsed_reviews.select("url"), "url", "left_anti")
     rejects = (
-        _no_page(listed, beer_pages, "reviews")
+        _no_page(listed, parsed_beers, "reviews")
         .unionByName(_rejects(pager_bad, "reviews", "parse", _pager_reason()))
-        .unionByName(_rejects(no_review_page.dropDuplicates(["url"]), "reviews", "fetch", F.lit("no page")))
+        .unionByName(_rejects(no_review_page, "reviews", "fetch", F.lit("no page")))
         .unionByName(_rejects(page_bad, "reviews", "parse", F.col("reason")))
     )
     return rows, rejects
@@ -244,16 +244,12 @@ def _write_export(rows: DataFrame, rejects: DataFrame, out_dir: str, compression
     rejects.select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
 
 
-def _staged_parse(parse: DataFrame, name: str) -> tuple[DataFrame, str]:
-    return stage(parse.drop("html") if "html" in parse.columns else parse, name)
-
-
 def export_beers(frontier: DataFrame, captures: DataFrame, out_dir: str,
                  compression: str | None = "gzip") -> DataFrame:
     """Write the beer export and its rejects below ``out_dir``; return the rows read back."""
     spark = captures.sparkSession
     _, pages = listed_pages(frontier, captures, "beers")
-    parsed, tmp = _staged_parse(E.parsed_beer_pages(captures, pages), "beer-pages")
+    parsed, tmp = stage(E.parsed_beer_pages(captures, pages), "beer-pages")
     rows, rejects = beer_export_tables(frontier, captures, parsed)
     _write_export(rows, rejects, out_dir, compression)
     files.remove_own(spark, tmp)
@@ -265,7 +261,7 @@ def export_breweries(frontier: DataFrame, captures: DataFrame, out_dir: str,
     """Write the brewery export and its rejects below ``out_dir``; return the rows read back."""
     spark = captures.sparkSession
     _, pages = listed_pages(frontier, captures, "breweries")
-    parsed, tmp = _staged_parse(E.parsed_brewery_pages(captures, pages), "brewery-pages")
+    parsed, tmp = stage(E.parsed_brewery_pages(captures, pages), "brewery-pages")
     rows, rejects = brewery_export_tables(frontier, captures, parsed)
     _write_export(rows, rejects, out_dir, compression)
     files.remove_own(spark, tmp)
@@ -277,7 +273,7 @@ def export_users(frontier: DataFrame, captures: DataFrame, out_dir: str,
     """Write the member export (``extra`` as JSON text) and its rejects; return the rows read back."""
     spark = captures.sparkSession
     _, pages = listed_pages(frontier, captures, "members")
-    parsed, tmp = _staged_parse(E.parsed_member_pages(captures, pages), "member-pages")
+    parsed, tmp = stage(E.parsed_member_pages(captures, pages), "member-pages")
     rows, rejects = user_export_tables(frontier, captures, parsed)
     _write_export(rows, rejects, out_dir, compression)
     files.remove_own(spark, tmp)
@@ -287,14 +283,8 @@ def export_users(frontier: DataFrame, captures: DataFrame, out_dir: str,
 def staged_review_parses(frontier: DataFrame, captures: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Parse the listed beer pages and their planned review pages once each, staged."""
     _, beer_pages = listed_pages(frontier, captures, "beers")
-    pb, p1 = _staged_parse(E.parsed_beer_pages(captures, beer_pages), "beer-pages")
-    listed = listed_urls(frontier, "beers").select(F.col("url").alias("beer_url"), "seq")
-    pager_ok = F.col("error").isNull() & F.col("has_content")
-    offsets = pb.filter(pager_ok).select(F.col("url").alias("beer_url"), E.pager_offset(pb).alias("last_offset"))
-    plan = E.review_page_frontier(offsets.filter(F.col("last_offset").isNotNull())).join(
-        listed, "beer_url", "left_semi").select(F.col("page_url").alias("url"))
-    review_pages = best_pages(captures, ["review"], urls=plan)
-    pr, p2 = _staged_parse(E.parsed_review_pages(review_pages), "review-pages")
+    pb, p1 = stage(E.parsed_beer_pages(captures, beer_pages), "beer-pages")
+    pr, p2 = stage(_parsed_reviews_of(pb, captures), "review-pages")
     return pb, pr, [p1, p2]
 
 
@@ -303,7 +293,7 @@ def export_reviews(frontier: DataFrame, captures: DataFrame, out_dir: str, budge
     """Write all review rows of the listed beers (within ``budget`` bytes when > 0) and rejects."""
     spark = captures.sparkSession
     pb, pr, tmp = staged_review_parses(frontier, captures)
-    rows, rejects = review_export_tables(frontier, captures, parsed_beers=pb, parsed_reviews=pr)
+    rows, rejects = review_tables(listed_urls(frontier, "beers").select("url", "seq"), pb, pr)
     kept = within_budget(rows, budget).select(*REVIEW_EXPORT_COLUMNS)
     _write_export(kept, rejects, out_dir, compression)
     for path in tmp:
@@ -319,14 +309,12 @@ def parsed_listed_beers(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     return materialize(E.parsed_beer_pages(captures, pages))
 
 
-def all_rejects(frontier: DataFrame, captures: DataFrame) -> DataFrame:
-    """Rejects of the beer, brewery, member and review exports; beer pages are parsed once."""
-    pb = parsed_listed_beers(frontier, captures)
-    _, beers = beer_export_tables(frontier, captures, pb)
+def list_rejects(frontier: DataFrame, captures: DataFrame, parsed_beers: DataFrame | None = None) -> DataFrame:
+    """Rejects of the beer, brewery and member exports: one row per listed URL that failed."""
+    _, beers = beer_export_tables(frontier, captures, parsed_beers)
     _, breweries = brewery_export_tables(frontier, captures)
     _, members = user_export_tables(frontier, captures)
-    _, reviews = review_export_tables(frontier, captures, parsed_beers=pb)
-    return beers.unionByName(breweries).unionByName(members).unionByName(reviews).select(*REJECT_COLUMNS)
+    return beers.unionByName(breweries).unionByName(members).select(*REJECT_COLUMNS)
 
 
 def reject_table(frontier: DataFrame, captures: DataFrame, out_path: str) -> DataFrame:
@@ -336,12 +324,9 @@ def reject_table(frontier: DataFrame, captures: DataFrame, out_path: str) -> Dat
     """
     spark = captures.sparkSession
     pb, pr, tmp = staged_review_parses(frontier, captures)
-    _, beers = beer_export_tables(frontier, captures, pb)
-    _, breweries = brewery_export_tables(frontier, captures)
-    _, members = user_export_tables(frontier, captures)
-    _, reviews = review_export_tables(frontier, captures, parsed_beers=pb, parsed_reviews=pr)
-    (beers.unionByName(breweries).unionByName(members).unionByName(reviews)
-     .select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(out_path))
+    _, reviews = review_tables(listed_urls(frontier, "beers").select("url", "seq"), pb, pr)
+    (list_rejects(frontier, captures, pb).unionByName(reviews.select(*REJECT_COLUMNS))
+     .write.mode("errorifexists").parquet(out_path))
     for path in tmp:
         files.remove_own(spark, path)
     return spark.read.parquet(out_path)

@@ -2,10 +2,11 @@
 
 A URL's page is its status-200 capture with the earliest ``fetched_at``, then
 the lowest attempt; URLs match after repeated slashes after the host are
-collapsed.  Retries, re-crawls and exact repeats are removed here, once,
-with a ``row_number() = 1`` filter that Spark turns into a partial per-URL
-limit before the shuffle, so repeated captures of a URL are dropped on the
-map side.  Filters on ``status`` and ``kind`` reach the Parquet scan.
+collapsed.  ``fetched_pages`` gives all such captures, with filters on
+``status`` and ``kind`` that reach the Parquet scan; ``first_captures`` picks
+one per URL with a ``row_number() = 1`` filter that Spark turns into a partial
+per-URL limit before the shuffle.  Jobs that parse pages parse between the
+two steps, so page bodies stay where they are read.
 """
 
 from __future__ import annotations
@@ -18,15 +19,13 @@ from pyspark.sql import functions as F
 from hopgrid.functions.urls import collapse_slashes
 
 
-def best_pages(captures: DataFrame, kinds: Sequence[str] | None = None,
-               urls: DataFrame | None = None) -> DataFrame:
-    """``url, kind, fetched_at, attempt, html``: one page per normalised URL.
+def fetched_pages(captures: DataFrame, kinds: Sequence[str] | None = None,
+                  urls: DataFrame | None = None) -> DataFrame:
+    """``url, kind, fetched_at, attempt, html`` of every status-200 capture, URLs normalised.
 
-    With ``urls`` (a DataFrame with a ``url`` column, such as a crawl plan)
-    only those URLs are resolved: the semi-join runs before the per-URL
-    choice, on the same key, so captures of other URLs never cross the
-    shuffle.  Without an ``html`` column (a log of fetch keys only) the
-    result has none.
+    With ``urls`` (a DataFrame with a ``url`` column, such as a list to
+    export) only captures of those URLs.  Without an ``html`` column (a log
+    of fetch keys only) the result has none.
     """
     c = captures.filter(F.col("status") == 200)
     if kinds:
@@ -35,10 +34,22 @@ def best_pages(captures: DataFrame, kinds: Sequence[str] | None = None,
     c = c.select(
         collapse_slashes(F.col("url")).alias("url"), "kind", "fetched_at", "attempt", *body
     )
-    if urls is not None:
-        c = c.join(urls.select("url"), "url", "left_semi")
+    return c if urls is None else c.join(urls.select("url"), "url", "left_semi")
+
+
+def first_captures(rows: DataFrame) -> DataFrame:
+    """One row per ``url``: the earliest ``fetched_at``, then the lowest ``attempt``."""
     w = Window.partitionBy("url").orderBy("fetched_at", "attempt")
-    return c.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def best_pages(captures: DataFrame, kinds: Sequence[str] | None = None,
+               urls: DataFrame | None = None) -> DataFrame:
+    """``url, kind, fetched_at, attempt, html``: one page per normalised URL.
+
+    For jobs whose output is the pages themselves, or that need no bodies.
+    """
+    return first_captures(fetched_pages(captures, kinds, urls))
 
 
 def listed_urls(frontier: DataFrame, list_name: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ touches a machine-local folder.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,13 +31,24 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move folder ``src`` to ``dst`` (which must not exist); True on success."""
+    """Move folder ``src`` to ``dst``; False, with nothing moved, when ``dst`` exists.
+
+    ``FileSystem.rename`` would move ``src`` inside an existing ``dst``;
+    ``FileContext.rename`` refuses, so of two racing commits one wins.
+    """
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    fs.mkdirs(d.getParent())
+    gateway, hadoop = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(s), fs.makeQualified(d),
+                       gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError:
+        if fs.exists(d):
+            return False
+        raise
+    return True
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

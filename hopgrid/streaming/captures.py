@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopgrid.functions.urls import collapse_slashes
 from hopgrid.operators import audit
 from hopgrid.operators import entities as E
 from hopgrid.sources import files
+from hopgrid.sources.captures import fetched_pages
 
 
 def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,12 +148,8 @@ def current_crawl_progress(spark: SparkSession, sink: str) -> DataFrame | None:
 # ------------------------------------------------------------------ reviews
 
 def _review_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
-    pages = (
-        batch.filter((F.col("status") == 200) & (F.col("kind") == "review"))
-        .select(collapse_slashes(F.col("url")).alias("url"), "fetched_at", "attempt", "html")
-        .dropDuplicates(["url", "fetched_at", "attempt"])
-    )
-    parsed = E.parsed_review_pages(pages)
+    parsed = E.parsed_review_captures(fetched_pages(batch, ["review"])).dropDuplicates(
+        ["url", "fetched_at", "attempt", "pos"])
     staged = f"{sink}/_parsed/{batch_id}-{uuid.uuid4().hex[:12]}"
     parsed.write.parquet(staged)
     p = batch.sparkSession.read.parquet(staged)

@@ -271,7 +271,8 @@ def test_frontier_reports_and_rejects(spark, captures):
     report = {r["list_name"]: tuple(r)[1:] for r in X.crawl_run_report(frontier, captures).collect()}
     assert report == {"beers": (3, 2, 1, 2, 1 / 3), "breweries": (2, 1, 1, 1, 0.5), "members": (2, 1, 1, 1, 0.5)}
 
-    rejects = {(r["list_name"], r["url"]): r["stage"] for r in X.all_rejects(frontier, captures).collect()}
+    table = X.reject_table(frontier, captures, X.fresh_run_dir(spark, "rejects"))
+    rejects = {(r["list_name"], r["url"]): r["stage"] for r in table.collect()}
     pages = beer + "7/?hideRatings=N&start="
     assert rejects == {
         ("beers", beer + "8/"): "parse", ("beers", beer + "9/"): "fetch",
@@ -279,7 +280,7 @@ def test_frontier_reports_and_rejects(spark, captures):
         ("reviews", beer + "8/"): "parse", ("reviews", beer + "9/"): "fetch",
         ("reviews", pages + "0"): "fetch", ("reviews", pages + "50"): "fetch",
     }
-    summary = X.run_summary(frontier, X.all_rejects(frontier, captures)).first()
+    summary = X.run_summary(frontier, X.list_rejects(frontier, captures)).first()
     assert (summary["requested"], summary["processed"], summary["failed"]) == (7, 3, 4)
 
 

@@ -1,5 +1,6 @@
 """Restartable review export and the beer-profile upsert."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -18,7 +19,42 @@ def _text_rows(df):
     return sorted(tuple(r) for r in csvfiles.export_text(df).collect())
 
 
-def test_restarted_export_equals_one_run(spark, scratch):
+class Stopped(Exception):
+    """Raised in place of a commit, as if the run had been stopped there."""
+
+
+def _stopped_after(monkeypatch, commits, run):
+    commit, left = R._commit, [None] * commits
+
+    def limited(*args):
+        if not left:
+            raise Stopped
+        left.pop()
+        commit(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "_commit", limited)
+        with pytest.raises(Stopped):
+            run()
+
+
+def test_units_read_only_parsed_tables(spark, scratch):
+    frontier, captures = _inputs(spark)
+    R.export_reviews_restartable(frontier, captures, f"{scratch}/out")
+    for df in R._unit_tables(captures, f"{scratch}/out/_parsed", 0):
+        read = set(df.inputFiles())
+        assert read and all("/_parsed/" in name for name in read)
+
+
+def test_second_commit_to_a_folder_is_refused(spark, scratch):
+    for name in ("first", "second", "final"):
+        spark.range(1).write.parquet(f"{scratch}/{name}")
+    assert not files.rename(spark, f"{scratch}/first", f"{scratch}/final")
+    assert files.rename(spark, f"{scratch}/second", f"{scratch}/new/place")
+    assert "first" in files.child_names(spark, scratch) and "first" not in files.child_names(spark, f"{scratch}/final")
+
+
+def test_restarted_export_equals_one_run(spark, scratch, monkeypatch):
     frontier, captures = _inputs(spark)
     want = _text_rows(X.export_reviews(frontier, captures, f"{scratch}/once"))
     want_rejects = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/once/rejects").collect())
@@ -32,11 +68,13 @@ def test_restarted_export_equals_one_run(spark, scratch):
 
     out = f"{scratch}/restartable"
     run = dict(beers_per_unit=3, files_per_group=1)
-    # A first run stopped after one group of pages: nothing is exported yet.
-    assert R.export_reviews_restartable(frontier, split, out, max_groups=1, **run).count() == 0
+    # A first run stopped after the beers and one group of pages: nothing is exported yet.
+    _stopped_after(monkeypatch, 3, lambda: R.export_reviews_restartable(frontier, split, out, **run))
     assert len(files.child_names(spark, f"{out}/_parsed/reviews")) == 1
-    # A second run stopped after one unit of beers.
-    R.export_reviews_restartable(frontier, split, out, max_units=1, **run)
+    assert R.committed_rows(spark, out).count() == 0
+    # A second run stopped after the other groups and one unit of beers.
+    groups = len(split.inputFiles())
+    _stopped_after(monkeypatch, groups, lambda: R.export_reviews_restartable(frontier, split, out, **run))
     units = int(files.child_names(spark, f"{out}/_units")[0])
     assert units > 2
     assert len(files.child_names(spark, f"{out}/units")) == 1
@@ -44,7 +82,7 @@ def test_restarted_export_equals_one_run(spark, scratch):
     leftover = f"{out}/_staging/unit-1-stopped/data"
     spark.createDataFrame([("junk",)], "beer_url string").write.csv(leftover)
     # Two restarts: one more unit, then the rest; committed work is not redone.
-    R.export_reviews_restartable(frontier, split, out, max_units=1, **run)
+    _stopped_after(monkeypatch, 1, lambda: R.export_reviews_restartable(frontier, split, out, **run))
     got = R.export_reviews_restartable(frontier, split, out, **run)
     assert len(files.child_names(spark, f"{out}/units")) == units
     assert _text_rows(got) == want

@@ -5,7 +5,7 @@ import pytest
 from conftest import data_dir
 from hopgrid import jobs
 
-PYTHON_NODES = ("MapInPandas", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = ("MapInPandas", "MapInArrow", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 
 
 def _plan(df):
@@ -29,6 +29,23 @@ def test_page_jobs_filter_at_the_scan(spark):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("name", ["review_rows", "reviews_by_beer", "beer_catalog", "member_review_activity"])
+def test_page_bodies_are_not_shuffled(spark, name):
+    shuffles = getattr(jobs, name)(spark, data_dir("0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in shuffles
+    for line in shuffles.splitlines():
+        assert not ("Window" in line and "html" in line), line
+    plan = jobs.review_rows(spark, data_dir("0.001"))._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert text.index("Exchange") < text.index("MapInArrow")  # plans print from the last step to the first
+
+
+@pytest.mark.parametrize("name, pages", [("user_profiles", 1), ("user_attribute_pivot", 1), ("style_score_summary", 5)])
+def test_each_page_kind_is_parsed_once(spark, name, pages):
+    # The style summary reads the index, listing headers, listing links, beers and reviews.
+    assert _plan(getattr(jobs, name)(spark, data_dir("0.001"))).count("MapInArrow") == pages
+
+
 def test_ranking_cutoff_reaches_the_scan(spark):
     # Average precision only needs ranks up to the cutoff: that filter runs at the
     # scan, before rows are de-duplicated and shuffled.
