@@ -30,7 +30,10 @@ LEXICON, LEAST_ODDS = 20_000, 8.0
 BEGINNINGS, NEAR = range(3, 9), 5
 THRESHOLD = 0.7
 #: Tokens that a task remembers; beyond it, it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
+
+#: Terms that a task counts before it passes their counts on.
+TERMS_HELD = 1 << 18
 
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine ihr euch sie tu te toi ton ta tes vous votre vos tú ti usted ustedes vosotros".split()
@@ -143,7 +146,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 
         for text, toxic in rows(batches):
             seen[toxic].update({""}.union(*(terms(plain(token)) for token in set((text or "").split()))))
-            if len(seen[0]) + len(seen[1]) > 1_000_000:
+            if len(seen[0]) + len(seen[1]) > TERMS_HELD:
                 yield counted()
         yield counted()
 
