@@ -105,6 +105,27 @@ def test_repeated_passages_leave_the_rest_alone(docs, none):
     assert linechunks.without_repeated_passages(none).count() == 0
 
 
+def test_short_passages_go_whole_whatever_stands_around_them(spark):
+    texts, expected = [], {}
+    for n in range(40):
+        size = 2 + n % 4
+        passage = " ".join(f"Passage {n} has a sentence {k} with just enough words in it." for k in range(size))
+        texts += [(n, f"Opening {n} here. {passage} Closing {n} there."), (100 + n, f"Other start {n}!\n{passage}\nOther end {n}.")]
+        expected |= {n: (texts[-2][1], 0), 100 + n: (f"Other start {n}!\nOther end {n}.", size)}
+    line = "The same line of eleven words comes again and again here."
+    texts.append((200, "\n".join([line] * 6)))
+    expected[200] = (f"{line}\n{line}\n", 4)
+    found = linechunks.without_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in found.collect()} == expected
+
+
+def test_passages_under_one_hash_are_told_apart_by_their_text(spark):
+    pieces = [(1, 0, 0, 2, 7, "a"), (2, 0, 0, 2, 7, "b"), (3, 0, 4, 6, 7, "b"), (4, 0, 0, 3, 8, "c"), (5, 0, 1, 4, 8, "c")]
+    pieces = spark.createDataFrame(pieces, "key_id long, key_text long, start int, end int, hash long, passage string")
+    found = {r["key_id"]: [tuple(s) for s in r["removed_lines"]] for r in linechunks.repeated_lines(pieces).collect()}
+    assert found == {3: [(4, 6)], 5: [(1, 4)]}
+
+
 def test_contaminated_documents_and_the_rest(spark, docs, none):
     tests = [(1, PASSAGE), (0, PASSAGE.upper()), (2, "too short"), (3, None), (None, PASSAGE), (4, "words that no text has at all in it")]
     tests = spark.createDataFrame(tests, "item_id long, text string")

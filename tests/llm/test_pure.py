@@ -119,11 +119,22 @@ def test_line_chunks_keep_every_character_and_cut_passages_alike():
     passage = " ".join(f"Sentence number {n} of a passage." for n in range(12))
     a, b = f"Start here.\n{passage}\nEnd.", f"Quite other words. And more. {passage} Nothing."
     assert "".join(a[x:y] for x, y, _ in linechunks.chunks(a)) == a
-    shared = {tuple(lines) for *_, lines in linechunks.chunks(a)} & {tuple(lines) for *_, lines in linechunks.chunks(b)}
-    assert sum(map(len, shared)) >= 8
+    shared = {line for *_, line in linechunks.chunks(a)} & {line for *_, line in linechunks.chunks(b)}
+    assert len(shared) == 12
     assert linechunks.chunks("") == []
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 25), max_size=12))
+def test_shortest_passages_make_up_every_longer_one(sizes):
+    lines = [" ".join("w" * size) for size in sizes]
+    found = linechunks.shortest_passages(lines)
+    for a in range(len(lines)):
+        for b in range(a + 1, len(lines) + 1):
+            inside = {n for x, y in found if a <= x and y <= b for n in range(x, y)}
+            assert inside == (set(range(a, b)) if b - a >= linechunks.LINES and sum(sizes[a:b]) >= linechunks.WORDS else set())
+
+
 def test_anchors_bring_all_near_halves_together():
     rng = np.random.default_rng(1)
     patterns = simhash._patterns(2)
