@@ -5,7 +5,9 @@ shorter strings in them.  The corpus is cut into the fragments over which that
 hash stays the same; only fragments whose hash occurs again can hold repeats.
 Where a hash has different fragments, they meet in one task, where a suffix
 array puts equal strings next to each other and so shows where each occurs
-first.  A fragment that is the only one of its hash needs no order.
+first.  A fragment that is the only one of its hash needs no order.  Where a
+frequent line gives one hash more fragments than a task should hold, their
+strings of ``length`` bytes are dealt out by hashes of their own instead.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from hopgrid.llm.common import bit_tables, document_keys, has_bit, map_batches,
 
 #: Bytes of the short strings that are hashed, and of text that is put in order at a time.
 GRAM, SORTED_BYTES = 32, 1 << 12
+#: Bytes of fragments under one hash, copies included, up to which they meet in one task.
+CROWDED_BYTES = 1 << 18
 #: Bits of the tables that tell hashes which occur again from others: 4 MB each, whatever the corpus.
 FILTER_BITS = 25
 
@@ -173,23 +177,46 @@ _PLACE = pa.struct([("key_id", pa.int64()), ("key_text", pa.int64()), ("start",
 
 
 def _recurring(texts: DataFrame, length: int) -> list[np.ndarray]:
-    """Two tables of ``FILTER_BITS`` bits: fragment hashes that may hold repeats, and those whose fragments differ.
+    """Three tables of ``FILTER_BITS`` bits: fragment hashes that may hold repeats, those whose fragments differ, and crowded ones.
 
-    Other hashes can share a bit; their fragments are looked at in vain.
+    Other hashes can share a bit; their fragments are looked at in vain, or string by string without need.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (text,) in rows(batches):
-            found = [(key, xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63), again) for key, a, b, again in fragments(text, length)]
+            found = [(key, xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63), again, b - a) for key, a, b, again in fragments(text, length)]
             if found:
-                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.bool_()), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "again"])
+                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.bool_(), pa.int32()), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "again", "size"])
 
-    keys = map_batches(texts, read, "key bigint, digest bigint, again boolean").groupBy("key").agg(
-        F.count("*").alias("n"), F.max("again").alias("again"), (F.min("digest") != F.max("digest")).alias("differ")
+    keys = map_batches(texts, read, "key bigint, digest bigint, again boolean, size int").groupBy("key").agg(
+        F.count("*").alias("n"), F.max("again").alias("again"), (F.min("digest") != F.max("digest")).alias("differ"), F.sum("size").alias("size")
     )
     keys = keys.where("n > 1 or again")
-    return bit_tables(keys, FILTER_BITS, F.lit(True), F.col("differ") | F.col("again"))
+    differ = F.col("differ") | F.col("again")
+    return bit_tables(keys, FILTER_BITS, F.lit(True), differ, differ & (F.col("size") > CROWDED_BYTES))
+
+
+def _repeats_by_string(pieces: DataFrame, length: int) -> DataFrame:
+    """``key_id, key_text, start`` of the strings of ``length`` bytes in ``place, text`` that occur earlier.
+
+    Strings are told apart by hashes of 128 bits, so those of one fragment spread over all tasks.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, text in rows(batches):
+            for low in range(0, len(text) - length + 1, 1 << 16):
+                places = range(low, min(low + (1 << 16), len(text) - length + 1))
+                digests = b"".join([xxhash.xxh3_128_digest(text[at:at + length]) for at in places])
+                high, rest = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
+                same = np.ones(len(places), np.int64)
+                columns = [high, rest, same * place["key_id"], same * place["key_text"], np.array(places, np.int32) + np.int32(place["start"])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["high", "rest", "key_id", "key_text", "start"])
+
+    strings = map_batches(pieces.select("place", "text"), spread, "high bigint, rest bigint, key_id bigint, key_text bigint, start int")
+    place = F.struct("key_id", "key_text", "start")
+    first = strings.groupBy("high", "rest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return strings.join(staged(first, "first-strings"), ["high", "rest"]).where(place > F.col("first")).select("key_id", "key_text", "start")
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -204,7 +231,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, differing = tables.value
+        listed, differing, crowded = tables.value
         for key_id, key_text, text in rows(batches):
             found = []
             for key, a, b, _ in fragments(text, length):
@@ -212,11 +239,11 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                     piece = text[a:b]
                     found.append((
                         key, xxhash.xxh3_64_intdigest(piece) - (1 << 63), {"key_id": key_id, "key_text": key_text, "start": a},
-                        b - a, piece if has_bit(differing, key) else None,
+                        b - a, has_bit(crowded, key), piece if has_bit(differing, key) else None,
                     ))
             if found:
-                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), _PLACE, pa.int32(), pa.binary()), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "place", "size", "text"])
+                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), _PLACE, pa.int32(), pa.bool_(), pa.binary()), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "place", "size", "crowded", "text"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -257,17 +284,23 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     tables = docs.sparkSession.sparkContext.broadcast(_recurring(texts.select("text"), length))
     place = "struct<key_id:bigint,key_text:bigint,start:int>"
     pieces = staged(
-        map_batches(texts.select("key_id", "key_text", "text"), cut, f"key bigint, digest bigint, place {place}, size int, text binary"),
+        map_batches(texts.select("key_id", "key_text", "text"), cut, f"key bigint, digest bigint, place {place}, size int, crowded boolean, text binary"),
         "fragments",
     )
     # Equal fragments are one from here on, at their first place.
     alone = pieces.where("text is null").groupBy("key", "digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    differing = pieces.where("text is not null").groupBy("key", "digest").agg(F.min(F.struct("place", "text")).alias("first"))
+    differing = pieces.where("text is not null and not crowded").groupBy("key", "digest").agg(F.min(F.struct("place", "text")).alias("first"))
+    crowded = staged(
+        pieces.where("text is not null and crowded").groupBy("key", "digest").agg(F.min(F.struct("place", "text")).alias("first"), F.count("*").alias("n"))
+        .select("key", "digest", "first.*", "n"),
+        "crowded-fragments",
+    )
     spans = "array<struct<start:int,stop:int>>"
     judged = map_batches(
         differing.select("key", "digest", "first.*").repartition("key").sortWithinPartitions("key"), judge,
         f"key bigint, digest bigint, first {place}, spans {spans}",
     )
+    alone = alone.union(crowded.select("key", "digest", "place", "n"))
     judged = staged(
         judged.union(alone.where("n > 1").select("key", "digest", "first", F.array().cast(spans))), "judged-fragments"
     )
@@ -276,7 +309,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     lost = pieces.drop("text").join(judged, ["key", "digest"]).select(
         "place.*", F.when(F.col("place") == F.col("first"), F.col("spans")).otherwise(copy).alias("spans")
     )
-    lost = lost.where(F.size("spans") > 0).groupBy("key_id", "key_text").agg(
+    string = F.array(F.struct(F.lit(0).alias("start"), F.lit(length).alias("stop")))
+    lost = lost.where(F.size("spans") > 0).union(_repeats_by_string(crowded, length).select("*", string)).groupBy("key_id", "key_text").agg(
         F.flatten(F.collect_list(F.transform("spans", lambda s: F.struct(
             (s["start"] + F.col("start")).alias("start"), (s["stop"] + F.col("start")).alias("stop")
         )))).alias("spans")

@@ -93,6 +93,27 @@ def test_repeated_strings_go_once_each(docs, none):
     assert suffixes.without_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("bound", [0, 2000, 1 << 18])
+def test_a_frequent_line_is_spread_without_losing_repeats(spark, monkeypatch, bound):
+    monkeypatch.setattr(suffixes, "CROWDED_BYTES", bound)
+    line = "This made-up notice stands in each and every one of the texts."
+    around = lambda n: hashlib.sha256(str(n).encode()).hexdigest()
+    texts = [around(n) + line + around(-n % 7 - 9) + "ab" * (n % 5 * 40) for n in range(60)]
+    texts += [texts[3], around("x") + texts[4][20:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    crowded = suffixes._recurring(docs.select(F.col("text").cast("binary")), 100)[2]
+    assert crowded.any() == (bound < 1 << 18)
+    seen, expected = set(), {}
+    for n, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - 99):
+            if text[at:at + 100] in seen:
+                gone.update(range(at, at + 100))
+            seen.add(text[at:at + 100])
+        expected[n] = "".join(c for at, c in enumerate(text) if at not in gone)
+    assert {r["doc_id"]: bytes(r["text"]).decode() for r in suffixes.without_repeats(docs).collect()} == expected
+
+
 def test_repeated_passages_leave_the_rest_alone(docs, none):
     found = linechunks.without_repeated_passages(docs)
     assert set(found.columns) == set(docs.columns)
