@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgrid.llm import chat, contamination, linechunks, packing, simhash, suffixes, tokenfile, toxicity, unigram, vectors
+from hopgrid.llm.common import staged
 from hopgrid.session import scratch_path
 from hopgrid.sources.tables import read_table
 
@@ -50,15 +51,26 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A place in a window of 2,048 tokens for every document, copies and sources kept apart."""
-    return pack_documents(read_table(spark, sf_dir, "documents"))
+    """A place in a window of 2,048 tokens for every document, near copies and sources kept apart."""
+    docs = read_table(spark, sf_dir, "documents")
+    # Texts stand for themselves here, as ids can be missing or repeat.
+    near = simhash.near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text"), size=3, max_distance=3)
+    return pack_documents(docs, clusters=near.select(F.col("doc_id").alias("cluster"), "component_id").distinct())
+
 
+def pack_documents(docs: DataFrame, capacity: int = 2048, clusters: DataFrame | None = None) -> DataFrame:
+    """Pack ``doc_id, text, source`` by token counts.
 
-def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Pack ``doc_id, text, source`` by token counts; texts with equal hashes are one cluster."""
+    Texts with equal hashes are one cluster, or those with equal
+    ``component_id`` where ``clusters`` names one for each hash ``cluster``.
+    """
     vocabulary = unigram.sentencepiece_vocabulary(_tokenizer("piece_bpe_32k.model"))
     texts = docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text")
-    return packing.pack(unigram.with_token_counts(texts, vocabulary, into="length"), capacity)
+    counted = unigram.with_token_counts(texts, vocabulary, into="length")
+    if clusters is not None:
+        counted = staged(counted, "token-counts").join(staged(clusters, "clusters"), "cluster", "left")
+        counted = counted.select("doc_id", "source", F.col("component_id").alias("cluster"), "length")
+    return packing.pack(counted, capacity)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

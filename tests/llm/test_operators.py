@@ -169,6 +169,13 @@ def test_token_counts_and_packing_keep_all_rows(docs, none):
         packing.pack(docs, 0)
 
 
+def test_near_copies_get_windows_of_their_own(spark, tmp_path):
+    texts = [(1, PASSAGE, "a"), (2, PASSAGE.upper(), "b"), (None, PASSAGE.lower(), "c"), (4, PASSAGE, "d"), (4, None, "e")]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = queries.packed_windows(spark, str(tmp_path)).where("length > 0").collect()
+    assert len(packed) == len({r["bin_id"] for r in packed}) == 4
+
+
 def test_nearest_vectors_ignore_unusable_ones(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [float("nan"), 1.0]), (7, [None, 1.0]),
             (8, [1.0]), (9, [-1.0, 2.0]), (None, [5.0, 5.0]), (10, [])]
