@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgrid.llm import chat, contamination, linechunks, packing, simhash, suffixes, tokenfile, toxicity, unigram, vectors
+from hopgrid.llm import (
+    bytepairs, centroids, chat, contamination, lexical, linechunks, packing, simhash, suffixes, tokenfile, toxicity, unigram, vectors,
+)
 from hopgrid.llm.common import staged
 from hopgrid.session import scratch_path
 from hopgrid.sources.tables import read_table
@@ -103,3 +105,23 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("text") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 documents that match each text of the benchmark best, by their terms."""
+    return lexical.search(read_table(spark, sf_dir, "benchmark"), read_table(spark, sf_dir, "documents"), k=10)
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 8 clusters, after 10 rounds."""
+    return centroids.clusters_with_inertia(read_table(spark, sf_dir, "embeddings"), k=8, rounds=10, dimensions=64)
+
+
+def byte_pair_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the text read back from them."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    tokens = bytepairs.encoded(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return bytepairs.decoded(tokens, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
