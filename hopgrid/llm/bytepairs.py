@@ -28,13 +28,13 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: No word goes on across a space that stands before another character than white space.
 _SPACE = re.compile(r" (?=\S)")
 #: Stretches of text whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 3 << 18
+REMEMBERED = 1 << 19
 #: Bytes of text, or of ids, handled at a time.
-SLICE = 1 << 22
+SLICE = 1 << 21
 #: Words with more bytes are contracted by a heap, as the query keeps the rows of every step.
 LONG = 256
 #: Rows of all steps that one query may make.
-ROWS = 1 << 22
+ROWS = 1 << 20
 
 CONTRACT_PAIRS_SQL = """
 WITH RECURSIVE state AS (
@@ -178,25 +178,31 @@ def codec(ranks: bytes) -> Codec:
     return Codec(ranks)
 
 
-def _column_by_slices(df: DataFrame, ranks_path: str, source: str, into: str, convert: str) -> DataFrame:
-    """``df`` with the binary column ``into`` that a codec's method makes of ``source``, some MB at a time."""
+def _converted(df: DataFrame, ranks_path: str, source: str, **steps: str) -> DataFrame:
+    """``df`` with binary columns that a codec's methods make, each of the one before and the first of ``source``.
+
+    All are made in one pass, some MB at a time.
+    """
     with open(ranks_path, "rb") as file:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())  # a tokenizer's file, a few MB
-    kept = [F.col(f"`{c}`") for c in df.columns if c != into]
-    given = df.select(*kept, F.col(source).alias(into))
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in steps]
+    given = df.select(*kept, F.col(source).alias("given"))
 
-    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        method = getattr(codec(ranks.value), convert)
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(batch.num_columns - 1)
             sizes = np.cumsum([len(v.as_buffer()) if v.is_valid else 0 for v in values])
             for _, rows in _grouped(range(batch.num_rows), sizes // SLICE):
                 part = batch.slice(rows[0], len(rows))
-                made = pa.array(method(part.column(part.num_columns - 1).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], [*part.schema.names[:-1], into])
+                *columns, made = part.columns
+                made = made.to_pylist()
+                for method in steps.values():
+                    made = getattr(codec(ranks.value), method)(made)
+                    columns.append(pa.array(made, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], *steps])
 
-    schema = df.select(*kept, F.lit(None).cast("binary").alias(into)).schema
-    return map_batches(given, convert_batches, schema)
+    schema = df.select(*kept, *(F.lit(None).cast("binary").alias(name) for name in steps)).schema
+    return map_batches(given, convert, schema)
 
 
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -207,9 +213,14 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     missing or empty text has no ids; a column ``ids`` is replaced, all others
     and all rows stay as they are.
     """
-    return _column_by_slices(docs, ranks_path, "text", "ids", "encode")
+    return _converted(docs, ranks_path, "text", ids="encode")
 
 
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """``tokens`` with ``decoded``: the bytes that their ``ids`` stand for, none for missing ids."""
-    return _column_by_slices(tokens, ranks_path, "ids", "decoded", "decode")
+    return _converted(tokens, ranks_path, "ids", decoded="decode")
+
+
+def encoded_and_decoded(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``docs`` with ``ids`` and the bytes ``decoded`` from them, in one pass that loads the vocabulary once."""
+    return _converted(docs, ranks_path, "text", ids="encode", decoded="decode")

@@ -120,8 +120,7 @@ def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_pair_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the text read back from them."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    tokens = bytepairs.encoded(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    return bytepairs.decoded(tokens, ranks).select(
+    return bytepairs.encoded_and_decoded(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
