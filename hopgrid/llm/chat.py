@@ -26,7 +26,8 @@ TURNS = (
     "{% if message.role == 'assistant' %}{% generation %}{{ message.text | escape('#<') }}{% endgeneration %}"
     "{% else %}{{ message.text | escape('#<') }}{% endif %}</turn>\n{% endfor %}"
 )
-_TURN = re.compile(r"### ((?:[^\\:]+|\\.)*): ((?:[^\\<]+|\\.)*)</turn>\n", re.DOTALL)
+# Possessive, so that a turn whose end is still to come fails at once.
+_TURN = re.compile(r"### ((?:[^\\:]++|\\.)*+): ((?:[^\\<]++|\\.)*+)</turn>\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 FORMATTED = "conv_id bigint, segment int, text string, generated array<struct<start:int,stop:int>>"

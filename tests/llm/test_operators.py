@@ -46,6 +46,16 @@ def test_chat_round_trip_with_control_strings(spark):
     assert queries.chat_digests(table.limit(0)).count() == 0
 
 
+def test_long_plain_turns_are_read_back_across_segments(spark):
+    """Each text fills a segment, whose last turn has no end mark yet."""
+    said = ["plain words " * 2000, "more of them " * 2000]
+    table = spark.createDataFrame([(1, 0, "user", said[0]), (1, 1, "assistant", said[1])], "conv_id long, turn int, role string, text string")
+    cut = chat.format_conversations(table, segment_chars=1000)
+    found = chat.conversation_digests(cut).first()
+    assert cut.count() > 1 and found["n_turns"] == 2
+    assert found["turns_sha256"] == hashlib.sha256(f"user\n{said[0]}\nassistant\n{said[1]}\n".encode()).hexdigest()
+
+
 def test_near_duplicates(docs, none):
     found = [(r["doc_id"], r["fingerprint"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()]
     assert len(found) == len(TEXTS)
