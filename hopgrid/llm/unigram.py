@@ -32,19 +32,20 @@ class PieceCounter:
     Of equal sums that end at the same character, the one whose last piece is
     longest stays.  A character that is no piece is unknown; unknown
     characters in a row are one piece, or one for each UTF-8 byte where the
-    vocabulary has all of ``<0x00>`` to ``<0xFF>``.
+    vocabulary has all of ``<0x00>`` to ``<0xFF>``; those stand for bytes and
+    never match text.
     """
 
     def __init__(self, vocabulary: Sequence[tuple[str, float]]):
+        bytes_ = {f"<0x{byte:02X}>" for byte in range(256)}
+        self.by_bytes = bytes_ <= {piece for piece, _ in vocabulary}
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary:
-            if piece:
+            if piece and not (self.by_bytes and piece in bytes_):
                 self.automaton.add_word(piece, (len(piece), score))
         if len(self.automaton):
             self.automaton.make_automaton()
         self.unknown = min((score for _, score in vocabulary), default=0.0) - UNKNOWN_PENALTY
-        pieces = {piece for piece, _ in vocabulary}
-        self.by_bytes = all(f"<0x{byte:02X}>" in pieces for byte in range(256))
         self.counts: dict[str, int] = {}
 
     def count(self, text: str | None) -> int:
@@ -53,16 +54,15 @@ class PieceCounter:
             return 0
         text = text.replace(" ", SPACE)
         words = text[text.startswith(SPACE):].split(SPACE)
-        counts, total = self.counts, 0
-        for word in words:
-            n = counts.get(word)
-            if n is None:
-                n = self.count_word(SPACE + word)
-                if len(word) < 64:
-                    if len(counts) >= REMEMBERED:
-                        counts.clear()
-                    counts[word] = n
-            total += n
+        counts = self.counts
+        if len(counts) > REMEMBERED:
+            counts.clear()
+        new = set(words).difference(counts)
+        counts.update((word, self.count_word(SPACE + word)) for word in new)
+        total = sum(map(counts.__getitem__, words))
+        for word in new:
+            if len(word) >= 64:
+                del counts[word]
         return total
 
     def count_word(self, word: str) -> int:
@@ -98,17 +98,18 @@ def counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:
 
 
 def sentencepiece_vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a SentencePiece model file."""
+    """Pieces and scores of a SentencePiece model file, without those that never stand for text, like ``</s>``."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    ids = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)))
+    return [(model.id_to_piece(i), model.get_score(i)) for i in ids]
 
 
 def with_token_counts(docs: DataFrame, vocabulary: Sequence[tuple[str, float]], text: str = "text", into: str = "n_tokens") -> DataFrame:
     """Every row of ``docs`` without its text, with the number of pieces of its whole text in ``into``.
 
-    The vocabulary is a model's, not the corpus's, and travels with the tasks.
+    Missing and empty texts have 0 pieces.  The vocabulary is a model's, not the corpus's, and travels with the tasks.
     """
     vocabulary = tuple(vocabulary)
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, into)]

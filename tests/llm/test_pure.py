@@ -78,6 +78,15 @@ def test_piece_counts_equal_the_tokenizer(text, by_bytes):
     assert unigram.PieceCounter(vocabulary).count(text) == len(model.encode(text).ids)
 
 
+def test_control_and_byte_pieces_count_as_plain_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = unigram.sentencepiece_vocabulary(path)
+    assert not {"<s>", "</s>", "<unk>"} & {piece for piece, _ in vocabulary}
+    counter = unigram.PieceCounter(vocabulary)
+    assert counter.count("old</s>price") == counter.count("old") + counter.count_word("</s>price")
+    assert counter.count_word("</s>") > 1 and counter.count_word("<0x41>") > 1
+
+
 def test_word_cache_gives_the_ids_of_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
