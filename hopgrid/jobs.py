@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgrid.operators import audit, entities, geocode, ranking, sampling
+from hopgrid.operators import audit, effects, entities, geocode, ranking, recommend, sampling
 from hopgrid.operators import pages as page_readers
 from hopgrid.operators.extract import extract_first_records as read_first
 from hopgrid.operators import frontier as frontier_jobs
-from hopgrid.plans import catalog, export, restartable, upsert
+from hopgrid.plans import catalog, database, export, restartable, upsert
 from hopgrid.session import materialize
 from hopgrid.sources import captures as capture_source
 from hopgrid.sources import csvfiles
@@ -310,6 +310,22 @@ def member_style_preferences(spark: SparkSession, folder: str) -> DataFrame:
     return audit.member_style_preferences(catalog.beer_catalog(cap), catalog.reviews_by_beer(cap))
 
 
+def recommend_beers(spark: SparkSession, folder: str, cutoff: str = "2014-09-01 00:00:00", n: int = 10) -> DataFrame:
+    """Each member's ``n`` best beers not yet rated, learned from ratings before ``cutoff``, with later ratings as outcomes."""
+    return recommend.recommend_beers(recommend.member_ratings(catalog.reviews_by_beer(_captures(spark, folder))), cutoff, n)
+
+
+def beer_adjusted_scores(spark: SparkSession, folder: str, regularisation: float = 10.0) -> DataFrame:
+    """Per beer: ratings, mean score, and the score corrected for how its reviewers rate in general."""
+    reviews = catalog.reviews_by_beer(_captures(spark, folder))
+    return effects.adjusted_scores(recommend.member_ratings(reviews), regularisation)
+
+
+def harvest_database(spark: SparkSession, folder: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Six linked tables from the crawl, written below ``target`` (by default a fresh folder); rows and broken links of each."""
+    return database.harvest_database(_captures(spark, folder), target or export.fresh_run_dir(spark, "database"), strict)
+
+
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One typed profile row per captured member page."""
     return entities.user_profiles(_captures(spark, folder))

@@ -70,6 +70,12 @@ def style_taxonomy(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
     )
 
 
+def style_taxonomy_rejects(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
+    """The style index page, if it could not be read."""
+    rows = _index_rows(captures, base)
+    return _reject(rows.filter(F.col("error").isNotNull()), "parse", F.col("error"))
+
+
 # ------------------------------------------------------------------ listings
 
 def _listing_pages(captures: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ that only parsed fields, never page bodies, cross the shuffle.
 Page bodies travel to Python in Arrow batches.  Bodies of many kilobytes are
 best sent in small ones: set ``spark.sql.execution.arrow.maxBytesPerBatch``
 or ``maxRecordsPerBatch`` on the session where worker memory is short.
+
+A log in a few small files is read by fewer tasks than the cluster has cores.
+Its pages are dealt out before they are parsed; those of a large log are not.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import types as T
 
 from hopgrid.session import ship_package
 from hopgrid.sources.captures import first_captures
+from hopgrid.sources.files import total_bytes
 
 _TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "int": T.IntegerType(),
           "bigint": T.LongType()}
@@ -53,6 +57,19 @@ def _read_page(reader: Callable, html: str | None) -> tuple[str | None, list[dic
     return None, [result] if isinstance(result, dict) else list(result or [])
 
 
+# Bytes of compressed log that are worth a task of their own.
+TASK_BYTES = 32 << 20
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """``pages`` over all cores, where their files are too few and too small to give each core a part."""
+    spark, files = pages.sparkSession, pages.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores or total_bytes(spark, files) >= cores * TASK_BYTES:
+        return pages
+    return pages.repartition(cores, *(c for c in ("url", "fetched_at") if c in pages.columns))
+
+
 def _parse_pages(pages: DataFrame, reader: Callable, fields: T.StructType,
                  keep: Sequence[str], html_col: str) -> DataFrame:
     """One row per page: the ``keep`` columns, ``error`` and its ``records``."""
@@ -72,7 +89,7 @@ def _parse_pages(pages: DataFrame, reader: Callable, fields: T.StructType,
 
     schema = T.StructType([*(pages.schema[c] for c in kept), T.StructField("error", T.StringType()),
                            T.StructField("records", T.ArrayType(fields))])
-    return pages.select(*kept, html_col).mapInArrow(run, schema)
+    return spread(pages.select(*kept, html_col)).mapInArrow(run, schema)
 
 
 def _one_row_per_record(parsed: DataFrame, fields: T.StructType, keep: Sequence[str]) -> DataFrame:

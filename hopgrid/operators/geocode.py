@@ -88,15 +88,17 @@ def read_coordinates(response: Column, way: Column, mapbox_type: Column) -> Colu
         .when(mapbox_type == "map_id", m_pt["lon"])
         .when(mapbox_type == "api_key", F.get(k_xy, 0))
     )
-    # As the only item of a list, text after the value shows; JSON functions ignore it otherwise.
-    alone = F.json_array_length(F.concat(F.lit("["), response, F.lit("]"))) == 1
+    # JSON functions ignore text after a value.  Inside a list it shows, unless it closes the list, and then it shows inside an object.
+    alone = (F.json_array_length(F.concat(F.lit("["), response, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"value":'), response, F.lit("}")))) == 1)
+    finite = lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))  # NaN is greater than infinity
     readable = F.get_json_object(response, "$").isNotNull() & F.coalesce(alone, F.lit(False))
     error = (
         F.when(~way.isin("google", "mapbox") | way.isNull(), F.lit("unsupported provider"))
         .when((way == "mapbox") & (~mapbox_type.isin("map_id", "api_key") | mapbox_type.isNull()),
               F.lit("unsupported type"))
         .when(~readable | response.isNull(), F.lit("unreadable response"))
-        .when(lat.isNull() | lon.isNull(), F.lit("no result"))
+        .when(~finite(lat) | ~finite(lon), F.lit("no result"))
     )
     return F.struct(
         F.when(error.isNull(), lat).alias("lat"), F.when(error.isNull(), lon).alias("lon"), error.alias("error")
