@@ -329,6 +329,19 @@ def test_start_offset_of_odd_urls(spark):
 
 def test_text_after_a_geocoder_response_is_unreadable(spark):
     good = '{"results":[{"geometry":{"location":{"lat":1.5,"lng":2.5}}}]}'  # made up
-    rows = spark.createDataFrame([(good,), (good + " and more",), (good + "{}",)], "response string")
+    after = [" and more", "{}", "] junk", "} junk", ", {}", ', "a": 1']
+    rows = spark.createDataFrame([(good,), *((good + more,) for more in after)], "response string")
     found = rows.select(geocode.read_coordinates(F.col("response"), F.lit("google"), F.lit(None).cast("string")).alias("c")).select("c.*").collect()
-    assert [(r["lat"], r["error"]) for r in found] == [(1.5, None)] + [(None, "unreadable response")] * 2
+    assert [(r["lat"], r["error"]) for r in found] == [(1.5, None)] + [(None, "unreadable response")] * len(after)
+
+
+def test_coordinates_must_be_finite_numbers(spark):
+    shape = '{"results":[{"geometry":{"location":{"lat":%s,"lng":2.5}}}]}'  # made up
+    rows = spark.createDataFrame([(shape % value,) for value in ('"NaN"', '"Infinity"', "null", "1e999")], "response string")
+    found = rows.select(geocode.read_coordinates(F.col("response"), F.lit("google"), F.lit(None).cast("string")).alias("c")).select("c.*").collect()
+    assert [tuple(r) for r in found] == [(None, None, "no result")] * 4
+
+
+def test_only_line_breaks_end_a_style_group():
+    page = INDEX.replace("<br><a href=\"/beer/style/10/\">", "<br><abbr>new</abbr><a href=\"/beer/style/10/\">")
+    assert [r["style"] for r in pages.read_style_index(page)] == ["Stout", "Porter", "Bitter"]
