@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgrid.operators import audit, effects, entities, geocode, ranking, recommend, sampling
+from hopgrid.operators import audit, effects, entities, geocode, nearest, ranking, recommend, sampling
 from hopgrid.operators import pages as page_readers
 from hopgrid.operators.extract import extract_first_records as read_first
 from hopgrid.operators import frontier as frontier_jobs
@@ -384,6 +384,11 @@ def brewery_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_breweries(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The ``n`` breweries nearest to every geocoded address, with their distances."""
+    return nearest.nearest_breweries(geocode_addresses(spark, folder), brewery_coordinates(spark, folder), n)
+
+
 # ------------------------------------------------------------------ exports
 #
 # Each export run writes below a fresh folder of the shared checkpoint folder
