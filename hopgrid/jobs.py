@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgrid.operators import audit, effects, entities, geocode, nearest, ranking, recommend, sampling
+from hopgrid.operators import audit, bestsellers, effects, entities, geocode, nearest, ranking, recommend, sampling, vocabulary
 from hopgrid.operators import pages as page_readers
 from hopgrid.operators.extract import extract_first_records as read_first
 from hopgrid.operators import frontier as frontier_jobs
-from hopgrid.plans import catalog, database, export, restartable, upsert
+from hopgrid.plans import catalog, database, export, history, restartable, upsert
 from hopgrid.session import materialize
 from hopgrid.sources import captures as capture_source
 from hopgrid.sources import csvfiles
@@ -128,6 +128,11 @@ def approx_mean_ndcg(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.approx_mean_ndcg(_rankings(spark, folder))
 
 
+def compare_with_bestsellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean NDCG of the recommended order and of plain best-seller order, and how certain their difference is."""
+    return bestsellers.compare_with_bestsellers(_rankings(spark, folder))
+
+
 # ------------------------------------------------------------------ pages
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +326,17 @@ def beer_adjusted_scores(spark: SparkSession, folder: str, regularisation: float
     return effects.adjusted_scores(recommend.member_ratings(reviews), regularisation)
 
 
+def style_vocabulary(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The ``n`` words per style that set its reviews apart from all others."""
+    cap = _captures(spark, folder)
+    return vocabulary.style_vocabulary(catalog.beer_catalog(cap), materialize(catalog.reviews_by_beer(cap).select("beer_url", "review")), n)
+
+
+def beer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each beer's profile, with the time span in which it was current."""
+    return history.beer_profile_history(_captures(spark, folder))
+
+
 def harvest_database(spark: SparkSession, folder: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Six linked tables from the crawl, written below ``target`` (by default a fresh folder); rows and broken links of each."""
     return database.harvest_database(_captures(spark, folder), target or export.fresh_run_dir(spark, "database"), strict)

@@ -155,9 +155,9 @@ def parsed_beer_pages(captures: DataFrame, pages: DataFrame | None = None) -> Da
     return extract_first_records(pages, readers.read_beer, BEER_FIELDS)
 
 
-def parsed_beer_captures(pages: DataFrame) -> DataFrame:
-    """``parsed_beer_pages`` for every capture given, not only a beer's first."""
-    return extract_records(pages, readers.read_beer, BEER_FIELDS, keep=("url", "fetched_at", "attempt"))
+def parsed_beer_captures(pages: DataFrame, *also: str) -> DataFrame:
+    """``parsed_beer_pages`` for every capture given, not only a beer's first, with the columns ``also``."""
+    return extract_records(pages, readers.read_beer, BEER_FIELDS, keep=("url", "fetched_at", "attempt", *also))
 
 
 def profile_problem(p: DataFrame) -> Column:
@@ -172,8 +172,8 @@ BEER_COLUMNS = ["beer_url", "name", "image_url", "added_by", "added_on", "brewer
                 "brewery_location", "style", "abv", "availability", "notes"]
 
 
-def beer_fields(parsed: DataFrame) -> DataFrame:
-    """Typed beer profile columns from ``parsed_beer_pages`` rows that parsed."""
+def beer_fields(parsed: DataFrame, *also: str) -> DataFrame:
+    """Typed beer profile columns, and those of ``also``, from ``parsed_beer_pages`` rows that parsed."""
     good = parsed.filter(profile_problem(parsed).isNull())
     return good.select(
         F.col("url").alias("beer_url"),
@@ -189,6 +189,7 @@ def beer_fields(parsed: DataFrame) -> DataFrame:
         clean(F.col("notes")).alias("notes"),
         "fetched_at",
         "attempt",
+        *also,
     )
 
 
