@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from hopgrid.llm.common import map_batches, rows, staged
 
-#: Terms in a lexicon, and the odds that a term needs to enter it.
-LEXICON, LEAST_ODDS = 20_000, 8.0
+#: The odds that a term needs to enter a lexicon.
+LEAST_ODDS = 8.0
 #: Letters of word beginnings, and words between a lexicon word and a second person.
 BEGINNINGS, NEAR = range(3, 9), 5
 THRESHOLD = 0.7
@@ -126,8 +126,8 @@ class Reader:
 _ORDINARY = (False, False, 0.0, False, False, False, False)
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Terms of ``text, toxic`` with the logarithm of their odds, the ``LEXICON`` strongest.
+def learn_lexicon(labelled: DataFrame, size: int = 20_000) -> dict[str, float]:
+    """Terms of ``text, toxic`` with the logarithm of their odds, the ``size`` strongest.
 
     Counts cover every row given; a term counts once in a document.  Odds are
     those left when both counts err by 1.5 standard deviations, so that a term
@@ -162,7 +162,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     odds = (toxic - 1.5 * F.sqrt(toxic)) / total["toxic"] * total["others"] / (others + 1.5 * F.sqrt(others) + 1)
     best = (
         counts.where("term <> ''").select("term", "toxic", odds.alias("odds"))
-        .where(F.col("odds") >= LEAST_ODDS).orderBy(F.desc(F.log("odds") * F.col("toxic")), "term").limit(LEXICON)
+        .where(F.col("odds") >= LEAST_ODDS).orderBy(F.desc(F.log("odds") * F.col("toxic")), "term").limit(size)
     )
     return {row["term"]: math.log(row["odds"]) for row in best.collect()}
 
@@ -190,7 +190,7 @@ class ToxicityModel:
 
 def with_features(docs: DataFrame, lexicon: dict[str, float], into: str) -> DataFrame:
     """``docs`` and the array of ``FEATURES`` of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # LEXICON terms at most
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # of bounded size
     schema = docs.select("*", F.array(F.lit(0.0)).alias(into)).schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +207,7 @@ def remainder(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3
 
 
-def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_labels: int = 100_000, lexicon_size: int = 20_000) -> ToxicityModel:
     """Learn from the documents of ``docs`` that ``labels`` (``doc_id, toxic``) covers.
 
     A third of the ids is held out.  The lexicon comes from another third and
@@ -215,11 +215,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     the lexicon as it works on unknown texts.  Rows without a label or id are
     left out; an id labelled more than once is toxic if any label says so.
     With too few labels to learn from, every text gets the share of toxic ones.
+
+    At most ``most_labels`` labels are learned from, chosen by a hash of their
+    id.  They are sent to the texts, so no text is shuffled.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    texts = docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic", "doc_id", remainder(F.col("doc_id")).alias("third"))
-    texts = staged(texts.where("third <> 1"), "labelled")
-    lexicon = learn_lexicon(texts.where("third = 0"))
+    labels = labels.withColumn("third", remainder(F.col("doc_id"))).where("third <> 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
+    texts = staged(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), "labelled")
+    lexicon = learn_lexicon(texts.where("third = 0"), lexicon_size)
     known = with_features(texts.where("third = 2").select("doc_id", "text", "toxic"), lexicon, "features").select(
         array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label"),
         (F.xxhash64("doc_id") % 4 == 0).alias("calibrates"),
