@@ -10,7 +10,9 @@ staging folder that is renamed to ``<sink>/batch_id=<n>`` once written.  A
 micro-batch replayed after a restart finds its folder committed and skips
 the write, so nothing is lost or written twice; the current table is the
 latest row per key over the committed batches.  Writes cost the size of the
-batch, not of the table.
+batch, not of the table.  Every ``COMPACT_EVERY`` batches the log's latest rows
+are merged into a snapshot, published by a manifest, and readers take it and
+the few batches since, so reading doesn't cost the whole history.
 
 * ``url_availability`` -- a streaming aggregation per URL (update mode);
 * ``crawl_progress`` -- a streaming aggregation per (kind, day, URL) whose
@@ -31,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hopgrid.operators import audit
 from hopgrid.operators import entities as E
-from hopgrid.sources import files
+from hopgrid.sources import files, manifest
 from hopgrid.sources.captures import fetched_pages
 
 
@@ -65,17 +67,51 @@ def commit_batch(df: DataFrame, sink: str, batch_id: int) -> None:
         raise RuntimeError(f"could not commit batch {batch_id} to {sink}")
 
 
+def _log(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:
+    """The rows to read with their ``batch_id``, a snapshot and the batches after it, and the last batch's number."""
+    _, compacted = manifest.latest(spark, f"{sink}/_compacted")
+    last = compacted.get("through", -1)
+    found = [spark.read.parquet(f"{sink}/_compacted/{compacted['snapshot']}")] if compacted else []
+    numbers = sorted(int(n[len("batch_id="):]) for n in files.child_names(spark, sink) if n.startswith("batch_id="))
+    if tail := [n for n in numbers if n > last]:
+        found.append(spark.read.option("basePath", sink).parquet(*(f"{sink}/batch_id={n}" for n in tail)))
+        last = tail[-1]
+    return (found[0] if len(found) == 1 else found[0].unionByName(found[1])) if found else None, last
+
+
+def _latest(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*columns, "batch_id"), "batch_id").alias("r")).select(
+        *keys, *(F.col(f"r.{c}") for c in (*columns, "batch_id") if c not in keys))
+
+
 def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
     """Per key, the row of the highest committed batch; None before any batch."""
-    if not any(n.startswith("batch_id=") for n in files.child_names(spark, sink)):
-        return None
-    log = spark.read.parquet(sink)
-    packed = F.struct(*[F.col(c) for c in columns])
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(packed, F.col("batch_id")).alias("r"))
-        .select(*[F.col(k) for k in keys], *[F.col("r." + c).alias(c) for c in columns if c not in keys])
-    )
+    log, _ = _log(spark, sink)
+    return None if log is None else _latest(log, keys, columns).drop("batch_id")
+
+
+#: Batches after which a log's latest rows are merged.
+COMPACT_EVERY = 50
+
+
+def compact(spark: SparkSession, sink: str, keys: Sequence[str], columns: Sequence[str]) -> None:
+    """Merge the latest rows of the log into a snapshot.
+
+    A compaction that is stopped leaves the log as it was.  Batches that a
+    snapshot covers are not deleted; remove them when no reader uses them.
+    """
+    before, _ = manifest.latest(spark, f"{sink}/_compacted")
+    log, last = _log(spark, sink)
+    if log is not None:
+        snapshot = f"snapshot-{uuid.uuid4().hex[:12]}"
+        _latest(log, keys, columns).write.parquet(f"{sink}/_compacted/{snapshot}")
+        manifest.publish(spark, f"{sink}/_compacted", {"snapshot": snapshot, "through": last}, after=before)
+
+
+def _commit_and_compact(df: DataFrame, sink: str, batch_id: int, keys: Sequence[str], columns: Sequence[str]) -> None:
+    commit_batch(df, sink, batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        compact(df.sparkSession, sink, keys, columns)
 
 
 def _run(stream_df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -107,7 +143,7 @@ def availability_updates(captures: DataFrame) -> DataFrame:
 def start_url_availability(captures: DataFrame, sink: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep URL reachability at ``sink`` current from a capture stream."""
-    return _run(availability_updates(captures), lambda df, n: commit_batch(df, sink, n), checkpoint,
+    return _run(availability_updates(captures), lambda df, n: _commit_and_compact(df, sink, n, ["url"], AVAILABILITY_COLUMNS), checkpoint,
                 output_mode="update", available_now=available_now)
 
 
@@ -117,6 +153,10 @@ def current_url_availability(spark: SparkSession, sink: str) -> DataFrame | None
 
 # ------------------------------------------------------------------ crawl progress
 
+PROGRESS_KEYS = ["kind", "day", "url"]
+PROGRESS_COLUMNS = [*PROGRESS_KEYS, "fetches", "ok"]
+
+
 def progress_updates(captures: DataFrame) -> DataFrame:
     """Streaming aggregation per (kind, day, url): distinct fetch times, all and status 200."""
     return captures.groupBy("kind", F.to_date("fetched_at").alias("day"), "url").agg(
@@ -129,13 +169,13 @@ def progress_updates(captures: DataFrame) -> DataFrame:
 def start_crawl_progress(captures: DataFrame, sink: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep per-URL daily fetch counts at ``sink`` current from a capture stream."""
-    return _run(progress_updates(captures), lambda df, n: commit_batch(df, sink, n), checkpoint,
+    return _run(progress_updates(captures), lambda df, n: _commit_and_compact(df, sink, n, PROGRESS_KEYS, PROGRESS_COLUMNS), checkpoint,
                 output_mode="update", available_now=available_now)
 
 
 def current_crawl_progress(spark: SparkSession, sink: str) -> DataFrame | None:
     """``kind, day, fetches, urls, ok, failed`` from the latest per-URL counts."""
-    per_url = latest_rows(spark, sink, ["kind", "day", "url"], ["kind", "day", "url", "fetches", "ok"])
+    per_url = latest_rows(spark, sink, PROGRESS_KEYS, PROGRESS_COLUMNS)
     if per_url is None:
         return None
     return per_url.groupBy("kind", "day").agg(

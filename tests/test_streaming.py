@@ -54,6 +54,17 @@ def test_url_availability_stream_equals_batch(spark, scratch):
     assert _rows(got.select(*S.AVAILABILITY_COLUMNS)) == _rows(audit.url_availability(captures))
 
 
+def test_compacted_log_reads_its_tail_only(spark, scratch, monkeypatch):
+    plain = _rows(_stream_twice(spark, f"{scratch}/plain", S.start_crawl_progress, S.current_crawl_progress))
+    monkeypatch.setattr(S, "COMPACT_EVERY", 3)
+    assert _rows(_stream_twice(spark, f"{scratch}/compacted", S.start_crawl_progress, S.current_crawl_progress)) == plain
+    log, last = S._log(spark, f"{scratch}/compacted/sink")
+    assert last == CHUNKS - 1
+    assert {name.rsplit("/", 2)[1].split("-")[0] for name in log.inputFiles()} == {"snapshot", f"batch_id={CHUNKS - 1}"}
+    S.compact(spark, f"{scratch}/compacted/sink", S.PROGRESS_KEYS, S.PROGRESS_COLUMNS)
+    assert _rows(S.current_crawl_progress(spark, f"{scratch}/compacted/sink")) == plain
+
+
 def test_crawl_progress_stream_equals_batch(spark, scratch):
     got = _stream_twice(spark, scratch, S.start_crawl_progress, S.current_crawl_progress)
     captures = spark.read.parquet(os.path.join(data_dir("0.01"), "captures.parquet"))
