@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgrid.operators import audit, bestsellers, effects, entities, geocode, nearest, ranking, recommend, sampling, vocabulary
+from hopgrid.operators import audience, audit, bestsellers, effects, entities, geocode, nearest, ranking, recommend, sampling, vocabulary
 from hopgrid.operators import pages as page_readers
 from hopgrid.operators.extract import extract_first_records as read_first
 from hopgrid.operators import frontier as frontier_jobs
@@ -332,6 +332,18 @@ def style_vocabulary(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
     return vocabulary.style_vocabulary(catalog.beer_catalog(cap), materialize(catalog.reviews_by_beer(cap).select("beer_url", "review")), n)
 
 
+def member_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first rating: how many members still rate beers in each later month."""
+    return audience.member_retention(materialize(recommend.member_ratings(catalog.reviews_by_beer(_captures(spark, folder)))))
+
+
+def style_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Per style, gender and decade of birth: members, ratings, mean score and affinity to the style."""
+    cap = _captures(spark, folder)
+    ratings = materialize(recommend.member_ratings(catalog.reviews_by_beer(cap)))
+    return audience.style_audience(materialize(catalog.beer_catalog(cap)), ratings, materialize(entities.user_profiles(cap)))
+
+
 def beer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each beer's profile, with the time span in which it was current."""
     return history.beer_profile_history(_captures(spark, folder))
