@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgrid.operators import audience, audit, bestsellers, effects, entities, geocode, nearest, ranking, recommend, sampling, vocabulary
+from hopgrid.operators import audience, audit, bestsellers, calibration, effects, entities, geocode, nearest, ranking, recommend, sampling, vocabulary
 from hopgrid.operators import pages as page_readers
 from hopgrid.operators.extract import extract_first_records as read_first
 from hopgrid.operators import frontier as frontier_jobs
@@ -133,6 +133,11 @@ def compare_with_bestsellers(spark: SparkSession, folder: str) -> DataFrame:
     return bestsellers.compare_with_bestsellers(_rankings(spark, folder))
 
 
+def purchase_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of recommender scores with their purchase probability, which rises with the score."""
+    return calibration.purchase_probability(_rankings(spark, folder))
+
+
 # ------------------------------------------------------------------ pages
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
