@@ -13,7 +13,7 @@ times beers, and the lists are still exactly the model's best.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopgrid.functions.dates import resolve_review_date
@@ -33,7 +33,7 @@ def member_ratings(reviews: DataFrame) -> DataFrame:
     ).filter(F.col("user_id").isNotNull())
 
 
-def _brewery(beer_url: str) -> F.Column:
+def _brewery(beer_url: str) -> Column:
     """What a beer's URL says before the beer's own part."""
     return F.regexp_extract(beer_url, "^(.*/)[^/]+/?$", 1)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgrid import BASE_URL
@@ -28,12 +28,12 @@ class CountMismatch(Exception):
     """Styles list another number of beers than they declare."""
 
 
-def _first_number(beer_url: str) -> F.Column:
+def _first_number(beer_url: str) -> Column:
     """A beer's brewery id: the first number after ``profile/``; NULL without one."""
     return F.nullif(F.regexp_extract(beer_url, "profile/([0-9]+)", 1), F.lit("")).try_cast("bigint")
 
 
-def _orphans(table: DataFrame, **references: tuple[F.Column, DataFrame, str]) -> DataFrame:
+def _orphans(table: DataFrame, **references: tuple[Column, DataFrame, str]) -> DataFrame:
     """``rows, orphans`` of ``table``: all rows, and those with a reference that is NULL or leads nowhere.
 
     Each reference is a value, the table it leads to and the column it must
