@@ -189,40 +189,6 @@ def table_rows(table: Node | None) -> list[Node]:
     return rows
 
 
-# ------------------------------------------------------------------ navigation
-
-def next_sibling(node: Node | None) -> Node | None:
-    if node is None or node.parent is None:
-        return None
-    sibs = node.parent.children
-    return sibs[node.index + 1] if node.index + 1 < len(sibs) else None
-
-
-def previous_sibling(node: Node | None) -> Node | None:
-    if node is None or node.parent is None or node.index == 0:
-        return None
-    return node.parent.children[node.index - 1]
-
-
-def following(node: Node) -> Iterator[Node]:
-    """Nodes after ``node`` in document order, starting with its own descendants."""
-    yield from descendants(node)
-    cur = node
-    while cur is not None and cur.parent is not None:
-        for sib in cur.parent.children[cur.index + 1:]:
-            yield sib
-            yield from descendants(sib)
-        cur = cur.parent
-
-
-def find_next(node: Node, tag: str | None = None) -> Node | None:
-    """The next element (of ``tag``) in document order."""
-    for n in following(node):
-        if not n.is_text and (tag is None or n.tag == tag):
-            return n
-    return None
-
-
 # ------------------------------------------------------------------ text
 
 def text(node: Node | None) -> str:
