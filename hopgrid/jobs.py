@@ -8,13 +8,15 @@ operators they compose live in ``operators``, ``plans`` and ``streaming``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hopgrid.operators import audience, audit, bestsellers, calibration, effects, entities, geocode, nearest, ranking, recommend, sampling, vocabulary
+from hopgrid.operators import addressmatch, audience, audit, bestsellers, calibration, effects, entities, geocode, nearest, ranking, recommend, sampling, similar, vocabulary
 from hopgrid.operators import pages as page_readers
 from hopgrid.operators.extract import extract_first_records as read_first
 from hopgrid.operators import frontier as frontier_jobs
-from hopgrid.plans import catalog, database, export, history, restartable, upsert
+from hopgrid.plans import archive, catalog, changes, database, export, history, restartable, upsert
 from hopgrid.session import materialize
 from hopgrid.sources import captures as capture_source
 from hopgrid.sources import csvfiles
@@ -331,6 +333,23 @@ def beer_adjusted_scores(spark: SparkSession, folder: str, regularisation: float
     return effects.adjusted_scores(recommend.member_ratings(reviews), regularisation)
 
 
+def similar_beers(spark: SparkSession, folder: str, n: int = 10, least_common: int = 3) -> DataFrame:
+    """The ``n`` beers most like each beer in taste, by at least ``least_common`` members who rated both."""
+    reviews = catalog.reviews_by_beer(_captures(spark, folder))
+    return similar.similar_beers(recommend.member_ratings(reviews), n, least_common)
+
+
+def review_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's latest rating of each beer over all crawls, with the times it was first and last seen."""
+    return archive.review_archive(_captures(spark, folder))
+
+
+def match_brewery_addresses(spark: SparkSession, folder: str, least: float = 0.5) -> DataFrame:
+    """The captured brewery whose address shares most words with each given address, if ``least`` of them or more."""
+    return addressmatch.match_brewery_addresses(
+        read_table(spark, folder, "addresses"), entities.brewery_profiles(_captures(spark, folder)), least)
+
+
 def style_vocabulary(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` words per style that set its reviews apart from all others."""
     cap = _captures(spark, folder)
@@ -500,6 +519,12 @@ def export_reviews_restartable(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_changes(spark: SparkSession, folder: str, target: str | None = None,
+                   since: datetime = datetime(2014, 9, 15), until: datetime | None = None) -> DataFrame:
+    """Beers, breweries and members that changed after ``since``, written below ``target`` (by default a fresh folder)."""
+    return changes.export_changes(_captures(spark, folder), target or export.fresh_run_dir(spark, "changes"), since, until)
+
+
 # ------------------------------------------------------------------ incremental tables
 
 def beer_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:

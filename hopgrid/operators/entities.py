@@ -297,10 +297,10 @@ def parsed_review_pages(pages: DataFrame) -> DataFrame:
     return _with_review_keys(extract_first_records(pages, readers.read_reviews, REVIEW_FIELDS))
 
 
-def parsed_review_captures(pages: DataFrame) -> DataFrame:
-    """``parsed_review_pages`` for every capture given, not only a URL's first."""
+def parsed_review_captures(pages: DataFrame, *also: str) -> DataFrame:
+    """``parsed_review_pages`` for every capture given, not only a URL's first, with the columns ``also``."""
     return _with_review_keys(
-        extract_records(pages, readers.read_reviews, REVIEW_FIELDS, keep=("url", "fetched_at", "attempt")))
+        extract_records(pages, readers.read_reviews, REVIEW_FIELDS, keep=("url", "fetched_at", "attempt", *also)))
 
 
 def review_fields(parsed: DataFrame, *also: str) -> DataFrame:
@@ -425,19 +425,23 @@ def parsed_member_pages(captures: DataFrame, pages: DataFrame | None = None) ->
     return extract_first_records(pages, _member_records, MEMBER_FIELDS)
 
 
+def parsed_member_captures(pages: DataFrame, *also: str) -> DataFrame:
+    """``parsed_member_pages`` for every capture given, not only a member's first, with the columns ``also``."""
+    return extract_records(pages, _member_records, MEMBER_FIELDS, keep=("url", "fetched_at", "attempt", *also))
+
+
 def _last_of_each_label(entries: Column) -> Column:
     """A map from sorted (label, pos, value) entries; a label's last value wins."""
     last = F.filter(entries, lambda e, i: ~F.get(entries, i + 1)["label"].eqNullSafe(e["label"]))
     return F.map_from_entries(F.transform(last, lambda e: F.struct(e["label"], e["value"])))
 
 
-def member_fields(parsed: DataFrame) -> DataFrame:
-    """Typed member profiles from ``parsed_member_pages`` rows that parsed."""
+def member_fields(parsed: DataFrame, *also: str) -> DataFrame:
+    """Typed member profiles, and the columns ``also`` that tell captures apart, from ``parsed_member_pages`` rows that parsed."""
     label, value = F.col("label"), clean(F.col("value"))
     other = label.isNotNull() & ~label.isin(*KNOWN_LABELS, *DROPPED_LABELS)
-    wide = parsed.filter(F.col("error").isNull()).groupBy("url").agg(
+    wide = parsed.filter(F.col("error").isNull()).groupBy("url", "fetched_at", *also).agg(
         F.first("user_name").alias("user_name"), F.first("join_date").alias("join_date"),
-        F.first("fetched_at").alias("fetched_at"),
         *[F.max_by(value, F.when(label == known, F.col("pos"))).alias(name) for known, name in KNOWN_LABELS.items()],
         F.array_sort(F.collect_list(F.when(other, F.struct(label, F.col("pos"), value.alias("value"))))).alias("others"),
     ).withColumn("extra", _last_of_each_label(F.col("others")))
@@ -453,6 +457,7 @@ def member_fields(parsed: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("home_page"),
         "extra",
         "fetched_at",
+        *also,
     )
 
 
@@ -489,13 +494,20 @@ def parsed_brewery_pages(captures: DataFrame, pages: DataFrame | None = None) ->
     return extract_first_records(pages, readers.read_brewery, BREWERY_FIELDS)
 
 
-def brewery_fields(parsed: DataFrame) -> DataFrame:
+def parsed_brewery_captures(pages: DataFrame, *also: str) -> DataFrame:
+    """``parsed_brewery_pages`` for every capture given, not only a brewery's first, with the columns ``also``."""
+    return extract_records(pages, readers.read_brewery, BREWERY_FIELDS, keep=("url", "fetched_at", "attempt", *also))
+
+
+def brewery_fields(parsed: DataFrame, *also: str) -> DataFrame:
+    """Typed brewery profiles, and the columns ``also``, from ``parsed_brewery_pages`` rows that parsed."""
     good = parsed.filter(profile_problem(parsed).isNull())
     return good.select(
         "url",
         brewery_id(F.col("url")).alias("brewery_id"),
         *[clean(F.col(c)).alias(c) for c in BREWERY_COLUMNS[2:]],
         "fetched_at",
+        *also,
     )
 
 

@@ -135,11 +135,14 @@ def geocode_addresses(addresses: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def brewery_address() -> Column:
+    """A brewery's address in one line; NULL where no part is known."""
+    return F.nullif(F.concat_ws(" ", "address", "city", "region", "postal_code", "country"), F.lit(""))
+
+
 def brewery_coordinates(breweries: DataFrame, responses: DataFrame) -> DataFrame:
     """Coordinates of each brewery from the stored Google response for its address."""
-    text = F.nullif(
-        F.concat_ws(" ", "address", "city", "region", "postal_code", "country"), F.lit("")
-    )
+    text = brewery_address()
     q = address_query(text)
     requests = breweries.select(
         "url", "brewery_id", text.alias("address_text"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopgrid.functions.urls import collapse_slashes
 from hopgrid.operators import entities as E
+from hopgrid.sources.captures import captures_over_time
 
 
 def beer_profile_history(captures: DataFrame) -> DataFrame:
@@ -19,9 +19,7 @@ def beer_profile_history(captures: DataFrame) -> DataFrame:
     with the smallest URL as captured.  Neither repeated rows nor the order
     of arrival matter.  Only parsed fields are shuffled, never page bodies.
     """
-    pages = captures.filter((F.col("status") == 200) & (F.col("kind") == "beer")).select(
-        collapse_slashes(F.col("url")).alias("url"), F.col("url").alias("captured_url"), "fetched_at", "attempt", "html")
-    parsed = E.parsed_beer_captures(pages, "captured_url")
+    parsed = E.parsed_beer_captures(captures_over_time(captures, "beer"), "captured_url")
     profile = F.struct(*E.BEER_COLUMNS[1:])
     at_once = E.beer_fields(parsed, "captured_url").groupBy("beer_url", "fetched_at").agg(
         F.min_by(profile, F.struct("attempt", "captured_url")).alias("profile"))

@@ -37,6 +37,12 @@ def fetched_pages(captures: DataFrame, kinds: Sequence[str] | None = None,
     return c if urls is None else c.join(urls.select("url"), "url", "left_semi")
 
 
+def captures_over_time(captures: DataFrame, kind: str) -> DataFrame:
+    """``url, captured_url, fetched_at, attempt, html`` of every status-200 capture of one kind, re-crawls included."""
+    return captures.filter((F.col("status") == 200) & (F.col("kind") == kind)).select(
+        collapse_slashes(F.col("url")).alias("url"), F.col("url").alias("captured_url"), "fetched_at", "attempt", "html")
+
+
 def first_captures(rows: DataFrame) -> DataFrame:
     """One row per ``url``: the earliest ``fetched_at``, then the lowest ``attempt``."""
     w = Window.partitionBy("url").orderBy("fetched_at", "attempt")
