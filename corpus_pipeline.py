@@ -33,13 +33,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
+    """One document of each group of near duplicates: the one with the smallest id, or one without id if none has any.
 
-    Documents without an id can't be told apart from a group's and stay.
+    Each row is judged by its own text, so of repeated rows one stays, and of
+    two texts under one id only the one that is a duplicate goes.
     """
-    groups = simhash.near_duplicates(docs, size=3, max_distance=3)
-    extra = staged(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(extra, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    numbered = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    groups = simhash.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "row.text"), size=3, max_distance=3)
+    ids = numbered.select("number", F.col("row.doc_id").alias("id"))
+    kept = groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")).alias("first"))
+    return numbered.join(staged(kept.select("first.number"), "kept-documents"), "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

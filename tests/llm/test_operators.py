@@ -221,3 +221,20 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     packed = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert {1, 20} <= packed and not {4, 8} & packed
+
+
+def test_near_duplicates_go_row_by_row(spark, tmp_path):
+    copy, other = "one two three four five six seven", "nothing of the kind stands in this text at all"
+    rows = [(1, copy), (1, copy), (2, copy), (2, other), (None, other), (None, "a text without an id"), (None, "a text without an id"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, n, "x") for n, (i, t) in enumerate(rows)], "doc_id long, text string, number int, `row.id` string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    left = sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+    assert left == sorted([(1, copy), (2, other), (None, "a text without an id"), (3, None)], key=str)
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    tables = {"documents": "doc_id long, text string, source string", "labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
