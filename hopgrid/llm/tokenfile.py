@@ -30,6 +30,8 @@ LANES, BLOCK_IDS, CHECKPOINT_STEPS = 256, 1 << 17, 256
 MIN_BITS = 16
 #: How byte-level BPE writes a space.
 SPACE = "Ġ"
+#: Marks that can close a word; after a letter they have ids of their own.
+MARKS = ".,;:!?"
 #: Words whose ids a worker remembers; beyond it, it starts afresh.
 REMEMBERED = 1 << 20
 _SPACE = re.compile(r" (?=\S)")
@@ -100,8 +102,8 @@ class Encoder:
     """Token ids of texts, remembering those of words.
 
     Byte-level BPE never joins a space that stands before a character other
-    than white space to what precedes it, so a text cut there has the ids of
-    its parts.
+    than white space to what precedes it, nor closing marks to the letter
+    before them, so a text cut there has the ids of its parts.
     """
 
     def __init__(self, model: str):
@@ -109,6 +111,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.begins[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
@@ -119,16 +122,28 @@ class Encoder:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        new = [word for word in set(chain.from_iterable(parts[1:] for parts in split)) if word not in known]
+            self.marks.clear()
+        new = set(chain.from_iterable([parts[1:] for parts in split])).difference(known)
         spaced = [word for word in new if " " in word]
         known.update(zip(spaced, self._ids([" " + word for word in spaced]), strict=True))
-        new = [word for word in new if " " not in word]
+        new.difference_update(spaced)
+        closed = [(word, bare) for word in new if word[-1] in MARKS and "a" <= (bare := word.rstrip(MARKS))[-1:].lower() <= "z"]
+        new.difference_update([word for word, _ in closed])
+        new.update({bare for _, bare in closed}.difference(known))
         # One text of all new words; a word's first id is the only one that begins with a space.
         ids = self._ids(["".join(" " + word for word in new)])[0]
         starts = [*(4 * np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
         known.update((word, ids[a:b]) for word, a, b in zip(new, starts[:-1], starts[1:], strict=True))
+        for word, bare in closed:
+            known[word] = known[bare] + self._closing(word[len(bare):])
         heads = self._ids([parts[0] if parts else "" for parts in split])
-        return [head + b"".join([known[word] for word in parts[1:]]) for head, parts in zip(heads, split, strict=True)]
+        return [head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, split, strict=True)]
+
+    def _closing(self, marks: str) -> bytes:
+        """The ids of marks that close a word."""
+        if marks not in self.marks:
+            self.marks[marks] = self._ids([marks])[0]
+        return self.marks[marks]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -141,11 +156,12 @@ def encoder(model: str) -> Encoder:
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
-    """``part, start, doc_id, ids``: the ids of each whole text and ``end_id``, as little-endian 32-bit integers.
+    """``part, start, doc_id, ids, counts``: the ids of each whole text and ``end_id``, as little-endian 32-bit integers.
 
     Documents lie in ascending order of ``doc_id`` over the parts, missing ones
     first and ties by text; ``start`` counts the ids before a document in its
-    part.  ``tokenizer_path`` names a byte-level BPE file of the ``tokenizers``
+    part.  The last row of a part has no ``ids`` but ``counts``, how often the
+    part holds each id from 0 on.  ``tokenizer_path`` names a byte-level BPE file of the ``tokenizers``
     library, which the driver reads.  A missing text is empty.
     """
     spark = docs.sparkSession
@@ -154,34 +170,45 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFram
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, part, start = array("I", [end_id]).tobytes(), TaskContext.get().partitionId(), 0
+        counts = np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 docs = batch.slice(at, 256)
                 ids = [found + end for found in encoder(model.value).encode(docs.column(1).to_pylist())]
                 ends = start + np.cumsum([len(i) // 4 for i in ids])
                 starts, start = [start, *ends[:-1].tolist()], int(ends[-1])
-                columns = [pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), docs.column(0), pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "start", "doc_id", "ids"])
+                found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+                found[:len(counts)] += counts
+                counts = found
+                columns = [[part] * len(ids), starts, docs.column(0), ids, [None] * len(ids)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _TOKENS, strict=True)], schema=_TOKENS)
+        yield pa.RecordBatch.from_pylist([{"part": part, "counts": counts.tolist()}], schema=_TOKENS)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered, write, "part int, start bigint, doc_id bigint, ids binary")
+    return map_batches(ordered, write, "part int, start bigint, doc_id bigint, ids binary, counts array<bigint>")
+
+
+_TOKENS = pa.schema([
+    ("part", pa.int32()), ("start", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary()), ("counts", pa.list_(pa.int64())),
+])
 
 
 def id_frequencies(tokens: DataFrame) -> FrequencyTable:
-    """The shared table for ``ids`` of a token table: exact counts over all rows, one number per id of the vocabulary."""
+    """The shared table for what ``tokenized`` gave: exact counts over all its parts, one number per id of the vocabulary."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1, np.int64)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                part = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(counts))
-                part[:len(counts)] += counts
-                counts = part
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "count"])
-
-    seen = map_batches(tokens.select("ids"), count, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
+            for counts in batch.column(0):
+                part = counts.values.to_numpy()
+                total = np.pad(total, (0, max(0, len(part) - len(total))))
+                total[:len(part)] += part
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "count"])
+
+    # Parts are added up where they are read, so a task sends one number per id, not one per id and part.
+    seen = map_batches(tokens.where("counts is not null").select("counts"), add, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
     counts = np.zeros(1, np.int64)
     if found := seen.collect():
         counts = np.zeros(max(r["id"] for r in found) + 1, np.int64)
@@ -222,7 +249,7 @@ def write_token_files(tokens: DataFrame, path: str) -> FrequencyTable:
                 size += len(ids) // 4
             yield _block(shared.value, part, docs)
 
-    map_batches(tokens, write, BLOCKS).write.parquet(f"{path}/blocks")
+    map_batches(tokens.where("ids is not null").drop("counts"), write, BLOCKS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(table.frequency.astype(np.int64).tolist(),)], "frequency array<bigint>").write.parquet(f"{path}/frequencies")
     return table
 

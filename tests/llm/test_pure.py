@@ -91,7 +91,8 @@ def test_word_cache_gives_the_ids_of_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         encoder = tokenfile.Encoder(file.read())
-    texts = ["a  \nb \n c   d\t e", " lead", "trail ", "  ", "", None, "it's 12  34 ..  !! 　x  y Ġ Ġa <|endoftext|> z"]
+    texts = ["a  \nb \n c   d\t e", " lead", "trail ", "  ", "", None, "it's 12  34 ..  !! 　x  y Ġ Ġa <|endoftext|> z",
+             "a...b. ... c.", "x?!y?! z?! z .. c. c", " , é. ß, ÿ! a1. 1. it's. 's. á. \n. .a. A.\n\nB. C .D"]
     whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == whole
 
