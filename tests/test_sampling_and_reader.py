@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from hopgrid.operators import ranking, sampling
-from hopgrid.operators.extract import extract_records
+from hopgrid.operators.extract import PAGES_AT_ONCE, extract_records
 
 
 def test_sample_size_follows_hoeffding():
@@ -97,3 +97,20 @@ def test_page_reader_from_sql(spark):
         "FROM made_up_pages p, LATERAL split_reader(p.html) r").collect()
     assert sorted((r["url"], r["pos"] if r["pos"] is not None else -1, r["failed"], r["value"]) for r in rows) == [
         ("u1", 0, False, "a"), ("u1", 1, False, "b"), ("u2", -1, False, None), ("u3", -1, True, None)]
+
+
+def test_a_reader_task_holds_the_records_of_few_pages(spark):
+    class Record(dict):
+        alive = 0
+
+        def __init__(self):
+            Record.alive += 1
+            super().__init__(held=Record.alive)
+
+        def __del__(self):
+            Record.alive -= 1
+
+    pages = spark.range(0, 2000, 1, 1).select(F.col("id").cast("string").alias("url"), F.lit("<p>made up</p>").alias("html"))
+    records = extract_records(pages, lambda html: Record(), "held bigint")
+    pages_read, held = records.agg(F.count("held"), F.max("held")).first()
+    assert pages_read == 2000 and held <= 2 * PAGES_AT_ONCE
