@@ -42,6 +42,19 @@ def test_similar_beers(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 20
 
 
+def test_the_busiest_members_pairs_are_not_listed(spark, monkeypatch):
+    listed, pairs = [], similar._pairs
+    monkeypatch.setattr(similar, "_pairs", lambda deviations: listed.append(pairs(deviations)) or listed[-1])
+    # Members 1 and 2 rated all of 120 beers, members 3 to 42 three neighbours each; odd beers are liked, even ones are not.
+    rows = [(f"b{beer}", member, 5.0 if beer % 2 else 1.0) for member in (1, 2) for beer in range(120)]
+    rows += [(f"b{3 * member - 9 + k}", member, 5.0 if (3 * member - 9 + k) % 2 else 1.0) for member in range(3, 43) for k in range(3)]
+    found = similar.similar_beers(spark.createDataFrame(rows, "beer_url string, user_id long, score double"), least_common=3).collect()
+    # Of three neighbours the outer ones are alike, by the two busy members and the one who rated just these.
+    assert {(r["beer_url"], r["similar_url"], r["common_raters"]) for r in found} == {
+        (f"b{a}", f"b{b}", 3) for first in range(0, 120, 3) for a, b in ((first, first + 2), (first + 2, first))}
+    assert listed[0].count() == 40 * 3
+
+
 def words(text):
     return set("".join(c if c.isalpha() or c.isdecimal() else " " for c in text or "").lower().split())
 
