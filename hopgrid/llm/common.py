@@ -95,7 +95,7 @@ def bit_tables(keys: DataFrame, bits: int, *conditions: Column) -> list[np.ndarr
     return tables
 
 
-def has_bit(table: np.ndarray, key: int) -> bool:
-    """Whether the table has the bit of a hash, given as a signed or unsigned number."""
-    slot = key & (len(table) * 32 - 1)
-    return bool(table[slot >> 5] >> (slot & 31) & 1)
+def has_bits(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the hashes, given as signed numbers, have their bit in the table."""
+    slots = keys & (len(table) * 32 - 1)
+    return (table[slots >> 5] >> (slots & 31).astype(np.uint32) & 1).astype(bool)

@@ -20,98 +20,61 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import bit_tables, document_keys, has_bit, map_batches, rows, staged, whole_groups
+from hopgrid.llm.common import bit_tables, document_keys, has_bits, map_batches, rows, staged, whole_groups
 
 #: Bytes of the short strings that are hashed, and of text that is put in order at a time.
-GRAM, SORTED_BYTES = 32, 1 << 12
+GRAM, SORTED_BYTES = 32, 1 << 16
 #: Bytes of fragments under one hash, copies included, up to which they meet in one task.
-CROWDED_BYTES = 1 << 18
+CROWDED_BYTES = 1 << 21
 #: Bits of the tables that tell hashes which occur again from others: 4 MB each, whatever the corpus.
 FILTER_BITS = 25
 
 
-def suffix_array(text: bytes) -> list[int]:
-    """Places of all suffixes of ``text`` in lexicographic order, in linear time.
-
-    Suffixes are first grouped by their longest Lyndon prefix.  Groups are
-    taken from the last to the first.  Each member points to the previous
-    suffix of a lower group; such a suffix has the member's prefix as the next
-    part of its own, so it moves behind the rest of its group, the further the
-    more members point to it.  Then the suffixes are put out in order: each one
-    places those that end where it begins at the front of their groups.
+def sorted_suffixes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all suffixes of ``text`` in the order of their first ``length`` bytes, and the rank of each place.
+
+    Suffixes that agree in these bytes have the same rank.  They are sorted by
+    a few bytes first.  Then those that still agree are told apart by the rank
+    of what follows, which doubles the bytes compared each time.
     """
-    n = len(text) + 1
-    symbols = np.zeros(n, np.int16)  # the last one, 0, stands for the end
-    symbols[:-1] = np.frombuffer(text, np.uint8)
-    symbols[:-1] += 1
-    by_symbol = np.argsort(symbols, kind="stable")
-    first = np.searchsorted(symbols[by_symbol], symbols)
-    order, group = by_symbol.tolist(), first.tolist()
-    place = [0] * n
-    for at, suffix in enumerate(order):
-        place[suffix] = at
-    stop = dict(zip(*np.unique(first, return_counts=True), strict=True))
-    stop = {int(start): int(start + size) for start, size in stop.items()}
-    lower, skip = [-1] * n, [-1] * n
-
-    end = n
-    while end:
-        start = group[order[end - 1]]
-        pointed: dict[int, int] = {}
-        for suffix in sorted(order[start:end]) if end - start > 1 else order[start:end]:
-            before = found = suffix - 1
-            while found >= 0 and group[found] >= start:
-                found = skip[found]
-            while before != found:  # shorten the way for later searches
-                skip[before], before = found, skip[before]
-            lower[suffix] = skip[suffix] = found
-            if found >= 0:
-                pointed[found] = pointed.get(found, 0) + 1
-        if pointed:
-            times = set(pointed.values())
-            for count in sorted(times, reverse=True):
-                moved: dict[int, int] = {}
-                for suffix in [s for s, c in pointed.items() if c == count] if len(times) > 1 else pointed:
-                    old = group[suffix]
-                    moved[old] = behind = moved.get(old, 0) + 1
-                    target, at = stop[old] - behind, place[suffix]
-                    other = order[target]
-                    order[at], order[target] = other, suffix
-                    place[other], place[suffix] = at, target
-                for old, size in moved.items():
-                    close = stop[old]
-                    new = close - size
-                    if new != old:
-                        stop[old], stop[new] = new, close
-                        for suffix in order[new:close]:
-                            group[suffix] = new
-        end = start
-
-    result = [-1] * n
-    result[0] = n - 1
-    front = {start: start for start in stop}
-    placed = [False] * n
-    placed[n - 1] = True
-    for at in range(n):
-        suffix = result[at] - 1
-        while suffix >= 0 and not placed[suffix]:
-            start = group[suffix]
-            result[front[start]] = suffix
-            front[start] += 1
-            placed[suffix] = True
-            suffix = lower[suffix]
-    return result[1:]
-
-
-def fragments(text: bytes, length: int) -> Iterator[tuple[int, int, int, bool]]:
-    """``(hash, start, stop, again)`` of the fragments of a text; every string of ``length`` bytes lies in one.
+    n, width = len(text), min(7, length)
+    symbols = np.zeros(n + width, np.int64)  # 0 stands behind the end
+    symbols[:n] = np.frombuffer(text, np.uint8)
+    symbols[:n] += 1
+    keys = np.zeros(n, np.int64)
+    for at in range(width):
+        keys = keys << 9 | symbols[at:at + n]
+    order, slots = np.arange(n), np.arange(n)  # slots: places in the order that are not settled yet
+    ranks = np.zeros(n + length, np.int64)
+    while len(slots):
+        by_key = np.argsort(keys)
+        keys, suffixes = keys[by_key], order[slots][by_key]
+        order[slots] = suffixes
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        ranks[suffixes] = slots[np.flatnonzero(new)[np.cumsum(new) - 1]] + 1
+        if width >= length:
+            break
+        slots = slots[~(new & np.r_[new[1:], True])]
+        step = min(width, length - width)
+        keys = ranks[order[slots]] * (n + 1) + ranks[order[slots] + step]
+        width += step
+    return order, ranks[:n]
+
+
+def suffix_array(text: bytes) -> list[int]:
+    """Places of all suffixes of ``text`` in lexicographic order."""
+    return sorted_suffixes(text, len(text))[0].tolist()
+
+
+def fragments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts, stops and ``again`` of the fragments of a text; every string of ``length`` bytes lies in one.
 
     ``again`` tells that the text has the hash at a second place, so that a
     fragment may repeat itself.
     """
     gram = min(GRAM, length)
     if len(text) < length:
-        return
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     value = np.frombuffer(text, np.uint8).astype(np.uint64)
     width = 1
     factors = iter(np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64))
@@ -135,7 +98,13 @@ def fragments(text: bytes, length: int) -> Iterator[tuple[int, int, int, bool]]:
     listed[keys & low] = True
     likely = np.sort(hashes[listed[hashes & low]])
     again = np.isin(keys, likely[1:][likely[1:] == likely[:-1]])
-    yield from zip(keys.view(np.int64).tolist(), starts.tolist(), stops.tolist(), again.tolist(), strict=True)
+    return keys.view(np.int64), starts, stops, again
+
+
+def _digests(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Signed 64-bit hashes of parts of a text."""
+    found = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+    return (np.array(found, np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
 
 
 def repeated_spans(pieces: list[tuple[int, bytes]], length: int) -> list[list[tuple[int, int]]]:
@@ -152,23 +121,22 @@ def repeated_spans(pieces: list[tuple[int, bytes]], length: int) -> list[list[tu
     whole = inside + length < sizes[owner]
     at = np.array([place for place, _ in pieces])[owner] + inside
 
-    order = np.array(suffix_array(text))
+    order, ranks = sorted_suffixes(text, length)
     order = order[whole[order]]
-    places = order.tolist()
-    same = np.array([text[a:a + length] == text[b:b + length] for a, b in zip(places, places[1:], strict=False)], bool)
-    group = np.r_[0, np.cumsum(~same)] if len(order) else order
-    earliest = np.full(len(order), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, group, at[order])
-    later = order[at[order] > earliest[group]]
-
     spans: list[list[tuple[int, int]]] = [[] for _ in pieces]
-    for start in np.sort(later).tolist():
-        piece = int(owner[start])
-        start -= int(begins[piece])
-        if spans[piece] and start <= spans[piece][-1][1]:
-            spans[piece][-1] = (spans[piece][-1][0], start + length)
-        else:
-            spans[piece].append((start, start + length))
+    if not len(order):
+        return spans
+    ranks = ranks[order]
+    first = np.r_[True, ranks[1:] != ranks[:-1]]
+    earliest = np.minimum.reduceat(at[order], np.flatnonzero(first))
+    later = np.sort(order[at[order] > earliest[np.cumsum(first) - 1]])
+    if not len(later):
+        return spans
+    apart = (np.diff(later) > length) | np.diff(owner[later]).astype(bool)
+    starts, ends = later[np.r_[True, apart]], later[np.r_[apart, True]] + length
+    pieces_of = owner[starts]
+    for piece, start, end in zip(pieces_of.tolist(), inside[starts].tolist(), (ends - begins[pieces_of]).tolist(), strict=True):
+        spans[piece].append((start, end))
     return spans
 
 
@@ -184,10 +152,10 @@ def _recurring(texts: DataFrame, length: int) -> list[np.ndarray]:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (text,) in rows(batches):
-            found = [(key, xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63), again, b - a) for key, a, b, again in fragments(text, length)]
-            if found:
-                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.bool_(), pa.int32()), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "again", "size"])
+            keys, starts, stops, again = fragments(text, length)
+            if len(keys):
+                columns = [keys, _digests(text, starts, stops), again, (stops - starts).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "again", "size"])
 
     keys = map_batches(texts, read, "key bigint, digest bigint, again boolean, size int").groupBy("key").agg(
         F.count("*").alias("n"), F.max("again").alias("again"), (F.min("digest") != F.max("digest")).alias("differ"), F.sum("size").alias("size")
@@ -233,17 +201,19 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, differing, crowded = tables.value
         for key_id, key_text, text in rows(batches):
-            found = []
-            for key, a, b, _ in fragments(text, length):
-                if has_bit(listed, key):
-                    piece = text[a:b]
-                    found.append((
-                        key, xxhash.xxh3_64_intdigest(piece) - (1 << 63), {"key_id": key_id, "key_text": key_text, "start": a},
-                        b - a, has_bit(crowded, key), piece if has_bit(differing, key) else None,
-                    ))
-            if found:
-                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), _PLACE, pa.int32(), pa.bool_(), pa.binary()), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["key", "digest", "place", "size", "crowded", "text"])
+            keys, starts, stops, _ = fragments(text, length)
+            some = has_bits(listed, keys)
+            if some.any():
+                keys, starts, stops = keys[some], starts[some], stops[some]
+                same = np.ones(len(keys), np.int64)
+                place = pa.StructArray.from_arrays(
+                    [pa.array(same * key_id), pa.array(same * key_text), pa.array(starts.astype(np.int32))], fields=list(_PLACE))
+                bounds = zip(starts.tolist(), stops.tolist(), has_bits(differing, keys).tolist(), strict=True)
+                columns = [
+                    pa.array(keys), pa.array(_digests(text, starts, stops)), place, pa.array((stops - starts).astype(np.int32)),
+                    pa.array(has_bits(crowded, keys)), pa.array([text[a:b] if differs else None for a, b, differs in bounds], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "digest", "place", "size", "crowded", "text"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -285,7 +255,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     place = "struct<key_id:bigint,key_text:bigint,start:int>"
     pieces = staged(
         map_batches(texts.select("key_id", "key_text", "text"), cut, f"key bigint, digest bigint, place {place}, size int, crowded boolean, text binary"),
-        "fragments",
+        "fragments", "zstd",
     )
     # Equal fragments are one from here on, at their first place.
     alone = pieces.where("text is null").groupBy("key", "digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))

@@ -35,12 +35,22 @@ def test_suffix_array_is_sorted(data, letters):
     assert suffixes.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.binary(min_size=1, max_size=60), st.integers(1, 2), st.integers(1, 40))
+def test_suffixes_that_start_alike_share_a_rank(data, letters, length):
+    text = bytes(97 + b % letters for b in data)
+    order, ranks = suffixes.sorted_suffixes(text, length)
+    starts = [text[i:i + length] for i in range(len(text))]
+    assert [starts[i] for i in order] == sorted(starts)
+    assert all((ranks[i] == ranks[j]) == (starts[i] == starts[j]) for i in range(len(text)) for j in range(i))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text("ab", max_size=50), max_size=5), st.integers(1, 12))
 def test_fragments_show_every_earlier_string(texts, length):
     groups, expected, found, seen, base = {}, set(), set(), set(), 0
     for text in map(str.encode, texts):
-        for key, a, b, _ in suffixes.fragments(text, length):
+        for key, a, b, _ in zip(*(column.tolist() for column in suffixes.fragments(text, length)), strict=True):
             groups.setdefault(key, []).append((base + a, text[a:b]))
         for i in range(len(text) - length + 1):
             if text[i:i + length] in seen:
