@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopgrid.session import dealt, materialize
+
+#: Ratings that a task joins with the styles, and sums, at a time.
+TASK_RATINGS = 1 << 18
+
 UNKNOWN = "unknown"
 
 
@@ -45,14 +50,15 @@ def style_audience(catalog: DataFrame, ratings: DataFrame, profiles: DataFrame)
     groups = profiles.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min_by(F.struct("gender", decade.alias("born")), "user_url").alias("of")).select("user_id", "of.gender", "of.born")
     sums = [F.sum("ratings").alias("ratings"), F.sum("total").alias("total"), F.sum("scored").alias("scored")]
-    per_beer = ratings.filter(F.col("user_id").isNotNull()).groupBy("user_id", "beer_url").agg(
-        F.count(F.lit(1)).alias("ratings"), F.sum(F.col("score").cast("double")).alias("total"), F.count("score").alias("scored"))
+    per_beer = materialize(dealt(ratings, TASK_RATINGS, "beer_url").filter(F.col("user_id").isNotNull()).groupBy("user_id", "beer_url").agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum(F.col("score").cast("double")).alias("total"), F.count("score").alias("scored")))
+    rated = materialize(dealt(per_beer, TASK_RATINGS, "beer_url").join(pairs, "beer_url").drop("beer_url"))
 
     def grouped(rows: DataFrame) -> DataFrame:
         known = {name: F.coalesce(name, F.lit(UNKNOWN)) for name in ("gender", "born")}
         return rows.join(groups, "user_id", "left").withColumns(known)
 
-    per_style = grouped(per_beer.join(pairs, "beer_url").groupBy("style_url", "style", "user_id").agg(*sums)).groupBy(
+    per_style = grouped(dealt(rated, TASK_RATINGS, "user_id").groupBy("style_url", "style", "user_id").agg(*sums)).groupBy(
         "style_url", "style", "gender", "born").agg(F.count(F.lit(1)).alias("members"), *sums)
     catalogued = per_beer.join(pairs.select("beer_url").distinct(), "beer_url", "left_semi").groupBy("user_id").agg(F.sum("ratings").alias("n"))
     everywhere = grouped(catalogued).groupBy("gender", "born").agg(F.sum("n").alias("group_ratings"))

@@ -31,3 +31,13 @@ def test_audience_of_styles(spark):
     others = {r["born"]: r for r in found if r["gender"] == "unknown"}
     assert (others["1980s"]["members"], others["1980s"]["mean_score"], others["1980s"]["affinity"]) == (1, 3.0, pytest.approx(1))
     assert (others["unknown"]["ratings"], others["unknown"]["mean_score"]) == (1, None) and len(found) == 4
+
+
+def test_audience_does_not_depend_on_how_ratings_are_dealt(spark, monkeypatch):
+    catalog = spark.createDataFrame([("b0", "s1", "Stout"), ("b0", "s2", "Porter"), ("b1", "s2", "Porter")], "beer_url string, style_url string, style string")
+    ratings = spark.createDataFrame([(n, f"b{n % 2}", 3.0) for n in range(60)], "user_id long, beer_url string, score double")
+    profiles = spark.createDataFrame([(f"u/{n}", n, "Female", 1970 + n % 3 * 10) for n in range(60)], "user_url string, user_id long, gender string, birth_year int")
+    rows = lambda: sorted(map(tuple, audience.style_audience(catalog, ratings, profiles).collect()))
+    whole = rows()
+    monkeypatch.setattr(audience, "TASK_RATINGS", 7)
+    assert rows() == whole and len(whole) == 6
