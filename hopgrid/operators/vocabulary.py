@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopgrid.session import dealt
+
+#: Reviews whose words a task counts at a time.
+TASK_REVIEWS = 1 << 14
+
 
 def style_vocabulary(catalog: DataFrame, reviews: DataFrame, n: int = 20) -> DataFrame:
     """``style_url, style, rank, word, reviews, strength``: each style's ``n`` most telling words.
@@ -22,7 +27,7 @@ def style_vocabulary(catalog: DataFrame, reviews: DataFrame, n: int = 20) -> Dat
     if n < 1:
         raise ValueError("n must be at least 1")
     pairs = catalog.select("style_url", "style", "beer_url").distinct()
-    written = reviews.filter(F.col("review").isNotNull()).join(pairs.select("beer_url").distinct(), "beer_url", "left_semi")
+    written = dealt(reviews, TASK_REVIEWS, "beer_url").filter(F.col("review").isNotNull()).join(pairs.select("beer_url").distinct(), "beer_url", "left_semi")
     words = F.array_distinct(F.transform(F.regexp_extract_all("review", F.lit(r"(\p{L}+)")), F.lower))
     # A row without a word counts the reviews themselves.
     per_beer = written.select("beer_url", F.explode(F.concat(F.array(F.lit("")), words)).alias("word")).groupBy("beer_url", "word").agg(

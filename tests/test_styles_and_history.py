@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hopgrid.operators import bestsellers, vocabulary
 from hopgrid.plans import history, upsert
+from hopgrid.session import dealt
 
 
 def words(text):
@@ -88,3 +89,17 @@ def test_versions_of_a_profile(spark, scratch):
     assert history.beer_profile_history(captures.limit(0)).count() == 0
     empty = upsert.merge_by_week(captures.limit(0), f"{scratch}/none")
     assert dict(empty.dtypes)["last_fetched_at"] == "timestamp_ntz" and dict(empty.dtypes)["abv"] == "decimal(7,2)"
+
+
+def test_work_is_dealt_by_rows_not_by_bytes(spark):
+    rows = spark.range(0, 5000, 1, 3).select((F.col("id") % 700).alias("beer"), "id")
+    by_task = dealt(rows, 100, "beer").groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in by_task) == 5000 and len(by_task) > 40 and max(r["n"] for r in by_task) < 500
+
+
+def test_words_are_counted_in_tasks_of_few_reviews(spark, monkeypatch):
+    catalog = spark.createDataFrame([(f"b{n}", f"s{n % 3}", f"Style {n % 3}") for n in range(30)], "beer_url string, style_url string, style string")
+    reviews = spark.createDataFrame([(f"b{n % 30}", f"made up {'hops' if n % 3 else 'malt'} word{n % 7}") for n in range(600)], "beer_url string, review string")
+    whole = sorted(map(tuple, vocabulary.style_vocabulary(catalog, reviews).collect()))
+    monkeypatch.setattr(vocabulary, "TASK_REVIEWS", 40)
+    assert sorted(map(tuple, vocabulary.style_vocabulary(catalog, reviews).collect())) == whole and whole
