@@ -19,8 +19,10 @@ from hopgrid.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    scored = model.score(docs.select(F.struct("*").alias("row"), "text"))
-    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select("row.*")
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    scored = model.score(docs.select(others.alias("row"), "text"))
+    columns = (F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
+    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(*columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,10 +39,17 @@ def map_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     return df.toDF(*plain(df.columns)).mapInArrow(function, StructType(fields)).toDF(*names)
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = 512) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in parts of at most ``size`` rows, so that few texts at a time become Python values."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
+
+
 def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples of Python values; nulls are ``None``."""
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+    for part in slices(batches):
+        yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "key") -> Iterator[pa.Table]:

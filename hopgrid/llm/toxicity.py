@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import map_batches, rows, staged
+from hopgrid.llm.common import map_batches, rows, slices, staged
 
 #: The odds that a term needs to enter a lexicon.
 LEAST_ODDS = 8.0
@@ -195,7 +195,7 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], into: str) -> Data
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             found = [reader.features(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))], [*batch.schema.names, into])
 

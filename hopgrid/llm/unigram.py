@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgrid.llm.common import map_batches
+from hopgrid.llm.common import map_batches, slices
 
 #: What an unknown character scores below the vocabulary's lowest score.
 UNKNOWN_PENALTY = 10.0
 #: Words that a task remembers; beyond it, it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 SPACE = "▁"
 
 
@@ -118,7 +118,7 @@ def with_token_counts(docs: DataFrame, vocabulary: Sequence[tuple[str, float]],
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(vocabulary).count
-        for batch in batches:
+        for batch in slices(batches):
             counts = pa.array([count(t) for t in batch.column(batch.num_columns - 1).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], counts], batch.schema.names)
 

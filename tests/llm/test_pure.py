@@ -1,15 +1,18 @@
 """The operators' plain parts against brute force, on made-up rows."""
 
 import os
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hopgrid.llm import contamination, linechunks, packing, simhash, suffixes, templates, tokenfile, unigram, vectors
+from hopgrid.llm.common import rows
 
 
 def test_template_marks_generated_text_and_folds_constants():
@@ -175,3 +178,12 @@ def test_tile_search_equals_full_search_with_ties():
         exact = (held * held[i]).sum(axis=1)
         best = [j for j in np.lexsort((ids, -exact)) if j != i][:7]
         assert v[q == ids[i]].tolist() == ids[best].tolist() and np.allclose(score[q == ids[i]], exact[best])
+
+
+def test_few_texts_of_a_batch_are_python_values_at_once():
+    batch = pa.RecordBatch.from_pydict({"n": range(10_000), "text": ["x" * 1000] * 10_000})
+    tracemalloc.start()
+    numbers = [n for n, _ in rows(iter([batch]))]
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert numbers == list(range(10_000)) and most < 3_000_000
