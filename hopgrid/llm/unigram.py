@@ -8,8 +8,9 @@ library's ``Unigram`` model behind a ``Metaspace`` pre-tokenizer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from math import inf, isfinite
 
 import ahocorasick
 import pyarrow as pa
@@ -21,10 +22,24 @@ from hopgrid.llm.common import map_batches, slices
 #: What an unknown character scores below the vocabulary's lowest score.
 UNKNOWN_PENALTY = 10.0
 #: Words that a task remembers; beyond it, it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 SPACE = "▁"
 
 
+class Remembered(dict):
+    """Results of a function of a word, kept for words of usual length."""
+
+    def __init__(self, function: Callable[[str], int]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, word: str) -> int:
+        found = self.function(word)
+        if len(word) < 64:
+            self[word] = found
+        return found
+
+
 class PieceCounter:
     """Counts the pieces of texts for a vocabulary of ``(piece, score)``.
 
@@ -46,27 +61,24 @@ class PieceCounter:
         if len(self.automaton):
             self.automaton.make_automaton()
         self.unknown = min((score for _, score in vocabulary), default=0.0) - UNKNOWN_PENALTY
-        self.counts: dict[str, int] = {}
+        # A word of these characters alone has no unknown ones.
+        self.single = {piece for piece in self.automaton if len(piece) == 1} if isfinite(self.unknown) else set()
+        self.counts = Remembered(lambda word: self.count_word(SPACE + word))
 
     def count(self, text: str | None) -> int:
         """Pieces of a whole text; 0 if it is empty or missing."""
         if not text:
             return 0
-        text = text.replace(" ", SPACE)
-        words = text[text.startswith(SPACE):].split(SPACE)
-        counts = self.counts
-        if len(counts) > REMEMBERED:
-            counts.clear()
-        new = set(words).difference(counts)
-        counts.update((word, self.count_word(SPACE + word)) for word in new)
-        total = sum(map(counts.__getitem__, words))
-        for word in new:
-            if len(word) >= 64:
-                del counts[word]
-        return total
+        if SPACE in text:
+            text = text.replace(SPACE, " ")
+        if len(self.counts) > REMEMBERED:
+            self.counts.clear()
+        return sum(map(self.counts.__getitem__, text[text[0] == " ":].split(" ")))
 
     def count_word(self, word: str) -> int:
         """Viterbi over one word, keeping score, pieces and whether the last one is unknown."""
+        if self.single and self.single.issuperset(word):
+            return self._count_known(word)
         scores, pieces, strange = [0.0], [0], [False]
         matches = self.automaton.iter(word) if len(self.automaton) else iter(())
         end, found = next(matches, (-1, None))
@@ -90,6 +102,18 @@ class PieceCounter:
                 pieces.append(pieces[start] + 1)
         return pieces[-1]
 
+    def _count_known(self, word: str) -> int:
+        """``count_word`` where each character is a piece, so that every place can be reached."""
+        # The last item stands for the place before the word, which is at -1.
+        scores, pieces = [-inf] * len(word) + [0.0], [0] * (len(word) + 1)
+        for end, (length, score) in self.automaton.iter(word):  # longest first, as above
+            start = end - length
+            score += scores[start]
+            if score > scores[end]:
+                scores[end] = score
+                pieces[end] = pieces[start] + 1
+        return pieces[len(word) - 1]
+
 
 @lru_cache(maxsize=1)
 def counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:

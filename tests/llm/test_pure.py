@@ -91,6 +91,23 @@ def test_piece_counts_equal_the_tokenizer(text, by_bytes):
     assert unigram.PieceCounter(vocabulary).count(text) == len(model.encode(text).ids)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text("ab▁", max_size=30))
+def test_words_of_known_characters_count_as_with_unknown_ones(word):
+    counter = unigram.PieceCounter(VOCABULARY)
+    quick = counter.count_word(word)
+    counter.single = set()
+    assert quick == counter.count_word(word)
+
+
+def test_words_are_counted_once_and_long_ones_are_not_remembered():
+    counter = unigram.PieceCounter(VOCABULARY)
+    counted = []
+    counter.counts.function = lambda word: counted.append(word) or 1
+    assert counter.count(" ab ba ab▁ba " + "a" * 64) == 5
+    assert counted == ["ab", "ba", "a" * 64] and set(counter.counts) == {"ab", "ba"}
+
+
 def test_control_and_byte_pieces_count_as_plain_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = unigram.sentencepiece_vocabulary(path)
