@@ -14,7 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -60,17 +60,18 @@ class FrequencyTable:
         steps = -(-len(ids) // LANES)
         table = np.full(steps * LANES, self.commonest, np.int64)
         table[:len(ids)] = ids
-        bits, limit = np.uint64(self.bits), np.uint64(63 - self.bits)
+        frequencies, starts = (of[table].reshape(steps, LANES) for of in (self.frequency, self.start))
+        limits, others = frequencies << np.uint64(63 - self.bits), np.uint64(1 << self.bits) - frequencies
         state = np.full(LANES, _LOW)
         words, marks, written = [], [], 0
         for step in range(steps - 1, -1, -1):
-            symbols = table[step * LANES:(step + 1) * LANES]
-            frequency = self.frequency[symbols]
-            full = state >= frequency << limit
-            words.append((state[full] & np.uint64(0xFFFFFFFF)).astype("<u4"))
-            written += len(words[-1])
-            state = np.where(full, state >> _32, state)
-            state = (state // frequency << bits) + state % frequency + self.start[symbols]
+            full = state >= limits[step]
+            long = state[full]
+            words.append(long.astype("<u4"))  # the lower half
+            written += len(long)
+            state[full] = long >> _32
+            # The quotient moves up by the table's bits, the remainder stays.
+            state = state // frequencies[step] * others[step] + state + starts[step]
             if step % CHECKPOINT_STEPS == 0:
                 marks.append((step, written, state.astype("<u8").tobytes()))
         data = np.concatenate(words[::-1]).tobytes() if words else b""
@@ -82,20 +83,21 @@ class FrequencyTable:
             return np.empty(0, np.int64)
         if not hasattr(self, "_symbols"):
             self._symbols = np.repeat(np.arange(len(self.frequency)), self.frequency.astype(np.int64))
+            self._factors = self.frequency[self._symbols]
+            self._offsets = np.arange(len(self._symbols), dtype=np.uint64) - self.start[self._symbols]
         mark, steps = checkpoints[first], -(-n_ids // LANES)
         end = steps if last is None or last >= len(checkpoints) else checkpoints[last]["step"]
         words, at = np.frombuffer(data, "<u4").astype(np.uint64), mark["word"]
         state = np.frombuffer(mark["states"], "<u8").copy()
         bits, mask = np.uint64(self.bits), np.uint64((1 << self.bits) - 1)
-        found = np.empty((end - mark["step"], LANES), np.int64)
-        for row in found:
-            slot = state & mask
-            row[:] = symbols = self._symbols[slot]
-            state = self.frequency[symbols] * (state >> bits) + slot - self.start[symbols]
+        slots = np.empty((end - mark["step"], LANES), np.int64)
+        for slot in slots:
+            slot[:] = state & mask
+            state = self._factors[slot] * (state >> bits) + self._offsets[slot]
             short = np.flatnonzero(state < _LOW)
             state[short] = state[short] << _32 | words[at:at + len(short)]
             at += len(short)
-        return found.ravel()[:n_ids - mark["step"] * LANES]
+        return self._symbols[slots.ravel()[:n_ids - mark["step"] * LANES]]
 
 
 class Encoder:
@@ -123,7 +125,10 @@ class Encoder:
         if len(known) > REMEMBERED:
             known.clear()
             self.marks.clear()
-        new = set(chain.from_iterable([parts[1:] for parts in split])).difference(known)
+        words = list(chain.from_iterable([parts[1:] for parts in split]))
+        found = list(map(known.get, words))
+        unseen = [at for at, ids in enumerate(found) if ids is None]
+        new = {words[at] for at in unseen}
         spaced = [word for word in new if " " in word]
         known.update(zip(spaced, self._ids([" " + word for word in spaced]), strict=True))
         new.difference_update(spaced)
@@ -136,8 +141,10 @@ class Encoder:
         known.update((word, ids[a:b]) for word, a, b in zip(new, starts[:-1], starts[1:], strict=True))
         for word, bare in closed:
             known[word] = known[bare] + self._closing(word[len(bare):])
-        heads = self._ids([parts[0] if parts else "" for parts in split])
-        return [head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, split, strict=True)]
+        for at in unseen:
+            found[at] = known[words[at]]
+        heads, rest = self._ids([parts[0] if parts else "" for parts in split]), iter(found)
+        return [head + b"".join(islice(rest, max(len(parts) - 1, 0))) for head, parts in zip(heads, split, strict=True)]
 
     def _closing(self, marks: str) -> bytes:
         """The ids of marks that close a word."""
