@@ -100,6 +100,20 @@ def test_words_of_known_characters_count_as_with_unknown_ones(word):
     assert quick == counter.count_word(word)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.text("ab cé▁", max_size=70), max_size=8), st.booleans(), st.booleans())
+def test_words_side_by_side_count_as_one_by_one(texts, by_bytes, whole):
+    vocabulary = [(piece, score * 2 if whole else score / 3) for piece, score in VOCABULARY]
+    vocabulary += [(f"<0x{b:02X}>", -9.0) for b in range(256)] * by_bytes
+    counter = unigram.PieceCounter(vocabulary)
+    one_by_one = []
+    counter.counts.function = lambda word: one_by_one.append(word) or counter.count_word("▁" + word)
+    together = counter.count_all(texts)
+    assert all(len(word) >= 64 or "c" in word or "é" in word for word in one_by_one)
+    counter.counts.clear()
+    assert together == [counter.count(text) for text in texts]
+
+
 def test_words_are_counted_once_and_long_ones_are_not_remembered():
     counter = unigram.PieceCounter(VOCABULARY)
     counted = []
