harvest_database: read the fetch log once for all tables

Symptom: Building the linked database scanned the whole fetch log, page bodies included, again for every kind of page, and parsed the index and the listing pages more than once.
Evidence: On a log of 43,102 captures (0.05 GB) the job read 753,563 rows, ran 10 parsing steps in its plans and took 2,299 CPU seconds a GB.
Fix: One pass parses the pages of all kinds and stores them by kind; each table and its rejects are made from the stored pages of their kind. A strict run reads index and listings first, so that it still stops before the rest is parsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1455 -> 1125 s, shuffle 0.87 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.68 GB, longest task 66 -> 62 s, peak JVM execution memory of a task 172 -> 135 MB; at 6 GB of input CPU 6890 -> 5080 s, shuffle 10.44 -> 9.97 GB, spill 0.00 -> 0.00 GB, read 22.30 -> 10.12 GB, longest task 132 -> 102 s, peak JVM execution memory of a task 360 -> 360 MB; with hot keys, at 1 GB of input CPU 1560 -> 1096 s, shuffle 0.87 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.68 GB, longest task 76 -> 58 s, peak JVM execution memory of a task 172 -> 135 MB.

@@ -6,10 +6,15 @@ reader of ``pages`` where the log is scanned, keeps each URL's first capture
 casts, regexes, URL building and date resolution.
 Every job has a ``*_rejects`` companion with ``url, stage, reason`` rows for
 the pages that could not be read.
+
+A plan that needs several of these tables reads the log once (``read_log``)
+and gives each job the ``pages`` of its kind.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +30,7 @@ from hopgrid.functions.urls import (
     whole_number,
 )
 from hopgrid.operators import pages as readers
-from hopgrid.operators.extract import extract_first_records, extract_records
+from hopgrid.operators.extract import extract_first_records, extract_records, first_records_by_kind
 from hopgrid.sources.captures import fetched_pages
 
 BEER_LINK = r"beer/profile/(.+)/(.+)/$"
@@ -47,16 +52,21 @@ def start_offset(url: Column) -> Column:
 
 # ------------------------------------------------------------------ style index
 
-def _index_rows(captures: DataFrame, base: str) -> DataFrame:
-    index = fetched_pages(captures, ["index"]).filter(F.col("url") == base + "/beer/style/")
-    return extract_first_records(
-        index, readers.read_style_index, "href string, style string, global_style string"
-    )
+INDEX_FIELDS = "href string, style string, global_style string"
+
+
+def _is_index(url: Column, base: str) -> Column:
+    return url == base + "/beer/style/"
 
 
-def style_taxonomy(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
+def _index_rows(captures: DataFrame, base: str, pages: DataFrame | None) -> DataFrame:
+    pages = pages if pages is not None else fetched_pages(captures, ["index"])
+    return extract_first_records(pages.filter(_is_index(F.col("url"), base)), readers.read_style_index, INDEX_FIELDS)
+
+
+def style_taxonomy(captures: DataFrame, base: str = BASE_URL, pages: DataFrame | None = None) -> DataFrame:
     """``style_url, style, global_style``; a URL listed twice keeps its last occurrence."""
-    rows = _index_rows(captures, base).filter(F.col("pos").isNotNull() & F.col("href").isNotNull())
+    rows = _index_rows(captures, base, pages).filter(F.col("pos").isNotNull() & F.col("href").isNotNull())
     return (
         rows.select(
             join_base(base, F.col("href")).alias("style_url"),
@@ -70,9 +80,9 @@ def style_taxonomy(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
     )
 
 
-def style_taxonomy_rejects(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
+def style_taxonomy_rejects(captures: DataFrame, base: str = BASE_URL, pages: DataFrame | None = None) -> DataFrame:
     """The style index page, if it could not be read."""
-    rows = _index_rows(captures, base)
+    rows = _index_rows(captures, base, pages)
     return _reject(rows.filter(F.col("error").isNotNull()), "parse", F.col("error"))
 
 
@@ -87,9 +97,18 @@ def _style_of_listing(url: Column) -> Column:
     return F.when(before.endswith("/"), before).otherwise(F.concat(before, F.lit("/")))
 
 
-def _declared_rows(captures: DataFrame) -> DataFrame:
-    pages = _listing_pages(captures).select(
-        "url", "fetched_at", "attempt", "html", _style_of_listing(F.col("url")).alias("style_url"), start_offset(F.col("url")).alias("start")
+LISTING_FIELDS = "header string, href string"
+
+
+def _listing_records(html: str) -> list[dict]:
+    """A listing page's header, then its links."""
+    page = readers.read_listing(html)
+    return [{"header": page["header"]}, *({"href": h} for h in page["hrefs"])]
+
+
+def _declared_rows(captures: DataFrame, pages: DataFrame | None) -> DataFrame:
+    pages = (pages if pages is not None else _listing_pages(captures)).withColumns(
+        {"style_url": _style_of_listing(F.col("url")), "start": start_offset(F.col("url"))}
     ).filter(F.col("start").isNotNull())
     first = pages.groupBy("style_url").agg(F.min(F.struct("start", "url")).alias("first")).select("first.url")
     rows = extract_first_records(
@@ -97,20 +116,20 @@ def _declared_rows(captures: DataFrame) -> DataFrame:
         lambda html: {"header": readers.read_listing(html)["header"]},
         "header string",
         keep=("url", "fetched_at", "attempt", "style_url"),
-    )
+    ).filter(F.coalesce("pos", F.lit(0)) == 0)
     digits = F.regexp_replace(F.trim(F.regexp_extract(F.col("header"), r"out of([^)]*)", 1)), ",", "")
     return rows.withColumn(
         "declared", F.when(F.col("header").contains("out of"), whole_number(digits))
     )
 
 
-def style_declared_counts(captures: DataFrame) -> DataFrame:
+def style_declared_counts(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """``style_url, declared`` read from each style's listing page with the smallest start."""
-    return _declared_rows(captures).filter(F.col("declared").isNotNull()).select("style_url", "declared")
+    return _declared_rows(captures, pages).filter(F.col("declared").isNotNull()).select("style_url", "declared")
 
 
-def style_declared_counts_rejects(captures: DataFrame) -> DataFrame:
-    bad = _declared_rows(captures).filter(F.col("declared").isNull())
+def style_declared_counts_rejects(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    bad = _declared_rows(captures, pages).filter(F.col("declared").isNull())
     return _reject(bad, "parse", F.coalesce(F.col("error"), F.lit("no declared count in listing header")))
 
 
@@ -127,10 +146,10 @@ def listing_page_frontier(declared: DataFrame, page_size: int = 50) -> DataFrame
 
 
 
-def beer_links(captures: DataFrame, base: str = BASE_URL) -> DataFrame:
+def beer_links(captures: DataFrame, base: str = BASE_URL, pages: DataFrame | None = None) -> DataFrame:
     """``listing_url, beer_url`` for every beer link on every listing page, repeats kept."""
     rows = extract_first_records(
-        _listing_pages(captures),
+        pages if pages is not None else _listing_pages(captures),
         lambda html: [{"href": h} for h in readers.read_listing(html)["hrefs"]],
         "href string",
     )
@@ -378,9 +397,9 @@ def planned_beer(url: Column) -> Column:
     return F.regexp_extract(url, PLANNED_PAGE, 1)
 
 
-def planned_captures(captures: DataFrame, beers: DataFrame | None = None) -> DataFrame:
+def planned_captures(captures: DataFrame, beers: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
     """Review captures whose URL has the form of a planned one, of all beers or those of ``beers`` (``beer_url``)."""
-    pages = fetched_pages(captures, ["review"]).filter(F.col("url").rlike(PLANNED_PAGE))
+    pages = (pages if pages is not None else fetched_pages(captures, ["review"])).filter(F.col("url").rlike(PLANNED_PAGE))
     if beers is None:
         return pages
     return pages.join(beers.select("beer_url"), planned_beer(pages["url"]) == beers["beer_url"], "left_semi")
@@ -518,3 +537,23 @@ def brewery_profiles(captures: DataFrame) -> DataFrame:
 
 def brewery_problems(parsed: DataFrame) -> DataFrame:
     return _reject(parsed.filter(profile_problem(parsed).isNotNull()), "parse", profile_problem(parsed))
+
+
+# ------------------------------------------------------------------ whole logs
+
+# The reader and the fields of each kind of page.
+PAGE_READERS = {
+    "index": (readers.read_style_index, INDEX_FIELDS),
+    "listing": (_listing_records, LISTING_FIELDS),
+    "beer": (readers.read_beer, BEER_FIELDS),
+    "brewery": (readers.read_brewery, BREWERY_FIELDS),
+    "user": (_member_records, MEMBER_FIELDS),
+    "review": (readers.read_reviews, REVIEW_FIELDS),
+}
+
+
+def read_log(captures: DataFrame, kinds: Sequence[str] = tuple(PAGE_READERS), base: str = BASE_URL) -> DataFrame:
+    """The style index, planned review pages and all other pages of ``kinds``, read in one pass (``first_records_by_kind``)."""
+    url, kind = F.col("url"), F.col("kind")
+    needed = F.when(kind == "index", _is_index(url, base)).when(kind == "review", url.rlike(PLANNED_PAGE)).otherwise(F.lit(True))
+    return first_records_by_kind(fetched_pages(captures, kinds).filter(needed), {k: PAGE_READERS[k] for k in kinds})

@@ -17,13 +17,16 @@ Bodies of many kilobytes are best sent in small batches: set
 ``spark.sql.execution.arrow.maxBytesPerBatch`` or ``maxRecordsPerBatch`` on
 the session where worker memory is short.
 
+Jobs that need pages of several kinds read them all in one pass over the log
+with ``first_records_by_kind``.
+
 A log in a few small files is read by fewer tasks than the cluster has cores.
 Its pages are dealt out before they are parsed; those of a large log are not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,12 +78,15 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, *(c for c in ("url", "fetched_at") if c in pages.columns))
 
 
+def _arrow_record(fields: T.StructType) -> pa.StructType:
+    return pa.struct([(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in fields.fields])
+
+
 def _parse_pages(pages: DataFrame, reader: Callable, fields: T.StructType,
                  keep: Sequence[str], html_col: str) -> DataFrame:
     """One row per page: the ``keep`` columns, ``error`` and its ``records``."""
     ship_package(pages.sparkSession)
-    record = pa.struct([(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in fields.fields])
-    kept = list(keep)
+    record, kept = _arrow_record(fields), list(keep)
 
     def run(batches):
         for batch in batches:
@@ -126,13 +132,52 @@ def extract_first_records(
 
     ``keep`` must hold ``url, fetched_at, attempt``.  The few later captures
     of a URL are parsed too and then dropped, which costs far less than
-    moving every body.
+    moving every body.  Pages that come with their records, from
+    ``pages_of_kind``, are not parsed again.
     """
     fields = record_fields(fields) if isinstance(fields, str) else fields
+    if "records" in captures.columns:
+        return _one_row_per_record(captures, fields, keep)
     parsed = _parse_pages(captures, reader, fields, keep, "html")
     return _one_row_per_record(first_captures(parsed), fields, keep)
 
 
+def first_records_by_kind(captures: DataFrame, readers: Mapping[str, tuple[Callable[[str], dict | list | None], str]]) -> DataFrame:
+    """Each URL's first capture of each kind, read in one pass by the reader and fields that ``readers`` has for its ``kind``.
+
+    ``url, kind, fetched_at, attempt, error`` and a column of records for each
+    kind.  Stored by ``kind``, it gives each job only the pages it asks for
+    (``pages_of_kind``).
+    """
+    ship_package(captures.sparkSession)
+    keep = ["url", "kind", "fetched_at", "attempt"]
+    fields = {kind: record_fields(spec) for kind, (_, spec) in readers.items()}
+    lists = {kind: pa.list_(_arrow_record(of_kind)) for kind, of_kind in fields.items()}
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                kinds = part.column("kind").to_pylist()
+                found = [_read_page(readers[kind][0], body.as_py()) for kind, body in zip(kinds, part.column("html"), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in keep),
+                     pa.array([error for error, _ in found], pa.string()),
+                     *(pa.array([records if kind == own else None for own, (_, records) in zip(kinds, found, strict=True)], of_kind)
+                       for kind, of_kind in lists.items())],
+                    names=[*keep, "error", *(f"{kind}_records" for kind in lists)],
+                )
+
+    schema = T.StructType([*(captures.schema[c] for c in keep), T.StructField("error", T.StringType()),
+                           *(T.StructField(f"{kind}_records", T.ArrayType(of_kind)) for kind, of_kind in fields.items())])
+    return first_captures(spread(captures.select(*keep, "html")).mapInArrow(run, schema), "kind")
+
+
+def pages_of_kind(read: DataFrame, kind: str) -> DataFrame:
+    """The pages of one kind from ``first_records_by_kind``, with their ``records``."""
+    return read.filter(F.col("kind") == kind).select("url", "fetched_at", "attempt", "error", F.col(f"{kind}_records").alias("records"))
+
+
 def register_page_reader(spark, name: str, reader: Callable[[str], dict | list | None],
                          fields: T.StructType | str):
     """Register ``reader`` as a SQL table function ``name(html)``.

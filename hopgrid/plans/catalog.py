@@ -22,23 +22,28 @@ CATALOG_COLUMNS = ["beer_url", "style_url", "style", "global_style"]
 
 
 def planned_listings(captures: DataFrame, base: str = BASE_URL,
-                     declared: DataFrame | None = None) -> DataFrame:
-    """Listing URLs of the styles in the taxonomy, from their declared counts."""
-    taxonomy = E.style_taxonomy(captures, base)
+                     declared: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
+    """Listing URLs of the styles in the taxonomy, from their declared counts.
+
+    ``index`` holds the style index page when the caller has read it.
+    """
+    taxonomy = E.style_taxonomy(captures, base, index)
     declared = declared if declared is not None else E.style_declared_counts(captures)
     plan = E.listing_page_frontier(declared)
     return plan.join(taxonomy, "style_url", "inner")
 
 
-def beer_catalog(captures: DataFrame, base: str = BASE_URL, plan: DataFrame | None = None) -> DataFrame:
+def beer_catalog(captures: DataFrame, base: str = BASE_URL, plan: DataFrame | None = None,
+                 listings: DataFrame | None = None) -> DataFrame:
     """``beer_url, style_url, style, global_style`` for every beer link on planned listing pages.
 
-    ``plan`` is the result of ``planned_listings`` when the caller has it.
+    ``plan`` is the result of ``planned_listings`` when the caller has it, and
+    ``listings`` holds the listing pages when the caller has read them.
     """
     plan = (plan if plan is not None else planned_listings(captures, base)).select(
         F.col("listing_url").alias("url"), "style_url", "style", "global_style"
     )
-    links = E.beer_links(captures, base).withColumnRenamed("listing_url", "url")
+    links = E.beer_links(captures, base, listings).withColumnRenamed("listing_url", "url")
     return links.join(plan, "url").select(*CATALOG_COLUMNS)
 
 

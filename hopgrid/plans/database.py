@@ -17,12 +17,17 @@ from hopgrid.functions.dates import resolve_review_date
 from hopgrid.functions.urls import member_id
 from hopgrid.operators import audit
 from hopgrid.operators import entities as E
+from hopgrid.operators.extract import pages_of_kind
 from hopgrid.plans import catalog as C
-from hopgrid.session import materialize
-from hopgrid.sources import manifest
+from hopgrid.session import materialize, scratch_path
+from hopgrid.sources import files, manifest
 
 TABLES = ("styles", "catalog", "beers", "breweries", "members", "reviews")
 
+# Kinds of pages that list the beers of each style, and those of the other tables.
+LISTINGS = ("index", "listing")
+PROFILES = ("beer", "brewery", "user", "review")
+
 
 class CountMismatch(Exception):
     """Styles list another number of beers than they declare."""
@@ -68,6 +73,14 @@ def link_report(tables: dict[str, DataFrame]) -> DataFrame:
     return report
 
 
+def _read_pages(captures: DataFrame, path: str, kinds: tuple[str, ...], base: str) -> dict[str, DataFrame]:
+    """The pages of each of ``kinds``, read in one pass over the log and stored at ``path``."""
+    read = E.read_log(captures, kinds, base)
+    read.write.partitionBy("kind").parquet(path)
+    stored = captures.sparkSession.read.schema(read.schema).parquet(path)
+    return {kind: pages_of_kind(stored, kind) for kind in kinds}
+
+
 def harvest_database(captures: DataFrame, folder: str, strict: bool = False, base: str = BASE_URL) -> DataFrame:
     """Build the six tables below ``folder`` and report their rows and broken links.
 
@@ -76,24 +89,32 @@ def harvest_database(captures: DataFrame, folder: str, strict: bool = False, bas
     raises ``CountMismatch``, and writes nothing there, if a style's listing
     pages link another number of beers than the style declares.  Each page is
     parsed once, and rows with broken links stay in their tables.
+
+    One pass over the log reads the pages of all kinds.  A strict run reads
+    the index and the listings first, so that it can stop before the rest.
     """
     spark = captures.sparkSession
     before, _ = manifest.latest(spark, folder)
+    staged = scratch_path(spark, "pages")
 
-    declared = materialize(E.style_declared_counts(captures))
-    catalog = materialize(C.beer_catalog(captures, base, C.planned_listings(captures, base, declared)))
+    pages = _read_pages(captures, f"{staged}/first", LISTINGS if strict else LISTINGS + PROFILES, base)
+    declared = materialize(E.style_declared_counts(captures, pages["listing"]))
+    catalog = materialize(C.beer_catalog(
+        captures, base, C.planned_listings(captures, base, declared, pages["index"]), pages["listing"]))
     if strict:
         wrong = audit.catalog_reconciliation(declared, catalog).filter(~F.col("matches")).orderBy("style_url")
         if found := wrong.take(5):
             examples = "; ".join(f"{r['style_url']} declares {r['declared']}, links {r['found']}" for r in found)
+            files.remove_own(spark, staged)
             raise CountMismatch(f"{wrong.count()} styles: {examples}")
+        pages |= _read_pages(captures, f"{staged}/rest", PROFILES, base)
 
-    beers, breweries = materialize(E.parsed_beer_pages(captures)), materialize(E.parsed_brewery_pages(captures))
-    members = materialize(E.parsed_member_pages(captures))
+    beers, breweries = E.parsed_beer_pages(captures, pages["beer"]), E.parsed_brewery_pages(captures, pages["brewery"])
+    members = E.parsed_member_pages(captures, pages["user"])
     offsets = E.offsets_from(beers).filter(F.col("last_offset").isNotNull())
-    review_pages = materialize(E.on_planned_pages(E.parsed_review_pages(E.planned_captures(captures)), offsets))
+    review_pages = E.parsed_review_pages(E.on_planned_pages(E.planned_captures(captures, pages=pages["review"]), offsets))
     tables = {
-        "styles": E.style_taxonomy(captures, base),
+        "styles": E.style_taxonomy(captures, base, pages["index"]),
         "catalog": catalog.distinct(),
         "beers": E.beer_fields(beers).select(*E.BEER_COLUMNS),
         "breweries": E.brewery_fields(breweries).select(*E.BREWERY_COLUMNS),
@@ -104,7 +125,8 @@ def harvest_database(captures: DataFrame, folder: str, strict: bool = False, bas
     }
     problem = E.profile_problem(beers)
     rejects = {
-        "styles": E.style_taxonomy_rejects(captures, base), "catalog": E.style_declared_counts_rejects(captures),
+        "styles": E.style_taxonomy_rejects(captures, base, pages["index"]),
+        "catalog": E.style_declared_counts_rejects(captures, pages["listing"]),
         "beers": beers.filter(problem.isNotNull()).select("url", F.lit("parse").alias("stage"), problem.alias("reason")),
         "breweries": E.brewery_problems(breweries), "members": E.member_problems(members), "reviews": E.review_page_problems(review_pages),
     }
@@ -118,6 +140,7 @@ def harvest_database(captures: DataFrame, folder: str, strict: bool = False, bas
     for name, rows in tables.items():
         write(name, rows)
     write("rejects", all_rejects)
+    files.remove_own(spark, staged)
     write("report", link_report({name: spark.read.parquet(f"{folder}/{run}/{name}") for name in TABLES}).coalesce(1))
     manifest.publish(spark, folder, {"run": run}, after=before)
     return read_table(spark, folder, "report")

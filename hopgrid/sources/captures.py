@@ -43,9 +43,9 @@ def captures_over_time(captures: DataFrame, kind: str) -> DataFrame:
         collapse_slashes(F.col("url")).alias("url"), F.col("url").alias("captured_url"), "fetched_at", "attempt", "html")
 
 
-def first_captures(rows: DataFrame) -> DataFrame:
-    """One row per ``url``: the earliest ``fetched_at``, then the lowest ``attempt``."""
-    w = Window.partitionBy("url").orderBy("fetched_at", "attempt")
+def first_captures(rows: DataFrame, *also: str) -> DataFrame:
+    """One row per ``url`` (and the columns ``also``): the earliest ``fetched_at``, then the lowest ``attempt``."""
+    w = Window.partitionBy(*also, "url").orderBy("fetched_at", "attempt")
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
