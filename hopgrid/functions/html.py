review_timestamps: read plain tags of a page directly

Symptom: Resolving review dates takes far more CPU than its columns need, nearly all of it in Python while pages are parsed.
Evidence: On 0.05 GB of log, 1,186 to 1,363 of 1,363 to 1,585 CPU seconds a GB were Python's (two runs). A profile shows the standard HTML parser matching each tag several times, an attribute table and a child list for every text, and a walk over the tree for every search.
Fix: Tags with only double-quoted attributes are read by one expression, and short ones are remembered; all other markup still goes through the standard parser. Texts no longer get tables of their own, and nodes are kept in document order, so that those below an element are one slice. Every job that parses pages shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 698 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 76 -> 51 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5324 -> 3458 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 148 -> 97 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 1 GB of input CPU 990 -> 712 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 75 -> 55 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -10,7 +10,9 @@ time, as a helper of the extraction jobs; it is not a general-purpose DOM.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 
 # HTML void elements: they never have children or an end tag.
@@ -30,54 +32,112 @@ _IMPLIED_END = {
 }
 
 
+# Nearly all tags of a page: a name, attributes in double quotes and nothing else.
+_PLAIN_START = re.compile(r'<([a-zA-Z][a-zA-Z0-9]*)((?:[ \t\r\n]+[a-zA-Z][-\w]*="[^"]*")*)[ \t\r\n]*>', re.ASCII)
+_PLAIN_ATTRIBUTE = re.compile(r'([a-zA-Z][-\w]*)="([^"]*)"', re.ASCII)
+_PLAIN_END = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)>")
+
+# Elements whose content is not read as markup.
+_RAW_CONTENT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
+
+# Start tags up to this length are remembered, as pages repeat most of them.
+_SHORT_TAG = 100
+
+_NO_ATTRIBUTES: dict[str, str] = {}  # shared by all nodes without any
+
+
 class Node:
-    """An element (``tag`` set) or a text node (``tag`` is None, ``data`` set)."""
+    """An element (``tag`` set) or a text node (``tag`` is None, ``data`` set).
 
-    __slots__ = ("tag", "attrs", "children", "parent", "data", "index")
+    ``page`` lists all nodes in document order; those below this one are at
+    the places from ``start`` to ``end``.
+    """
+
+    __slots__ = ("tag", "attrs", "children", "parent", "data", "index", "page", "start", "end")
 
     def __init__(self, tag: str | None, attrs: dict | None = None, data: str | None = None):
         self.tag = tag
-        self.attrs = attrs or {}
-        self.children: list[Node] = []
+        self.attrs = attrs or _NO_ATTRIBUTES
+        self.children: Sequence[Node] = [] if tag else ()  # texts have none
         self.parent: Node | None = None
         self.data = data
-        self.index = 0
 
     @property
     def is_text(self) -> bool:
         return self.tag is None
 
     def append(self, child: Node) -> None:
+        """Add a child behind all nodes that the page has so far."""
         child.parent = self
         child.index = len(self.children)
         self.children.append(child)
+        child.page = page = self.page
+        page.append(child)
+        child.start = child.end = len(page)
 
     def __repr__(self) -> str:
         return f"Text({self.data!r})" if self.is_text else f"<{self.tag} {self.attrs}>"
 
 
+@lru_cache(maxsize=1024)
+def _plain_tag(markup: str) -> tuple[str, dict[str, str]] | None:
+    """Name and attributes of a start tag; None if it is not a plain one."""
+    found = _PLAIN_START.fullmatch(markup)
+    if found is None or found[1].lower() in _RAW_CONTENT:
+        return None
+    return found[1].lower(), {name.lower(): unescape(value) for name, value in _PLAIN_ATTRIBUTE.findall(found[2])}
+
+
 class _TreeBuilder(HTMLParser):
+    """Builds the tree.  Plain tags are read here, all other markup by the standard parser."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("#document")
+        self.root.page, self.root.index, self.root.start = [], 0, 0
         self.stack = [self.root]
 
+    def parse_starttag(self, i):
+        end = self.rawdata.find(">", i) + 1
+        if 0 < end <= i + _SHORT_TAG and (plain := _plain_tag(self.rawdata[i:end])):
+            self._open(*plain)
+            return end
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i):
+        plain = _PLAIN_END.match(self.rawdata, i)
+        if plain is None or self.cdata_elem is not None:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1].lower())
+        return plain.end()
+
+    def updatepos(self, i, j):
+        """Line numbers are not kept."""
+        return j
+
+    def close_from(self, depth: int) -> None:
+        """Close the open elements from ``depth`` on."""
+        for node in self.stack[depth:]:
+            node.end = len(node.page)
+        del self.stack[depth:]
+
     def _close_implied(self, tag: str) -> None:
-        rule = _IMPLIED_END.get(tag)
-        if not rule:
-            return
-        closes, stops = rule
+        closes, stops = _IMPLIED_END[tag]
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t in closes:
-                del self.stack[i:]
+                self.close_from(i)
                 return
             if t in stops:
                 return
 
     def handle_starttag(self, tag, attrs):
-        self._close_implied(tag)
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs})
+        self._open(tag, {k: (v if v is not None else "") for k, v in attrs})
+
+    def _open(self, tag: str, attrs: dict[str, str]) -> None:
+        if tag in _IMPLIED_END:
+            self._close_implied(tag)
+        node = Node(tag, attrs)
         self.stack[-1].append(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -89,12 +149,12 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                del self.stack[i:]
+                self.close_from(i)
                 return
 
     def handle_data(self, data):
         parent = self.stack[-1]
-        if parent.children and parent.children[-1].is_text:
+        if parent.children and parent.children[-1].tag is None:
             parent.children[-1].data += data
         else:
             parent.append(Node(None, data=data))
@@ -105,6 +165,7 @@ def parse(html: str) -> Node:
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    builder.close_from(0)
     return builder.root
 
 
@@ -119,7 +180,7 @@ def has_class(node: Node, cls: str) -> bool:
 
 def _matcher(tag=None, cls=None, id=None, attrs=None, pred=None) -> Callable[[Node], bool]:
     def ok(n: Node) -> bool:
-        if n.is_text:
+        if n.tag is None:
             return False
         if tag is not None and n.tag != tag:
             return False
@@ -142,33 +203,29 @@ def _matcher(tag=None, cls=None, id=None, attrs=None, pred=None) -> Callable[[No
     return ok
 
 
-def descendants(node: Node) -> Iterator[Node]:
+def descendants(node: Node) -> list[Node]:
     """All nodes below ``node`` in document order."""
-    stack = list(reversed(node.children))
-    while stack:
-        n = stack.pop()
-        yield n
-        if n.children:
-            stack.extend(reversed(n.children))
+    return node.page[node.start:node.end]
 
 
-def find_all(node: Node | None, tag=None, cls=None, id=None, attrs=None, pred=None,
-             recursive: bool = True) -> list[Node]:
-    if node is None:
-        return []
-    ok = _matcher(tag, cls, id, attrs, pred)
-    pool = descendants(node) if recursive else iter(node.children)
-    return [n for n in pool if ok(n)]
+def _matching(node: Node | None, tag=None, cls=None, id=None, attrs=None, pred=None) -> Iterator[Node]:
+    """The elements below ``node`` that match; most others fall to one quick test."""
+    nodes = iter(descendants(node) if node is not None else ())
+    if id is not None:
+        nodes = (n for n in nodes if n.attrs.get("id") == id)
+    elif cls is not None:
+        nodes = (n for n in nodes if "class" in n.attrs)
+    elif tag is not None:
+        nodes = (n for n in nodes if n.tag == tag)
+    return filter(_matcher(tag, cls, id, attrs, pred), nodes)
+
+
+def find_all(node: Node | None, tag=None, cls=None, id=None, attrs=None, pred=None) -> list[Node]:
+    return list(_matching(node, tag, cls, id, attrs, pred))
 
 
 def find(node: Node | None, tag=None, cls=None, id=None, attrs=None, pred=None) -> Node | None:
-    if node is None:
-        return None
-    ok = _matcher(tag, cls, id, attrs, pred)
-    for n in descendants(node):
-        if ok(n):
-            return n
-    return None
+    return next(_matching(node, tag, cls, id, attrs, pred), None)
 
 
 def children(node: Node | None, tag: str | None = None) -> list[Node]:
