review_archive: find each latest rating in one aggregation

Symptom: Archiving ratings shuffled about three times the size of the log it read.
Evidence: On 0.05 GB of log it wrote and read 156 MB of shuffle: 80 MB to choose a rating per beer, member and capture time, then 75 MB, review texts included, to choose the latest of those.
Fix: One aggregation per beer and member orders ratings by newest capture, then place in the list, then captured URL. The first step's grouping by time is gone, and with it the second shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1155 -> 836 s, shuffle 1.61 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 88 -> 69 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5959 -> 4099 s, shuffle 9.87 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 174 -> 113 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1175 -> 838 s, shuffle 1.61 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 91 -> 64 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -28,7 +28,9 @@ def review_archive(captures: DataFrame) -> DataFrame:
     parsed = E.parsed_review_captures(captures_over_time(captures, "review"), "captured_url")
     rows = E.review_fields(parsed, "captured_url").withColumn("user_id", member_id(F.col("user_url"))).filter("user_id is not null")
     rating = F.struct("user_url", "score", "rdev", "review", resolve_review_date(F.col("date_raw"), F.col("scrap_time")).alias("date"))
-    at_once = rows.groupBy("beer_url", "user_id", "scrap_time").agg(F.min_by(rating, F.struct("review_order", "captured_url")).alias("rating"))
-    return at_once.groupBy("beer_url", "user_id").agg(
-        F.max_by("rating", "scrap_time").alias("rating"), F.min("scrap_time").alias("first_seen"), F.max("scrap_time").alias("last_seen"),
+    # Less is newer, so that the latest capture and the smallest place and URL are one minimum and every rating is dealt out once.
+    before_1970 = F.expr("timestamp_ntz'1970-01-01' - scrap_time")
+    latest = F.when(F.col("scrap_time").isNotNull(), F.struct(before_1970.alias("age"), "review_order", "captured_url"))
+    return rows.groupBy("beer_url", "user_id").agg(
+        F.min_by(rating, latest).alias("rating"), F.min("scrap_time").alias("first_seen"), F.max("scrap_time").alias("last_seen"),
     ).select("beer_url", "user_id", "rating.*", "first_seen", "last_seen")

@@ -110,6 +110,22 @@ def test_ratings_that_move_between_pages(spark):
     assert {r["date"] for r in found} == {DAY(1)}
 
 
+def test_ratings_of_one_time_and_of_captures_without_a_time(spark):
+    page = "https://h/beer/profile/3/7/?hideRatings=N&start=0"
+    log = [
+        (page, "review", 1, 200, DAY(2), review(1, 3)), (page.replace("h/", "h//", 1), "review", 1, 200, DAY(2), review(1, 4)),
+        (page, "review", 1, 200, None, review(1, 5) + review(2, 5)), (page, "review", 2, 200, DAY(1), review(3, 1, "") + review(1, 2)),
+    ]
+    found = archive.review_archive(spark.createDataFrame([*log, *log], SCHEMA)).collect()
+    assert sorted((r["user_id"], r["score"] and float(r["score"]), r["review"], r["first_seen"], r["last_seen"]) for r in found) == [
+        (1, 4.0, "fine", DAY(1), DAY(2)), (2, None, None, None, None), (3, 1.0, None, DAY(1), DAY(1))]
+
+
+def test_archived_ratings_are_shuffled_once(spark):
+    plan = archive.review_archive(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def profile(name, image="/im/7.jpg"):
     return (f'<div class="titleBar"><h1>{name}</h1></div><div id="baContent"><table><tr><td><img src="{image}"></td></tr></table></div>')
 
